@@ -10,9 +10,15 @@ from txnscope.functions.amounts import is_valid_amount, to_amount
 
 
 def drop_incomplete(df: DataFrame, id_col: str = "transaction_id", amount_col: str = "amount") -> DataFrame:
-    """Drop rows without an id or an amount (NaN is not null and stays)."""
-    subset = [c for c in (id_col, amount_col) if c in df.columns]
-    return df.dropna(subset=subset) if subset else df
+    """Drop rows without an id or an amount (NaN is not null and stays).
+
+    Written as null tests rather than ``dropna``, which also drops NaN.
+    """
+    cond = F.lit(True)
+    for c in (id_col, amount_col):
+        if c in df.columns:
+            cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
 
 
 def drop_null_ids(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
