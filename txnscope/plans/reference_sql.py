@@ -184,9 +184,12 @@ SELECT (SELECT count(*) FROM payments) AS raw_rows, (SELECT count(*) FROM clean_
        (SELECT count(*) FROM payments) - (SELECT count(*) FROM clean_transactions) AS dropped_rows
 """)
 
-RENAME_TO_ROLES_SQL = _with_clean("SELECT * FROM renamed").replace(
-    "WHERE TransactionID IS NOT NULL\n), winners", "), winners"
-)
+RENAME_TO_ROLES_SQL = """
+SELECT TransactionID AS transaction_id, isFraud, TransactionDT AS "timestamp", TransactionAmt AS amount,
+       ProductCD AS product_code, card1 AS card_number, card2, card3, card4, card5, card6,
+       addr1 AS address_1, addr2 AS address_2, dist1, P_emaildomain, R_emaildomain, C1, C2, D1, M4
+FROM payments
+"""
 
 DROP_INCOMPLETE_SQL = """
 SELECT TransactionID AS transaction_id, isFraud, TransactionDT AS "timestamp", TransactionAmt AS amount,

@@ -75,7 +75,6 @@ def run_scoring(
     out_base = out_base.rstrip("/")
     clean = scan_by_manifest(spark, clean_zone, manifest_path)
     scored, names, _ = score_clean(clean, **forest_args)
-    scored = materialize(scored)
     outputs = ScoreOutputs(f"{out_base}/scored", f"{out_base}/top_anomalies", f"{out_base}/summary", names)
     write_scored_zone(scored, outputs.scored_zone)
     export_top_csv(top_anomalies(scored, top_k), outputs.top_csv)
