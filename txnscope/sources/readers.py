@@ -37,7 +37,12 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema=None) -> DataFra
 
     Text keeps its spaces; empty fields are null; 'NaN' reads as NaN.
     """
-    reader = spark.read.option("header", True).option("nanValue", "NaN")
+    reader = (
+        spark.read.option("header", True)
+        .option("nanValue", "NaN")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
