@@ -28,7 +28,8 @@ def test_dedup_combines_on_the_map_side(spark, small_dir):
         {"TransactionID": "transaction_id", "TransactionDT": "timestamp", "TransactionAmt": "amount"}
     )
     plan = _plan(dedup_transactions(raw))
-    assert "partial_min_by" in plan
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 
 
 def test_dashboard_slice_prunes_partitions(spark, scratch):

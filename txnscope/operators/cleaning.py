@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +83,14 @@ def dedup_transactions(
     time_col: str | None = "timestamp",
     amount_col: str | None = "amount",
 ) -> DataFrame:
-    """Keep exactly one row per id, chosen by ``survivor_key``.
-
-    Built as ``min_by`` in a grouped aggregate rather than a ranking window:
-    each executor first reduces its own rows to one candidate per id, so a
-    single id holding a large share of the rows never lands whole in one
-    task, and the choice does not depend on row order or partitioning.
-    Rows with a null id are dropped.
+    """Keep exactly one row per id, the smallest by ``survivor_key``.
+
+    Written as ``row_number() == 1`` over the id, which Spark plans with a
+    partial group limit before the shuffle: every map task keeps one
+    candidate per id, so an id holding a large share of the rows never
+    lands whole in one task. The key orders rows completely, so the
+    survivor does not depend on row order or partitioning. Rows with a null
+    id are dropped.
     """
     if id_col not in df.columns:
         return df
@@ -97,7 +98,6 @@ def dedup_transactions(
     amount_col = amount_col if amount_col in df.columns else None
     df = drop_null_ids(df, id_col)
     cols = df.columns
-    key = survivor_key(df, id_col, time_col, amount_col)
-    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(cols)])
-    best = df.groupBy(F.col(id_col).alias("__id")).agg(F.min_by(row, key).alias("__r"))
-    return best.select([F.col(f"__r.c{i}").alias(c) for i, c in enumerate(cols)])
+    ranked = df.withColumn("__key", survivor_key(df, id_col, time_col, amount_col))
+    first = F.row_number().over(Window.partitionBy(id_col).orderBy("__key"))
+    return ranked.withColumn("__rank", first).filter(F.col("__rank") == 1).select(*[F.col(f"`{c}`") for c in cols])

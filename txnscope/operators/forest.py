@@ -1,7 +1,8 @@
 """A distributed isolation forest (Liu, Ting and Zhou, ICDM 2008).
 
-Fit: the sample is a hash-ordered top-k of at most trees * psi rows, so it
-never depends on partitioning and never grows with the table. Each tree gets
+Fit: the sample is a hash-ordered top-k of at most trees * psi rows, taken
+from a pre-filtered hash range, so it never depends on partitioning and
+never grows with the table. Each tree gets
 psi distinct rows of that pool, and the trees grow in parallel, one group
 per tree, in ``applyInPandas``. The forest is a node table of at most
 trees * (2 ** (depth + 1) - 1) rows.
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscope.workspace import materialize
+
 N_TREES = 100
 SAMPLE_SIZE = 256
 SEED = 42
@@ -49,13 +52,19 @@ def sample_pool(features: DataFrame, names: list[str], n: int, trees: int, psi:
     so a tree's rows are distinct, and trees share no row when n is large.
     """
     m = min(n, trees * psi)
-    key = F.xxhash64(F.lit(seed), F.col("transaction_id"))
-    pool = (
-        features.select("transaction_id", *names)
-        .withColumn("__h", key)
-        .orderBy("__h", "transaction_id")
-        .limit(m)
-    )
+    keyed = features.select("transaction_id", *names).withColumn("__h", F.xxhash64(F.lit(seed), F.col("transaction_id")))
+    # Hashes are uniform over 64 bits: a range holding about three times the
+    # pool is filtered first, so the top-k merge sees O(pool) rows however
+    # many partitions the table has. A short range is widened and retried.
+    share = 3.0 * m / n
+    while share < 1.0:
+        bound = int(-(2**63) + share * 2**64)
+        cand = materialize(keyed.filter(F.col("__h") < F.lit(bound)))
+        if cand.count() >= m:
+            keyed = cand
+            break
+        share *= 2
+    pool = keyed.orderBy("__h", "transaction_id").limit(m)
     # The pool holds at most trees * psi rows, so numbering it in one task is bounded.
     pos = F.row_number().over(Window.orderBy("__h", "transaction_id")) - 1
     pool = pool.withColumn("__p", pos)

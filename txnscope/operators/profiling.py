@@ -151,16 +151,23 @@ def check_category_cardinality(df: DataFrame, source_name: str) -> DataFrame:
 def accepts_as_category(df: DataFrame, column: str, rows: int | None = None) -> bool:
     """True when the column has fewer distinct values than the category limit.
 
-    Distinct values are only counted up to the limit, so a column of ids
-    never needs a full distinct count.
+    A HyperLogLog estimate rejects high-cardinality columns (ids, notes)
+    without shuffling their values; only a column the sketch puts near or
+    under the limit gets an exact distinct count, which is then small.
     """
+    c = _orderable(F.col(f"`{column}`"), df.schema[column].dataType)
+    stats = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(c, 0.05).alias("estimate"),
+    ).first()
     if rows is None:
-        rows = df.count()
+        rows = stats["rows"]
     threshold = min(CATEGORY_MAX, CATEGORY_SHARE * rows)
     if threshold <= 0:
         return False
-    cap = int(CATEGORY_MAX)
-    seen = df.select(F.col(f"`{column}`")).distinct().limit(cap).count()
+    if stats["estimate"] > 2 * threshold + 10:
+        return False
+    seen = df.select(c.alias("__v")).distinct().limit(int(CATEGORY_MAX)).count()
     return seen < threshold
 
 
