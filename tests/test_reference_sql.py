@@ -26,6 +26,8 @@ CASES = {
     "anomalies_by_region": (q.anomalies_by_region, ref.ANOMALIES_BY_REGION_SQL),
     "label_rate": (q.label_rate, ref.LABEL_RATE_SQL),
     "mask_card": (q.mask_card_query, ref.MASK_CARD_SQL),
+    "feature_matrix": (q.feature_matrix, ref.FEATURE_MATRIX_SQL),
+    "settlement_report_uploads": (q.settlement_report_uploads, ref.SETTLEMENT_REPORT_UPLOADS_SQL),
 }
 
 

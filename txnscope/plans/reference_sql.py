@@ -3,7 +3,8 @@
 Each constant computes one job's result from the raw tables registered as
 views under their own names (payments, payments_resend, ...). The tests run
 the SQL in DuckDB and compare it with the Spark job's rows. Money sums use
-decimals there too, so both engines round the same values.
+decimals there too, and means are rounded half up from the decimal sum,
+so both engines round the same values.
 """
 
 from __future__ import annotations
@@ -108,13 +109,13 @@ MERGE_RESEND_UPLOAD_SQL = _with_clean(
 DAILY_VOLUME_SQL = _with_clean("""
 SELECT year, month, day, count(*) AS txn_count,
        CAST(round(sum(CAST(amount AS DECIMAL(38, 10))), 2) AS DOUBLE) AS total_amount,
-       CAST(round(sum(CAST(amount AS DECIMAL(38, 10))) / count(*), 2) AS DOUBLE) AS avg_amount
+       floor(sum(CAST(amount AS DECIMAL(38, 10))) * 100 / count(*) + 0.5) / 100 AS avg_amount
 FROM clean_transactions GROUP BY year, month, day ORDER BY year, month, day
 """)
 
 PEAK_HOURS_SQL = _with_clean("""
 SELECT transaction_hour, count(*) AS txn_volume,
-       CAST(round(sum(CAST(amount AS DECIMAL(38, 10))) / count(*), 2) AS DOUBLE) AS avg_amount,
+       floor(sum(CAST(amount AS DECIMAL(38, 10))) * 100 / count(*) + 0.5) / 100 AS avg_amount,
        CAST(sum(geo_flag) AS BIGINT) AS geo_flagged_count
 FROM clean_transactions GROUP BY transaction_hour ORDER BY transaction_hour
 """)
@@ -122,7 +123,7 @@ FROM clean_transactions GROUP BY transaction_hour ORDER BY transaction_hour
 SETTLEMENT_REPORT_SQL = _with_clean("""
 SELECT product_code AS merchant_category, count(*) AS total_txns,
        CAST(round(sum(CAST(amount AS DECIMAL(38, 10))), 2) AS DOUBLE) AS settlement_amount,
-       CAST(round(sum(CAST(amount AS DECIMAL(38, 10))) / count(*), 2) AS DOUBLE) AS avg_txn_value
+       floor(sum(CAST(amount AS DECIMAL(38, 10))) * 100 / count(*) + 0.5) / 100 AS avg_txn_value
 FROM clean_transactions WHERE isFraud = 0
 GROUP BY product_code ORDER BY settlement_amount DESC, merchant_category ASC NULLS LAST
 """)
@@ -338,3 +339,55 @@ SELECT * FROM scored_transactions
 WHERE amount_bucket IN ('high', 'medium') AND region IN ('us-east-1')
   AND year * 10000 + month * 100 + day BETWEEN 20240201 AND 20240330
 """)
+
+FEATURE_MATRIX_SQL = _with_clean("""
+SELECT transaction_id,
+       CAST(txn_velocity AS DOUBLE) AS txn_velocity,
+       coalesce((amount - merchant_avg_amount) / (stddev_samp(merchant_avg_amount) OVER () + 1e-9), 0.0)
+         AS amount_z_score,
+       CAST(coalesce(geo_flag, 0) AS DOUBLE) AS geo_jump_score,
+       CAST(CASE WHEN transaction_hour IN (23, 0, 1, 2, 3, 4) THEN 1.5 ELSE 1.0 END AS DOUBLE) AS hour_risk_score,
+       CAST(CASE amount_bucket WHEN 'medium' THEN 1.0 WHEN 'high' THEN 2.0 ELSE 0.0 END AS DOUBLE) AS amount_bucket_enc,
+       CAST(coalesce(is_weekend, 0) AS DOUBLE) AS is_weekend
+FROM clean_transactions
+""")
+
+# The merchant export's clean rows, without the region (a hash of the text id).
+_UPLOADS_CLEAN = """
+WITH renamed AS (
+  SELECT my_txn_id AS transaction_id,
+         TRY_CAST(trim(transaction_value) AS DOUBLE) AS amount,
+         created_at AS "timestamp", card_account AS card_number, city AS address_1, zip_code AS address_2,
+         merchant_category AS product_code, channel, device, tags, note, status, is_chargeback
+  FROM merchant_uploads WHERE my_txn_id IS NOT NULL
+),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY "timestamp" ASC NULLS LAST,
+               (amount IS NULL OR isnan(amount)) ASC,
+               CASE WHEN NOT (amount IS NULL OR isnan(amount)) THEN amount END DESC NULLS LAST,
+               card_number ASC NULLS FIRST, address_1 ASC NULLS FIRST, address_2 ASC NULLS FIRST,
+               product_code ASC NULLS FIRST, channel ASC NULLS FIRST, device ASC NULLS FIRST,
+               tags ASC NULLS FIRST, note ASC NULLS FIRST, status ASC NULLS FIRST,
+               is_chargeback ASC NULLS FIRST) AS rn
+    FROM renamed) WHERE rn = 1
+),
+kept AS (
+  SELECT * FROM winners
+  WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount > 0 AND NOT isinf(amount)
+),
+uploads_clean AS (
+  SELECT *, avg(amount) OVER (PARTITION BY product_code) AS merchant_avg_amount
+  FROM kept WHERE "timestamp" IS NOT NULL
+)
+"""
+
+SETTLEMENT_REPORT_UPLOADS_SQL = _UPLOADS_CLEAN + """
+SELECT product_code AS merchant_category, count(*) AS total_txns,
+       CAST(round(sum(CAST(amount AS DECIMAL(38, 10))), 2) AS DOUBLE) AS settlement_amount,
+       floor(sum(CAST(amount AS DECIMAL(38, 10))) * 100 / count(*) + 0.5) / 100 AS avg_txn_value
+FROM uploads_clean WHERE is_chargeback = 0
+GROUP BY product_code ORDER BY settlement_amount DESC, merchant_category ASC NULLS LAST
+"""
