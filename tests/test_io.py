@@ -25,6 +25,7 @@ from txnscope.sources.readers import (
     scan_partitioned,
 )
 
+# Made-up upload rows with a null, a NaN and product codes that differ only in case and spaces.
 ROWS = [(1, 10.5, "W"), (2, None, " W"), (3, float("nan"), "w")]
 SCHEMA = "TransactionID long, TransactionAmt double, ProductCD string"
 

@@ -68,3 +68,19 @@ def test_stream_survives_restarts_and_counts_each_file_once(spark, scratch):
     want = clean_transactions(first.unionByName(second), ROLES, checkpoint=False).rows
     got = CleanZone(spark, base).read().select(*want.columns)
     assert _rows(got) == _rows(want)
+
+
+def test_a_state_write_cut_short_is_ignored(spark, scratch):
+    first = spark.createDataFrame(FIRST, SCHEMA)
+    zone = CleanZone(spark, os.path.join(scratch, "z2"))
+    zone.build(first, ROLES, source_file="first.parquet", source_format="parquet")
+    # Made up for the test: a state folder whose write stopped before completing.
+    partial = os.path.join(zone.state_root, "v=2")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"cut short")
+    assert zone.state_version() == 1
+    zone.merge(spark.createDataFrame(SECOND, SCHEMA))
+    assert zone.state_version() == 3
+    want = clean_transactions(first.unionByName(spark.createDataFrame(SECOND, SCHEMA)), ROLES, checkpoint=False).rows
+    assert _rows(zone.read().select(*want.columns)) == _rows(want)

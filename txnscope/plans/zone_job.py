@@ -27,7 +27,7 @@ from txnscope.operators.roles import RoleMap, rename_to_roles
 from txnscope.plans.clean import CleanResult, clean_from_winners, dedup_winners
 from txnscope.sinks.writers import manifest_row, write_clean_zone, write_json_record
 from txnscope.sources.readers import read_manifest, scan_partitioned
-from txnscope.workspace import list_files
+from txnscope.workspace import list_files, path_exists
 
 # Largest set of touched ids broadcast during a merge, in rows.
 MAX_BROADCAST_IDS = 5_000_000
@@ -60,10 +60,18 @@ class CleanZone:
     def state_root(self) -> str:
         return f"{self.base}/clean_state"
 
+    def _versions(self) -> dict[int, bool]:
+        """State versions present, each with whether its write completed."""
+        found = {}
+        for path, name, is_file in list_files(self.spark, self.state_root):
+            m = re.fullmatch(r"v=(\d+)", name)
+            if m and not is_file:
+                found[int(m.group(1))] = path_exists(self.spark, f"{path}/_SUCCESS")
+        return found
+
     def state_version(self) -> int:
-        versions = [int(m.group(1)) for _, name, is_file in list_files(self.spark, self.state_root)
-                    if not is_file and (m := re.fullmatch(r"v=(\d+)", name))]
-        return max(versions, default=0)
+        """The newest completely written state; a write cut short is ignored."""
+        return max((v for v, done in self._versions().items() if done), default=0)
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.state_root}/v={self.state_version()}")
@@ -77,7 +85,7 @@ class CleanZone:
         return RoleMap(columns=cols, methods={r: "manifest" for r in cols})
 
     def _write_state(self, winners: DataFrame) -> DataFrame:
-        path = f"{self.state_root}/v={self.state_version() + 1}"
+        path = f"{self.state_root}/v={max(self._versions(), default=0) + 1}"
         winners.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
