@@ -188,21 +188,33 @@ def isolation_forest_score(features: DataFrame, names: list[str], forest: DataFr
     @F.pandas_udf(T.DoubleType())
     def mean_path(*cols: pd.Series) -> pd.Series:
         f_arr, c_arr, p_arr = shared.value
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        n_rows, n_trees = len(x), f_arr.shape[0]
-        tree_idx = np.arange(n_trees)[None, :]
-        row_idx = np.arange(n_rows)[:, None]
-        node = np.ones((n_rows, n_trees), dtype=np.int64)
-        for _ in range(n_levels):
-            f = f_arr[tree_idx, node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            value = x[row_idx, np.where(inner, f, 0)]
-            right = value > c_arr[tree_idx, node]
-            node = np.where(inner, 2 * node + right, node)
-        return pd.Series(p_arr[tree_idx, node].mean(axis=1))
-
+        n_rows = len(cols[0])
+        # Column-major values, so (feature, row) is one flat index.
+        xt = np.concatenate([c.to_numpy(dtype=np.float64) for c in cols])
+        rows = np.arange(n_rows, dtype=np.int64)
+        total = np.zeros(n_rows)
+        for t in range(f_arr.shape[0]):
+            feat_t, cut_t = f_arr[t], c_arr[t]
+            node = np.ones(n_rows, dtype=np.int64)
+            active = rows
+            for _ in range(n_levels):
+                at = node[active]
+                f = feat_t[at]
+                inner = f >= 0
+                if not inner.all():
+                    active, at, f = active[inner], at[inner], f[inner]
+                if active.size == 0:
+                    break
+                value = np.take(xt, f * n_rows + active)
+                node[active] = 2 * at + (value > cut_t[at])
+            total += p_arr[t][node]
+        return pd.Series(total / f_arr.shape[0])
+
+    # Walking 100 trees costs far more CPU than reading a row, so a table
+    # that arrives in fewer partitions than there are cores is spread out.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() < cores:
+        features = features.repartition(cores)
     mpl = mean_path(*[F.col(n) for n in names])
     out = features.withColumn("mean_path_length", mpl)
     if norm > 0:

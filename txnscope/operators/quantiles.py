@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest bracket sorted in one task.
-MAX_BRACKET_ROWS = 200_000
+MAX_BRACKET_ROWS = 1_000_000
 SKETCH_ACCURACY = 10_000
 
 

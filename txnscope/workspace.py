@@ -44,13 +44,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet below the shared folder and return a DataFrame reading it.
 
     This cuts the lineage, so a lost executor never forces the upstream
-    shuffles to run again, and every later read sees the same rows.
+    shuffles to run again, and every later read sees the same rows. Parquet,
+    unlike an RDD checkpoint, lets later reads prune columns and push down
+    filters.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/txnscope-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
