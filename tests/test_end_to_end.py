@@ -82,3 +82,20 @@ def test_standardized_features_have_zero_mean_and_unit_spread(spark, small_dir):
         mean, sd = df.agg(F.avg(c), F.stddev_pop(c)).first()
         assert abs(mean) < 1e-9
         assert sd == pytest.approx(1.0) or sd == 0.0
+
+
+def test_fraud_capture_rate_matches_brute_force(spark):
+    from txnscope.operators.evaluation import fraud_capture_rate
+
+    # Made-up scored rows with labels, including a null label and a code with no flags.
+    rows = [
+        (1, "W", 1, 1), (2, "W", 1, 0), (3, "W", 0, 1), (4, "W", 0, None),
+        (5, "C", 0, 0), (6, "C", 0, 1), (7, None, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id long, product_code string, is_anomaly int, isFraud int")
+    got = {r.product_code: r for r in fraud_capture_rate(df).collect()}
+    w, c, n = got["W"], got["C"], got[None]
+    assert (w.scored_rows, w.flagged_rows, w.fraud_rows, w.flagged_fraud_rows) == (4, 2, 2, 1)
+    assert (w.precision, w.recall) == (0.5, 0.5)
+    assert (c.flagged_rows, c.fraud_rows, c.precision, c.recall) == (0, 1, None, 0.0)
+    assert (n.flagged_rows, n.fraud_rows, n.precision, n.recall) == (1, 0, 0.0, None)

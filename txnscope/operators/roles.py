@@ -77,7 +77,7 @@ def overrides_for(overrides: DataFrame, source_name: str, limit: int = 1000) ->
     return out
 
 
-def _match_name(columns: list[str], keywords: tuple[str, ...], used: set[str]) -> str | None:
+def match_name(columns: list[str], keywords: tuple[str, ...], used: set[str]) -> str | None:
     for c in columns:
         if c in used:
             continue
@@ -113,7 +113,7 @@ def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -
             roles.columns[role] = overrides[role]
             roles.methods[role] = "override"
             continue
-        col = _match_name(columns, ROLE_KEYWORDS[role], used)
+        col = match_name(columns, ROLE_KEYWORDS[role], used)
         method = "name"
         if role == "product_code" and col is not None and not accepts_as_category(df, col):
             col = None

@@ -246,14 +246,14 @@ def detect_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_role_column(spark: SparkSession, data_dir: str, source: str) -> str | None:
-    from txnscope.operators.roles import ROLE_KEYWORDS, _match_name
+    from txnscope.operators.roles import ROLE_KEYWORDS, match_name
 
     df = table(spark, data_dir, source)
     overrides = source_overrides(spark, data_dir, source) if source != OVERRIDES else {}
     if "transaction_id" in overrides:
         return overrides["transaction_id"]
     used = set(overrides.values())
-    found = _match_name(df.columns, ROLE_KEYWORDS["transaction_id"], used)
+    found = match_name(df.columns, ROLE_KEYWORDS["transaction_id"], used)
     return found if found is not None else profiling.detect_unique_key(df, exclude=used)
 
 
@@ -512,6 +512,15 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_anomalies(_standin_scored(spark, data_dir))
 
 
+def fraud_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest flags against the fraud labels, per product code."""
+    from txnscope.operators.evaluation import fraud_capture_rate as capture
+    from txnscope.plans.score_job import score_clean
+
+    scored, _, _ = score_clean(_clean(spark, data_dir).rows, extra=("isFraud",))
+    return capture(scored, "isFraud")
+
+
 # ---------------------------------------------------------------- dashboard
 
 

@@ -20,7 +20,6 @@ from txnscope.operators.scoring import (
     SCORED_COLUMNS,
     anomaly_summary,
     flag_anomalies,
-    project_scored,
     rescale_scores,
     top_anomalies,
 )
@@ -47,9 +46,10 @@ def score_clean(
     seed: int = SEED,
     contamination: float = CONTAMINATION,
     exact_threshold: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> tuple[DataFrame, list[str], DataFrame]:
-    """Scored rows (the thirteen scored columns), the features used, and the forest."""
-    keep = [c for c in SCORED_COLUMNS if c in clean.columns]
+    """Scored rows (the thirteen scored columns plus ``extra``), the features used, and the forest."""
+    keep = [c for c in SCORED_COLUMNS + tuple(extra) if c in clean.columns]
     fm, names = feature_matrix(clean, keep=keep)
     fm = materialize(fm)
     n = fm.count()
@@ -59,7 +59,8 @@ def score_clean(
         {f"{c}{KEPT_SUFFIX}": c for c in keep if f"{c}{KEPT_SUFFIX}" in raw.columns}
     )
     scored = flag_anomalies(rescale_scores(raw, "raw_score"), "raw_score", contamination, exact_threshold)
-    return project_scored(scored), names, forest
+    extra_cols = [c for c in extra if c in scored.columns and c not in SCORED_COLUMNS]
+    return scored.select(*[c for c in SCORED_COLUMNS if c in scored.columns], *extra_cols), names, forest
 
 
 def run_scoring(
