@@ -64,7 +64,7 @@ def _brute_force(rows):
     def key(r):
         _, t, a, x = r
         bad = a is None or math.isnan(a)
-        return (t is None, t if t is not None else 0, bad, -a if not bad else 0, x is not None, x or "")
+        return (t is None, t if t is not None else 0, bad, -a if not bad else 0, x is not None, x or "", a is None)
 
     best = {}
     for r in rows:

@@ -4,14 +4,20 @@ Layout below a base folder:
 
 - ``clean/``           the zone, Parquet by year=/month=/region=
 - ``clean_manifest/``  one JSON object: source, roles, features, row count
-- ``clean_state/v=N/`` every dedup survivor so far (one row per id, before
-  the amount filter), version N
+- ``clean_state/v=N/__bucket=K/`` every dedup survivor so far (one row per
+  id, before the amount filter), split into buckets by a hash of the id;
+  version N holds the buckets that run N rewrote
 
 The state makes later uploads exact: merging new rows is a dedup of the
-state together with the new rows, restricted to the ids the new rows touch,
-and the zone is then rebuilt from the new state. Replaying the same rows
-changes nothing, so a re-delivered file or a repeated micro-batch is
-harmless.
+buckets the new ids fall in together with the new rows; other buckets keep
+their files untouched. The zone is then rebuilt from the newest version of
+every bucket, since category means and hour counts change for all rows.
+Replaying the same rows changes nothing, so a re-delivered file or a
+repeated micro-batch is harmless.
+
+The bucket is Spark's hash of the id modulo the shuffle partition count of
+the first run, the same function the dedup shuffle partitions by, so each
+bucket is written by one task as one file without an extra shuffle.
 """
 
 from __future__ import annotations
@@ -27,9 +33,11 @@ from txnscope.operators.roles import RoleMap, rename_to_roles
 from txnscope.plans.clean import CleanResult, clean_from_winners, dedup_winners
 from txnscope.sinks.writers import manifest_row, write_clean_zone, write_json_record
 from txnscope.sources.readers import read_manifest, scan_partitioned
-from txnscope.workspace import list_files, path_exists
+from txnscope.workspace import list_files, materialize, path_exists
 
-# Largest set of touched ids broadcast during a merge, in rows.
+# Partition column of the dedup state's hash buckets.
+BUCKET = "__bucket"
+# Largest set of new ids broadcast during a merge, in rows.
 MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -73,8 +81,30 @@ class CleanZone:
         """The newest completely written state; a write cut short is ignored."""
         return max((v for v, done in self._versions().items() if done), default=0)
 
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state_root}/v={self.state_version()}")
+    def _bucket_paths(self) -> dict[int, str]:
+        """Folder of the newest complete version of every bucket."""
+        latest: dict[int, str] = {}
+        for v, done in sorted(self._versions().items()):
+            if not done:
+                continue
+            for path, name, is_file in list_files(self.spark, f"{self.state_root}/v={v}"):
+                m = re.fullmatch(rf"{BUCKET}=(\d+)", name)
+                if m and not is_file:
+                    latest[int(m.group(1))] = path
+        return latest
+
+    def _stored_buckets(self) -> int:
+        """Bucket count fixed by the first run (a one-line text file)."""
+        rows = self.spark.read.text(f"{self.state_root}/buckets").limit(1).collect()
+        return int(rows[0][0])
+
+    def state(self, buckets: set[int] | None = None) -> DataFrame | None:
+        """Current survivors, optionally only those of some buckets; None if there are none."""
+        paths = self._bucket_paths()
+        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+        if not chosen:
+            return None
+        return self.spark.read.parquet(*chosen)
 
     def roles(self) -> RoleMap:
         """The roles pinned by the manifest of the first run."""
@@ -84,10 +114,10 @@ class CleanZone:
         cols = dict(m["column_roles"] or {})
         return RoleMap(columns=cols, methods={r: "manifest" for r in cols})
 
-    def _write_state(self, winners: DataFrame) -> DataFrame:
+    def _write_state(self, winners: DataFrame, buckets: int) -> None:
         path = f"{self.state_root}/v={max(self._versions(), default=0) + 1}"
-        winners.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
+        winners.withColumn(BUCKET, bucket).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
 
     def _publish(self, state: DataFrame, roles: RoleMap, source_file: str, source_format: str) -> RunCounts:
         result: CleanResult = clean_from_winners(state, roles, time_mode=self.time_mode)
@@ -109,8 +139,12 @@ class CleanZone:
     def build(self, raw: DataFrame, roles: RoleMap, *, source_file: str, source_format: str) -> RunCounts:
         """First run: dedup the upload, store the state, write zone and manifest."""
         raw_rows = raw.count()
-        state = self._write_state(dedup_winners(rename_to_roles(raw, roles)))
-        counts = self._publish(state, roles, source_file, source_format)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{self.state_root}/buckets"
+        )
+        self._write_state(dedup_winners(rename_to_roles(raw, roles)), buckets)
+        counts = self._publish(self.state(), roles, source_file, source_format)
         counts.raw_rows = raw_rows
         return counts
 
@@ -118,26 +152,37 @@ class CleanZone:
               source_format: str = "parquet") -> RunCounts:
         """Merge new raw rows into the zone, as if both uploads were cleaned together.
 
-        Only ids present in the new rows are deduplicated again; the other
-        survivors pass through with an anti join. The group features are then
-        recomputed over the whole new state when the zone is rewritten.
+        Only buckets holding new ids are rewritten; inside them only ids
+        present in the new rows are deduplicated again, the other survivors
+        pass through an anti join. The group features are then recomputed
+        over the whole new state when the zone is rewritten.
         """
         if roles is None:
             roles = self.roles()
         old = read_manifest(self.spark, self.manifest_path)
         if source_file is None:
             source_file = old["source_file"] if old is not None else "unknown"
-        state = self.state()
-        incoming = dedup_winners(rename_to_roles(raw.select(*[c for c in raw.columns if c != "source_file"]), roles))
-        incoming = incoming.select(*state.columns)
-        touched = incoming.select("transaction_id").distinct()
-        n_touched = touched.count()
-        ids = F.broadcast(touched) if n_touched <= MAX_BROADCAST_IDS else touched
-        untouched = state.join(ids, "transaction_id", "left_anti")
-        contested = state.join(ids, "transaction_id", "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(dedup_transactions(contested).select(*state.columns))
-        new_state = self._write_state(merged)
-        counts = self._publish(new_state, roles, source_file, source_format)
+        buckets = self._stored_buckets()
+        columns = self.state().columns
+        renamed = rename_to_roles(raw.select(*[c for c in raw.columns if c != "source_file"]), roles)
+        incoming = materialize(dedup_winners(renamed).select(*columns))
+        bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
+        # At most one row per bucket number: a small, bounded list.
+        touched = {r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()}
+        if touched:
+            old = self.state(touched)
+            if old is None:
+                merged = incoming
+            else:
+                old = old.select(*columns)
+                ids = incoming.select("transaction_id")
+                ids = F.broadcast(ids) if incoming.count() <= MAX_BROADCAST_IDS else ids
+                # Survivors whose id does not reappear pass through without a shuffle.
+                untouched = old.join(ids, "transaction_id", "left_anti")
+                contested = old.join(ids, "transaction_id", "left_semi").unionByName(incoming)
+                merged = untouched.unionByName(dedup_transactions(contested).select(*columns))
+            self._write_state(merged, buckets)
+        counts = self._publish(self.state(), roles, source_file, source_format)
         counts.raw_rows = raw.count()
         return counts
 
