@@ -50,3 +50,15 @@ def test_flag_and_rescale_laws(spark, values):
     else:
         assert {r.anomaly_score for r in rows} == {0.0}
     assert rows[0].threshold == pytest.approx(linear_quantile(values, 0.98))
+
+
+def test_top_k_is_the_same_with_the_candidate_bound(spark, monkeypatch):
+    from txnscope.operators import scoring
+
+    rows = [(i, float(i % 997) / 9.97, 1 if i % 3 else 0) for i in range(30000)]
+    df = spark.createDataFrame(rows, "transaction_id long, anomaly_score double, is_anomaly int").repartition(6)
+    plain = [r.transaction_id for r in scoring.top_anomalies(df, 50).collect()]
+    monkeypatch.setattr(scoring, "MAX_TOPK_MERGE_ROWS", 10)
+    bounded = [r.transaction_id for r in scoring.top_anomalies(df, 50).collect()]
+    want = [i for _, i in sorted(((-s, i) for i, s, f in rows if f == 1))[:50]]
+    assert plain == bounded == want
