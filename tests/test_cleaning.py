@@ -117,3 +117,15 @@ def test_fallbacks_find_unique_key_and_positive_column(spark):
 def test_category_check_rejects_many_values(spark):
     df = spark.createDataFrame([(i, float(i + 1), f"t{i}") for i in range(30)], "txn long, amt double, type string")
     assert "product_code" not in infer_column_roles(df).columns
+
+
+def test_amount_text_must_be_a_plain_number(spark):
+    from txnscope.functions.amounts import to_amount
+    from pyspark.sql import types as T
+
+    # Made-up amount texts, as a merchant export might hold them.
+    texts = [" 12.50 ", "1,200.00", "1_000", "12.5d", "n/a", "", "-3", ".5", "1e3", "NaN", "\t7\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(to_amount(F.col("v"), T.StringType())).collect()]
+    assert got[:9] == [12.5, None, None, None, None, None, -3.0, 0.5, 1000.0]
+    assert math.isnan(got[9]) and got[10] == 7.0

@@ -15,16 +15,24 @@ LOW_LIMIT = 50.0
 HIGH_LIMIT = 500.0
 
 
+# A plain decimal number in text: sign, digits with an optional point, exponent.
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Words for the non-finite values, lower case; they parse and are removed later.
+NON_FINITE_WORDS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
 def to_amount(col: Column, dtype: T.DataType) -> Column:
     """The amount as a double.
 
     Text is read as a number after trimming outer white space; anything that
-    is not a number (thousands separators, 'n/a', empty text) becomes null.
-    'NaN' stays NaN and is removed later as not finite.
+    is not a plain number (thousands separators, digit-group underscores,
+    type suffixes, 'n/a', empty text) becomes null. 'NaN' stays NaN and is
+    removed later as not finite.
     """
     if isinstance(dtype, T.StringType):
         trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
-        return trimmed.try_cast("double")
+        numeric = trimmed.rlike(NUMBER_TEXT) | F.lower(trimmed).isin(*NON_FINITE_WORDS)
+        return F.when(numeric, trimmed.try_cast("double"))
     if isinstance(dtype, T.NumericType):
         return col.cast("double")
     return col.cast("string").try_cast("double")

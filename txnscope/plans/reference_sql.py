@@ -356,7 +356,9 @@ FROM clean_transactions
 _UPLOADS_CLEAN = """
 WITH renamed AS (
   SELECT my_txn_id AS transaction_id,
-         TRY_CAST(trim(transaction_value) AS DOUBLE) AS amount,
+         CASE WHEN regexp_full_match(trim(transaction_value, ' \t\n\r'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                OR lower(trim(transaction_value, ' \t\n\r')) IN ('nan', '+nan', '-nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity')
+              THEN TRY_CAST(trim(transaction_value, ' \t\n\r') AS DOUBLE) END AS amount,
          created_at AS "timestamp", card_account AS card_number, city AS address_1, zip_code AS address_2,
          merchant_category AS product_code, channel, device, tags, note, status, is_chargeback
   FROM merchant_uploads WHERE my_txn_id IS NOT NULL
