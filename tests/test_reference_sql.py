@@ -28,6 +28,9 @@ CASES = {
     "mask_card": (q.mask_card_query, ref.MASK_CARD_SQL),
     "feature_matrix": (q.feature_matrix, ref.FEATURE_MATRIX_SQL),
     "settlement_report_uploads": (q.settlement_report_uploads, ref.SETTLEMENT_REPORT_UPLOADS_SQL),
+    "column_null_counts": (q.column_null_counts, ref.COLUMN_NULL_COUNTS_SQL),
+    "check_category_cardinality": (q.check_category_cardinality, ref.CHECK_CATEGORY_CARDINALITY_SQL),
+    "profile_dataset": (q.profile_dataset, ref.PROFILE_DATASET_SQL),
 }
 
 

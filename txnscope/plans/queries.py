@@ -136,11 +136,11 @@ def merge_resend_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pre-flight report of the three uploads (see ``validation.validate``)."""
-    from txnscope.plans.validation import validate
+    """Pre-flight report of the three uploads; fails when one lacks an id or an amount."""
+    from txnscope.plans.validation import require_valid, validate
 
     parts = [validate(table(spark, data_dir, s), s, source_overrides(spark, data_dir, s)) for s in SOURCES]
-    return reduce(DataFrame.unionByName, parts)
+    return require_valid(materialize(reduce(DataFrame.unionByName, parts)))
 
 
 def results_preview(spark: SparkSession, data_dir: str) -> DataFrame:

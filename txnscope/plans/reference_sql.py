@@ -393,3 +393,59 @@ SELECT product_code AS merchant_category, count(*) AS total_txns,
 FROM uploads_clean WHERE is_chargeback = 0
 GROUP BY product_code ORDER BY settlement_amount DESC, merchant_category ASC NULLS LAST
 """
+
+
+# Columns of the two upload layouts, in schema order, with their kind
+# ("f" floating, "s" text, "o" other); NaN counts as missing only in "f".
+_FEED_COLUMNS = (
+    ("TransactionID", "o"), ("isFraud", "o"), ("TransactionDT", "o"), ("TransactionAmt", "f"),
+    ("ProductCD", "s"), ("card1", "o"), ("card2", "f"), ("card3", "f"), ("card4", "s"), ("card5", "f"),
+    ("card6", "s"), ("addr1", "f"), ("addr2", "f"), ("dist1", "f"), ("P_emaildomain", "s"),
+    ("R_emaildomain", "s"), ("C1", "f"), ("C2", "f"), ("D1", "f"), ("M4", "s"),
+)
+_UPLOAD_COLUMNS = (
+    ("my_txn_id", "s"), ("transaction_value", "s"), ("created_at", "o"), ("card_account", "s"), ("city", "s"),
+    ("zip_code", "s"), ("merchant_category", "s"), ("channel", "s"), ("device", "o"), ("tags", "o"),
+    ("note", "s"), ("status", "s"), ("is_chargeback", "o"),
+)
+
+
+def _missing(name: str, kind: str) -> str:
+    cond = f'"{name}" IS NULL' + (f' OR isnan("{name}")' if kind == "f" else "")
+    return f"count(*) FILTER (WHERE {cond})"
+
+
+def _null_counts(table: str, columns) -> str:
+    parts = [
+        f"SELECT '{table}' AS source_name, '{c}' AS column_name, {i + 1} AS position, "
+        f"{_missing(c, k)} AS null_count, count(*) - {_missing(c, k)} AS filled_count FROM {table}"
+        for i, (c, k) in enumerate(columns)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _category(table: str, columns) -> str:
+    parts = [
+        f"SELECT '{table}' AS source_name, '{c}' AS column_name, "
+        f"count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS distinct_values, "
+        f"least(100.0, 0.1 * count(*)) AS threshold FROM {table}"
+        for c, k in columns
+        if k == "s"
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, distinct_values < threshold AS accepted FROM ({body})"
+
+
+COLUMN_NULL_COUNTS_SQL = _null_counts("payments", _FEED_COLUMNS) + "\nUNION ALL\n" + _null_counts(
+    "merchant_uploads", _UPLOAD_COLUMNS
+)
+
+CHECK_CATEGORY_CARDINALITY_SQL = (
+    _category("payments", _FEED_COLUMNS) + "\nUNION ALL\n" + _category("merchant_uploads", _UPLOAD_COLUMNS)
+)
+
+PROFILE_DATASET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source_name, count(*) AS records, {len(cols)} AS columns, "
+    f"{' + '.join(_missing(c, k) for c, k in cols)} AS null_cells FROM {t}"
+    for t, cols in (("payments", _FEED_COLUMNS), ("payments_resend", _FEED_COLUMNS), ("merchant_uploads", _UPLOAD_COLUMNS))
+)
