@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from txnscope.operators.roles import RoleMap, infer_column_roles
 from txnscope.plans.zone_job import CleanZone
+from txnscope.sources.readers import read_manifest
 
 
 def ingest_on_arrival(
@@ -56,7 +57,11 @@ def ingest_on_arrival(
                 pinned = roles if roles is not None else infer_column_roles(batch, overrides)
                 zone.build(batch, pinned, source_file=source_file, source_format=fmt)
             else:
-                zone.merge(batch, roles=roles, source_file=source_file, source_format=fmt)
+                pinned = roles
+                if pinned is None and read_manifest(spark, zone.manifest_path) is None:
+                    # The first batch stopped after its state but before its manifest.
+                    pinned = infer_column_roles(batch, overrides)
+                zone.merge(batch, roles=pinned, source_file=source_file, source_format=fmt)
         finally:
             batch.unpersist()
 
