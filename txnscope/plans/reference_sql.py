@@ -428,7 +428,7 @@ def _category(table: str, columns) -> str:
     parts = [
         f"SELECT '{table}' AS source_name, '{c}' AS column_name, "
         f"count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS distinct_values, "
-        f"least(100.0, 0.1 * count(*)) AS threshold FROM {table}"
+        f"CAST(least(100.0, 0.1 * count(*)) AS DOUBLE) AS threshold FROM {table}"
         for c, k in columns
         if k == "s"
     ]
