@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnscope.operators.roles import RoleMap, RoleError, infer_column_roles, rename_to_roles
 from txnscope.plans.clean import clean_transactions
 
+# Made-up transactions with hand-worked answers, covering each cleaning rule.
 SCHEMA = (
     "transaction_id long, timestamp long, amount double, product_code string, card_number long, "
     "address_1 long, address_2 long"

@@ -37,6 +37,7 @@ def test_hand_computed_tree(spark):
 
 @pytest.fixture(scope="module")
 def planted(spark):
+    """Made-up feature rows: Gaussian noise plus five planted outliers."""
     rng = np.random.default_rng(7)
     normal = rng.normal(0, 1, size=(2000, 3))
     rows = [(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(normal)]

@@ -10,6 +10,7 @@ from txnscope.plans.clean import clean_transactions
 from txnscope.plans.zone_job import CleanZone
 from txnscope.streaming import ingest_on_arrival
 
+# Made-up first upload and re-send: later times, bad amounts, a missing time and new ids.
 SCHEMA = "transaction_id long, timestamp long, amount double, product_code string, address_1 long, address_2 long"
 ROLES = RoleMap(columns={c: c for c in ("transaction_id", "timestamp", "amount", "product_code", "address_1", "address_2")})
 FIRST = [

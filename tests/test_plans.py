@@ -33,6 +33,7 @@ def test_dedup_combines_on_the_map_side(spark, small_dir):
 
 
 def test_dashboard_slice_prunes_partitions(spark, scratch):
+    # Made-up scored rows in three partitions.
     rows = spark.createDataFrame(
         [(1, "high", 2024, 2, 3, "us-east-1"), (2, "low", 2024, 2, 3, "us-east-1"), (3, "high", 2024, 5, 1, "eu-west-1")],
         "transaction_id long, amount_bucket string, year int, month int, day int, region string",
