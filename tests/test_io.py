@@ -138,7 +138,7 @@ def test_manifest_drives_column_choice(spark, scratch):
 
 def test_top_csv_and_summary_round_trip(spark, scratch):
     top = spark.createDataFrame(
-        [(2, 10.0, 99.5, 1, 3, "low", 5, "W"), (1, 20.0, 99.5, None, 4, "low", 5, None), (3, 1.0, 100.0, 0, 2, "low", 5, "C")],
+        [(2, 10.0, 99.5, 1, 3, "low", 5, " W"), (1, 20.0, 99.5, None, 4, "low", 5, None), (3, 1.0, 100.0, 0, 2, "low", 5, "C ")],
         "transaction_id long, amount double, anomaly_score double, geo_flag int, transaction_hour int, "
         "amount_bucket string, txn_velocity long, product_code string",
     )
@@ -148,6 +148,7 @@ def test_top_csv_and_summary_round_trip(spark, scratch):
     back = read_top_csv(spark, path).collect()
     assert [r.transaction_id for r in back] == [3, 1, 2]
     assert back[1].geo_flag is None and back[1].product_code is None
+    assert back[0].product_code == "C " and back[2].product_code == " W"
     summary = spark.createDataFrame([(10, 1, 10.0, "x.csv", ["a"])], "total_scored long, anomalies_detected long, anomaly_rate_pct double, source_file string, features_used array<string>")
     spath = os.path.join(scratch, "summary")
     write_summary(summary, spath)

@@ -449,3 +449,52 @@ PROFILE_DATASET_SQL = "\nUNION ALL\n".join(
     f"{' + '.join(_missing(c, k) for c, k in cols)} AS null_cells FROM {t}"
     for t, cols in (("payments", _FEED_COLUMNS), ("payments_resend", _FEED_COLUMNS), ("merchant_uploads", _UPLOAD_COLUMNS))
 )
+
+RESULTS_PREVIEW_SQL = _with_scored(""",
+top AS (
+  SELECT transaction_id, amount, anomaly_score, geo_flag, transaction_hour, amount_bucket, txn_velocity, product_code
+  FROM scored_transactions WHERE is_anomaly = 1
+  ORDER BY anomaly_score DESC, transaction_id ASC LIMIT 1000
+),
+summary AS (
+  SELECT count(*) AS total_scored, CAST(coalesce(sum(is_anomaly), 0) AS BIGINT) AS anomalies_detected,
+         coalesce(CAST(round(CAST(100.0 * sum(is_anomaly) AS DECIMAL(38, 10)) / nullif(count(*), 0), 2) AS DOUBLE), 0.0)
+           AS anomaly_rate_pct
+  FROM scored_transactions
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY anomaly_score DESC, transaction_id ASC) AS INTEGER) AS rank, top.*,
+         summary.total_scored, summary.anomalies_detected, summary.anomaly_rate_pct
+  FROM top, summary
+) WHERE rank <= 100
+""")
+
+REGISTER_TABLES_SQL = _with_scored("""
+SELECT 'clean_transactions' AS table_name, count(*) AS row_count FROM clean_transactions
+UNION ALL SELECT 'scored_transactions', count(*) FROM scored_transactions
+UNION ALL SELECT 'top_anomalies', least(count(*), 1000) FROM scored_transactions WHERE is_anomaly = 1
+""")
+
+WRITE_CLEAN_ZONE_SQL = _with_clean("""
+SELECT year, month, region, count(*) AS row_count FROM clean_transactions GROUP BY year, month, region
+""")
+
+WRITE_SCORED_ZONE_SQL = _with_scored("""
+SELECT year, month, region, count(*) AS row_count, CAST(sum(is_anomaly) AS BIGINT) AS flagged
+FROM scored_transactions GROUP BY year, month, region
+""")
+
+SCAN_BY_MANIFEST_SQL = _with_clean("""
+SELECT transaction_id, amount, "timestamp", address_1, address_2, product_code, transaction_hour, is_weekend,
+       amount_bucket, txn_velocity, merchant_avg_amount, amount_deviation, geo_flag, card_masked,
+       year, month, day, region
+FROM clean_transactions
+""")
+
+SCAN_PARQUET_SQL = "SELECT * FROM payments"
+
+SCAN_LANDING_ZONE_SQL = """
+SELECT *, 'payments.parquet' AS source_file FROM payments
+UNION ALL
+SELECT *, 'RESEND.PARQUET' AS source_file FROM payments_resend
+"""

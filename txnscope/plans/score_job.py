@@ -36,6 +36,7 @@ class ScoreOutputs:
     top_csv: str
     summary_path: str
     features: list[str]
+    id_type: str = "long"
 
 
 def score_clean(
@@ -76,7 +77,8 @@ def run_scoring(
     out_base = out_base.rstrip("/")
     clean = scan_by_manifest(spark, clean_zone, manifest_path)
     scored, names, _ = score_clean(clean, **forest_args)
-    outputs = ScoreOutputs(f"{out_base}/scored", f"{out_base}/top_anomalies", f"{out_base}/summary", names)
+    id_type = scored.schema["transaction_id"].dataType.simpleString()
+    outputs = ScoreOutputs(f"{out_base}/scored", f"{out_base}/top_anomalies", f"{out_base}/summary", names, id_type)
     write_scored_zone(scored, outputs.scored_zone)
     export_top_csv(top_anomalies(scored, top_k), outputs.top_csv)
     manifest = read_manifest(spark, manifest_path) if manifest_path else None
@@ -90,4 +92,4 @@ def read_scored(spark: SparkSession, outputs: ScoreOutputs) -> DataFrame:
 
 
 def read_outputs(spark: SparkSession, outputs: ScoreOutputs) -> tuple[DataFrame, DataFrame]:
-    return read_top_csv(spark, outputs.top_csv), read_summary(spark, outputs.summary_path)
+    return read_top_csv(spark, outputs.top_csv, outputs.id_type), read_summary(spark, outputs.summary_path)

@@ -115,25 +115,35 @@ def export_top_csv(top: DataFrame, path: str) -> None:
     """Write the top anomalies as exactly one CSV file with a header.
 
     The export is bounded by its k, so one task writes it; the sort is
-    repeated inside that task so the file keeps the report's order.
+    repeated inside that task so the file keeps the report's order. Text is
+    written untrimmed, so codes such as ' W' read back unchanged.
     """
     (
         top.coalesce(1)
         .sortWithinPartitions(F.desc("anomaly_score"), F.asc("transaction_id"))
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 TOP_CSV_SCHEMA = (
-    "transaction_id long, amount double, anomaly_score double, geo_flag int, "
+    "transaction_id {id_type}, amount double, anomaly_score double, geo_flag int, "
     "transaction_hour int, amount_bucket string, txn_velocity long, product_code string"
 )
 
 
-def read_top_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).schema(TOP_CSV_SCHEMA).csv(path)
+def read_top_csv(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
+    """The exported top anomalies; ``id_type`` is the id column's type (long or string)."""
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(TOP_CSV_SCHEMA.format(id_type=id_type))
+        .csv(path)
+    )
 
 
 def summary_record(summary: DataFrame) -> DataFrame:
