@@ -18,15 +18,19 @@ MAX_BRACKET_ROWS = 1_000_000
 SKETCH_ACCURACY = 10_000
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, *, max_bracket_rows: int = MAX_BRACKET_ROWS) -> float | None:
+def exact_quantile(
+    df: DataFrame, col: str, q: float, *, max_bracket_rows: int = MAX_BRACKET_ROWS, n: int | None = None
+) -> float | None:
     """The q quantile of the non-null values, interpolated linearly.
 
     Position p = q * (n - 1), counted from 0; the result is
     v[floor(p)] + (p - floor(p)) * (v[floor(p) + 1] - v[floor(p)]).
-    None for no rows.
+    None for no rows. ``n``, the count of non-null values, saves a scan
+    when the caller already has it.
     """
     values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
+    if n is None:
+        n = values.count()
     if n == 0:
         return None
     p = q * (n - 1)

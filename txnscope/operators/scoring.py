@@ -40,22 +40,31 @@ TOP_COLUMNS = (
 )
 
 
-def rescale_scores(df: DataFrame, raw_col: str = "raw_score", out_col: str = "anomaly_score") -> DataFrame:
+def score_stats(df: DataFrame, raw_col: str = "raw_score") -> tuple:
+    """(min, max, count of non-null) of the raw scores, in one scan."""
+    return tuple(df.agg(F.min(raw_col), F.max(raw_col), F.count(raw_col)).first())
+
+
+def rescale_scores(
+    df: DataFrame, raw_col: str = "raw_score", out_col: str = "anomaly_score", stats: tuple | None = None
+) -> DataFrame:
     """100 * (r - min r) / (max r - min r), rounded half up to 2 decimals.
 
     Every row scores 0 when all raw scores are equal (or there are none).
     """
-    lo, hi = df.agg(F.min(raw_col), F.max(raw_col)).first()
+    lo, hi, _ = stats if stats is not None else score_stats(df, raw_col)
     if lo is None or hi is None or hi == lo:
         return df.withColumn(out_col, F.lit(0.0))
     scaled = F.lit(100.0) * (F.col(raw_col) - F.lit(lo)) / F.lit(hi - lo)
     return df.withColumn(out_col, F.round(scaled, 2))
 
 
-def contamination_threshold(df: DataFrame, raw_col: str = "raw_score", contamination: float = CONTAMINATION, exact: bool = True) -> float | None:
+def contamination_threshold(
+    df: DataFrame, raw_col: str = "raw_score", contamination: float = CONTAMINATION, exact: bool = True, n: int | None = None
+) -> float | None:
     """The (1 - contamination) quantile of the raw scores."""
     q = 1.0 - contamination
-    return exact_quantile(df, raw_col, q) if exact else approx_quantile(df, raw_col, q)
+    return exact_quantile(df, raw_col, q, n=n) if exact else approx_quantile(df, raw_col, q)
 
 
 def flag_anomalies(
@@ -64,6 +73,7 @@ def flag_anomalies(
     contamination: float = CONTAMINATION,
     exact: bool = True,
     threshold: float | None = None,
+    n: int | None = None,
 ) -> DataFrame:
     """threshold and is_anomaly = 1 where the raw score is strictly above it.
 
@@ -71,7 +81,7 @@ def flag_anomalies(
     are flagged. ``exact=False`` uses a sketch quantile for very large tables.
     """
     if threshold is None:
-        threshold = contamination_threshold(df, raw_col, contamination, exact)
+        threshold = contamination_threshold(df, raw_col, contamination, exact, n)
     if threshold is None:
         return df.withColumns({"threshold": F.lit(None).cast("double"), "is_anomaly": F.lit(0)})
     return df.withColumns(
@@ -89,7 +99,8 @@ def project_scored(df: DataFrame) -> DataFrame:
 
 def score_rows(df: DataFrame, raw_col: str, contamination: float = CONTAMINATION, exact: bool = True) -> DataFrame:
     """Rescale and flag a raw score column, then keep the scored columns."""
-    scored = flag_anomalies(rescale_scores(df, raw_col), raw_col, contamination, exact)
+    stats = score_stats(df, raw_col)
+    scored = flag_anomalies(rescale_scores(df, raw_col, stats=stats), raw_col, contamination, exact, n=stats[2])
     return project_scored(scored)
 
 

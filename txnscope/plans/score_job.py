@@ -21,6 +21,7 @@ from txnscope.operators.scoring import (
     anomaly_summary,
     flag_anomalies,
     rescale_scores,
+    score_stats,
     top_anomalies,
 )
 from txnscope.sinks.writers import export_top_csv, read_summary, read_top_csv, write_scored_zone, write_summary
@@ -59,7 +60,9 @@ def score_clean(
     raw = raw.drop(*names).withColumnsRenamed(
         {f"{c}{KEPT_SUFFIX}": c for c in keep if f"{c}{KEPT_SUFFIX}" in raw.columns}
     )
-    scored = flag_anomalies(rescale_scores(raw, "raw_score"), "raw_score", contamination, exact_threshold)
+    stats = score_stats(raw, "raw_score")
+    scored = rescale_scores(raw, "raw_score", stats=stats)
+    scored = flag_anomalies(scored, "raw_score", contamination, exact_threshold, n=stats[2])
     extra_cols = [c for c in extra if c in scored.columns and c not in SCORED_COLUMNS]
     return scored.select(*[c for c in SCORED_COLUMNS if c in scored.columns], *extra_cols), names, forest
 
