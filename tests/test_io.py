@@ -154,3 +154,13 @@ def test_top_csv_and_summary_round_trip(spark, scratch):
     write_summary(summary, spath)
     row = read_summary(spark, spath).collect()[0]
     assert row.total_scored == 10 and row.features_used == ["a"] and row.completed_at.endswith("Z")
+
+
+def test_zone_write_without_adaptive_execution(spark, scratch):
+    zone = os.path.join(scratch, "zone_no_aqe")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_zone(_zone_rows(spark), zone)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r.transaction_id for r in scan_partitioned(spark, zone).collect()) == [1, 2, 3]

@@ -38,10 +38,27 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def _spread_by_partition(df: DataFrame, partitions: tuple[str, ...]) -> DataFrame:
+    """Group rows by output folder before writing, without hot tasks.
+
+    With adaptive execution the rebalance hint splits a large folder over
+    several tasks and merges small ones. Without it a plain repartition by
+    the folder columns would give one task per folder, so a hash of the row
+    spreads each folder over up to the shuffle partition count.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *partitions)
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(spread)) if hashable else F.lit(0)
+    return df.repartition(spread, *[F.col(c) for c in partitions], salt)
+
+
 def write_zone(df: DataFrame, path: str, partitions: tuple[str, ...] = ZONE_PARTITIONS) -> None:
     """Replace the zone at ``path`` with ``df``, partitioned by ``partitions``."""
     (
-        df.hint("rebalance", *partitions)
+        _spread_by_partition(df, partitions)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partitions)
