@@ -280,10 +280,14 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    zone = _zone_run(spark, data_dir)
-    raw_rows = table(spark, data_dir, FEED).count()
-    clean_rows = zone.read().count()
-    return spark.createDataFrame([(raw_rows, clean_rows, raw_rows - clean_rows)], "raw_rows long, clean_rows long, dropped_rows long")
+    """Raw and clean row counts as the clean run records them."""
+    raw = table(spark, data_dir, FEED)
+    zone = CleanZone(spark, run_folder(spark, "audit"))
+    counts = zone.build(raw, source_roles(spark, data_dir, FEED, raw), source_file=f"{FEED}.parquet", source_format="parquet")
+    return spark.createDataFrame(
+        [(counts.raw_rows, counts.clean_rows, counts.raw_rows - counts.clean_rows)],
+        "raw_rows long, clean_rows long, dropped_rows long",
+    )
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

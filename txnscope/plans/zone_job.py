@@ -25,7 +25,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.operators.cleaning import dedup_transactions
@@ -137,15 +137,20 @@ class CleanZone:
         return RunCounts(raw_rows=-1, clean_rows=clean_rows, written=written)
 
     def build(self, raw: DataFrame, roles: RoleMap, *, source_file: str, source_format: str) -> RunCounts:
-        """First run: dedup the upload, store the state, write zone and manifest."""
-        raw_rows = raw.count()
+        """First run: dedup the upload, store the state, write zone and manifest.
+
+        The raw row count is observed during the state write, so the upload
+        is read once even when it is CSV or JSON.
+        """
+        seen = Observation("raw_rows")
+        raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.state_root}/buckets"
         )
         self._write_state(dedup_winners(rename_to_roles(raw, roles)), buckets)
         counts = self._publish(self.state(), roles, source_file, source_format)
-        counts.raw_rows = raw_rows
+        counts.raw_rows = int(seen.get["rows"])
         return counts
 
     def merge(self, raw: DataFrame, *, roles: RoleMap | None = None, source_file: str | None = None,
@@ -164,6 +169,8 @@ class CleanZone:
             source_file = old["source_file"] if old is not None else "unknown"
         buckets = self._stored_buckets()
         columns = self.state().columns
+        seen = Observation("raw_rows")
+        raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
         renamed = rename_to_roles(raw.select(*[c for c in raw.columns if c != "source_file"]), roles)
         incoming = materialize(dedup_winners(renamed).select(*columns))
         bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
@@ -183,7 +190,7 @@ class CleanZone:
                 merged = untouched.unionByName(dedup_transactions(contested).select(*columns))
             self._write_state(merged, buckets)
         counts = self._publish(self.state(), roles, source_file, source_format)
-        counts.raw_rows = raw.count()
+        counts.raw_rows = int(seen.get["rows"])
         return counts
 
     def read(self) -> DataFrame:
