@@ -55,8 +55,11 @@ def exact_quantile(
             return float(a)
     sub = _bracket(values, lo, hi)
     if inside <= max_bracket_rows:
-        ordered = sub.agg(F.sort_array(F.collect_list("v")).alias("s")).first()["s"]
-        v0, v1 = ordered[k - below], ordered[last - below]
+        # The bracket is sorted in one task; only its two order statistics return.
+        ordered = F.sort_array(F.collect_list("v"))
+        v0, v1 = sub.agg(
+            F.element_at(ordered, F.lit(k - below + 1)), F.element_at(ordered, F.lit(last - below + 1))
+        ).first()
         return float(v0 + frac * (v1 - v0))
     return float(sub.agg(F.percentile("v", (k - below + frac) / max(inside - 1, 1))).first()[0])
 
