@@ -85,25 +85,50 @@ def label_rate(df: DataFrame, label: str = "isFraud") -> DataFrame:
     )
 
 
-def approx_column_cardinality(df: DataFrame, source_name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values per column, plus exact rows.
+def approx_distinct_by_column(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """column_name, approx_distinct: HyperLogLog estimate of distinct non-null values.
 
-    rsd 0.01 keeps every estimate well inside 10% of the exact count at a
-    fixed memory of a few kilobytes per column, whatever the table size.
+    Each row emits one (column, 64-bit value hash) pair per column and the
+    sketch is grouped by column, so every group holds a single small sketch
+    and the plan stays in generated code however wide the table is. Hashing
+    keeps one NaN value and compares text exactly; nested values hash whole.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [
-        F.approx_count_distinct(_orderable(F.col(f"`{f.name}`"), f.dataType), rsd).alias(f"__d{i}")
-        for i, f in enumerate(fields)
-    ]
-    one = df.agg(*aggs)
-    entries = [F.struct(F.lit(f.name).alias("c"), F.col(f"__d{i}").alias("d")) for i, f in enumerate(fields)]
-    return one.select("__rows", F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(source_name).alias("source_name"),
-        F.col("e.c").alias("column_name"),
-        F.col("e.d").cast("long").alias("approx_distinct"),
-        F.col("__rows").cast("long").alias("row_count"),
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("k"),
+                    F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(_orderable(F.col(f"`{f.name}`"), f.dataType))).alias("h"),
+                )
+                for f in df.schema.fields
+            ]
+        )
+    )
+    return (
+        df.select(pairs.alias("p"))
+        .groupBy(F.col("p.k").alias("column_name"))
+        .agg(F.approx_count_distinct("p.h", rsd).cast("long").alias("approx_distinct"))
+    )
+
+
+def approx_column_cardinality(df: DataFrame, source_name: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct non-null values per column, in schema order, plus exact rows.
+
+    rsd 0.02 puts the 10% error bound five standard errors away.
+    """
+    rows = df.count()
+    order = df.sparkSession.createDataFrame(
+        [(f.name, i) for i, f in enumerate(df.schema.fields)], "column_name string, pos int"
+    )
+    return (
+        order.join(approx_distinct_by_column(df, rsd), "column_name", "left")
+        .orderBy("pos")
+        .select(
+            F.lit(source_name).alias("source_name"),
+            "column_name",
+            F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"),
+            F.lit(rows).cast("long").alias("row_count"),
+        )
     )
 
 
@@ -182,19 +207,17 @@ def detect_unique_key(df: DataFrame, exclude: set[str] | frozenset = frozenset()
     if not fields:
         return None
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = _orderable(F.col(f"`{f.name}`"), f.dataType)
-        aggs.append(F.approx_count_distinct(c, 0.02).alias(f"__d{i}"))
-        aggs.append(F.count_if(c.isNull()).alias(f"__z{i}"))
+    aggs += [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"__z{i}") for i, f in enumerate(fields)]
     stats = df.agg(*aggs).first()
     rows = stats["__rows"]
     if rows == 0:
         return fields[0].name
+    sketch = {r.column_name: r.approx_distinct for r in approx_distinct_by_column(df.select(*[f"`{f.name}`" for f in fields])).collect()}
     for i, f in enumerate(fields):
         nulls = stats[f"__z{i}"]
         if nulls > 1:
             continue
-        estimate = stats[f"__d{i}"] + (1 if nulls else 0)
+        estimate = sketch.get(f.name, 0) + (1 if nulls else 0)
         if estimate < 0.8 * rows:
             continue
         c = _orderable(F.col(f"`{f.name}`"), f.dataType).alias("__v")
