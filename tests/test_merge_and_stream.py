@@ -2,9 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from txnscope.operators.roles import RoleMap
 from txnscope.plans.clean import clean_transactions
 from txnscope.plans.zone_job import CleanZone

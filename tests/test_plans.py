@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from txnscope.operators.cleaning import dedup_transactions
 from txnscope.operators.dashboard import dashboard_slice
 from txnscope.plans.clean import clean_transactions

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from txnscope.operators.quantiles import exact_quantile
 from txnscope.operators.scoring import flag_anomalies, rescale_scores

@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnscope.functions import (
     amount_bucket,
@@ -53,7 +52,7 @@ from txnscope.sinks.writers import (
     write_scored_zone as write_scored,
     write_summary as write_summary_json,
 )
-from txnscope.sources.readers import read_manifest, scan_by_manifest as read_by_manifest, scan_parquet as read_parquet
+from txnscope.sources.readers import scan_by_manifest as read_by_manifest, scan_parquet as read_parquet
 from txnscope.sources.readers import scan_partitioned as read_partitioned
 from txnscope.workspace import materialize, run_folder
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnscope.operators.forest import N_TREES, SAMPLE_SIZE, SEED, isolation_forest_fit, isolation_forest_score
 from txnscope.operators.model_features import KEPT_SUFFIX, feature_matrix
