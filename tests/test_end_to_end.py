@@ -99,3 +99,17 @@ def test_fraud_capture_rate_matches_brute_force(spark):
     assert (w.precision, w.recall) == (0.5, 0.5)
     assert (c.flagged_rows, c.fraud_rows, c.precision, c.recall) == (0, 1, None, 0.0)
     assert (n.flagged_rows, n.fraud_rows, n.precision, n.recall) == (1, 0, 0.0, None)
+
+
+def test_score_drift_by_day_matches_brute_force(spark):
+    from txnscope.operators.dashboard import score_drift_by_day
+
+    # Made-up scored rows over three days.
+    rows = [(2024, 1, 1, 10.0, 0), (2024, 1, 1, 90.0, 1), (2024, 1, 2, 5.0, 0), (2024, 2, 1, 100.0, 1), (2024, 2, 1, 0.0, 0)]
+    df = spark.createDataFrame(rows, "year int, month int, day int, anomaly_score double, is_anomaly int")
+    got = [tuple(r) for r in score_drift_by_day(df).collect()]
+    assert got == [
+        (2024, 1, 1, 2, 50.0, 1, 50.0),
+        (2024, 1, 2, 1, 5.0, 0, 0.0),
+        (2024, 2, 1, 2, 50.0, 1, 50.0),
+    ]

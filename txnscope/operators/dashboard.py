@@ -110,3 +110,21 @@ def dashboard_slice(
         if y0 == y1:
             cond = cond & F.col("month").between(m0, m1)
     return scored.filter(cond)
+
+
+def score_drift_by_day(scored: DataFrame) -> DataFrame:
+    """Per (year, month, day): rows, mean anomaly score, flagged rows and flag rate in percent.
+
+    A day whose mean score or flag rate stands out from its neighbours
+    points at a change in the traffic or in the scorer's inputs.
+    """
+    return (
+        scored.groupBy("year", "month", "day")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("scored_rows"),
+            F.avg("anomaly_score").alias("avg_score"),
+            F.coalesce(F.sum("is_anomaly"), F.lit(0)).cast("long").alias("flagged_rows"),
+        )
+        .withColumn("flag_rate_pct", F.col("flagged_rows") * F.lit(100.0) / F.col("scored_rows"))
+        .orderBy("year", "month", "day")
+    )

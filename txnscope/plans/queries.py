@@ -524,6 +524,14 @@ def fraud_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture(scored, "isFraud")
 
 
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean isolation-forest score and flag rate per day of the clean zone."""
+    from txnscope.plans.score_job import score_clean
+
+    scored, _, _ = score_clean(_clean(spark, data_dir).rows)
+    return dashboard.score_drift_by_day(scored)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
