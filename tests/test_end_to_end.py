@@ -113,3 +113,12 @@ def test_score_drift_by_day_matches_brute_force(spark):
         (2024, 1, 2, 1, 5.0, 0, 0.0),
         (2024, 2, 1, 2, 50.0, 1, 50.0),
     ]
+
+
+def test_merchant_export_scores_with_text_ids(spark, small_dir):
+    rows = q.score_merchant_uploads(spark, small_dir).collect()
+    n = len(rows)
+    assert n > 0 and all(isinstance(r.transaction_id, str) for r in rows)
+    assert len({r.transaction_id for r in rows}) == n
+    assert all(0.0 <= r.anomaly_score <= 100.0 for r in rows)
+    assert sum(r.is_anomaly for r in rows) <= math.ceil(0.02 * (n - 1))

@@ -120,6 +120,13 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scored(spark, out)
 
 
+def score_merchant_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the merchant export, then score it; returns its scored zone (text ids)."""
+    zone = _zone_run(spark, data_dir, UPLOADS)
+    out = run_scoring(spark, zone.zone, zone.manifest_path, f"{zone.base}/results")
+    return read_scored(spark, out)
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run; returns the run summary as written."""
     zone = _zone_run(spark, data_dir, FEED)
