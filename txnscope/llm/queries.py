@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm import compression, html_text, secret_spans, token_counts, toxicity
+from txnscope.llm import (
+    compression,
+    contamination,
+    html_text,
+    packing,
+    repeats,
+    secret_spans,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from txnscope.llm.text import held_out
 
 
@@ -73,3 +83,32 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, distance=4)
+    written = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", written.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    done = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each document and item."""
+    return contamination.find_leaks(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 4096 tokens."""
+    path = _tokenizer("word_bpe_49k.json")
+    pieces = packing.pack_documents(
+        _table(spark, folder, "documents"), path, end=2, length=4096, with_ids=False
+    )
+    return pieces.drop("ids")

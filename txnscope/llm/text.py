@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,3 +78,19 @@ def map_texts(
 def held_out(doc_id: str, fold: int, folds: int = 5):
     """Whether a document belongs to the held-out fold, by the CRC of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
+
+
+class WordHashes(dict):
+    """XXH64 of each word, computed once while the word is remembered."""
+
+    #: Remembered words of a worker. It bounds memory, not what is hashed.
+    LIMIT = 500_000
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word, 42)
+        return value
+
+    def array(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
