@@ -9,11 +9,12 @@ first occurrence of each string weigh more, so the accepted band of the ratio
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import map_texts
+from txnscope.llm.text import map_texts, read_words
 
 LEVEL = 3
 #: From this many bytes on: smallest and largest accepted ratio of the whole text.
@@ -36,14 +37,15 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS, REPEAT_WORDS, MAX_REPEATED_PERCENT = 20, 8, 30
 
 
-def repeated_words(words: list[bytes], window: int = REPEAT_WORDS) -> int:
-    """Words that stand in a ``window``-word sequence found twice or more in ``words``."""
-    n = len(words) - window + 1
+def repeated_words(ids: np.ndarray, window: int = REPEAT_WORDS) -> int:
+    """Words that stand in a ``window``-word sequence found twice or more in ``ids``.
+
+    ``ids`` are numbers that stand for the words.
+    """
+    n = len(ids) - window + 1
     if n < 2:
         return 0
-    number: dict[bytes, int] = {}
-    ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.uint64, len(words))
-    mixed = (ids + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     key = np.zeros(n, np.uint64)
     for i in range(window):
@@ -56,7 +58,7 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WORDS) -> int:
     equal = np.ones(len(a), bool)
     for i in range(window):  # equal keys are compared word by word
         equal &= ids[a + i] == ids[b + i]
-    edge = np.zeros(len(words) + 1, np.int64)
+    edge = np.zeros(len(ids) + 1, np.int64)
     starts = np.unique(np.concatenate([a[equal], b[equal]]))
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + window, -1)
@@ -98,9 +100,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     def make():
         compressor = zstandard.ZstdCompressor(level=LEVEL)
 
-        def judge(text: str) -> tuple:
-            data = text.encode()
-            words = data.split()
+        def judge(text: str, words: np.ndarray) -> tuple:
             spaces = sum(map(text.count, " \t\n\v\f\r"))
             return (
                 len(words),
@@ -108,10 +108,14 @@ def quality_rules(docs: DataFrame) -> DataFrame:
                 sum(map(text.count, SYMBOLS)),
                 repeated_lines(text),
                 repeated_words(words),
-                *within_bands(data, compressor),
+                *within_bands(text.encode(), compressor),
             )
 
-        return lambda texts: list(zip(*map(judge, texts), strict=True))
+        def work(texts: pa.StringArray) -> list:
+            words = read_words(texts)
+            return list(zip(*map(judge, texts.to_pylist(), words.texts(words.codes)), strict=True))
+
+        return work
 
     fields = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, "

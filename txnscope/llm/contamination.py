@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import lower_ascii, slices
+from txnscope.llm.text import Words, lower_ascii, read_words, slices
 
 SLOTS = 1 << 15
 DIMENSIONS, EXTRA = 48, 8
@@ -39,20 +40,11 @@ MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.45, 0.6, 0.5
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
 
-class Slots(dict):
-    """Slot of each word, in lower case and without the marks around it."""
-
-    LIMIT = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        bare = bare_word(word)
-        value = self[word] = xxhash.xxh64_intdigest(bare, 1) % SLOTS
-        return value
-
-    def array(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def slots(words: Words) -> np.ndarray:
+    """Slot of each word, by its hash in lower case and without the marks around it."""
+    unique = words.unique.cast(pa.binary()).to_pylist()
+    found = [xxhash.xxh64_intdigest(bare_word(w), 1) % SLOTS for w in unique]
+    return np.array(found, np.int64)[words.codes]
 
 
 def bare_word(word: bytes) -> bytes:
@@ -74,14 +66,15 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """Logarithmic inverse document frequency of each slot over all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, counts, texts = Slots(), np.zeros(SLOTS, np.int64), 0
+        counts, texts = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for part in slices(batch, "text"):
-                for text in part.column("text").to_pylist():
-                    found = np.zeros(SLOTS, bool)
-                    found[slots.array((text or "").encode().split())] = True
-                    counts += found
-                    texts += 1
+                words = read_words(pc.fill_null(part.column("text"), ""))
+                # One for each text and slot, however often the word comes.
+                owner = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
+                pairs = np.unique(owner * SLOTS + slots(words))
+                counts += np.bincount(pairs % SLOTS, minlength=SLOTS)
+                texts += part.num_rows
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1)), pa.array(np.append(counts[used], texts))], names=["slot", "n"]
@@ -102,10 +95,9 @@ def _partial_sums(sample: DataFrame, weights: np.ndarray, basis: np.ndarray, bac
     scaled = (weights[:, None] * basis).astype(np.float32)
 
     def run(rows: Iterator) -> Iterator[np.ndarray]:
-        slots = Slots()
         total = np.zeros((SLOTS if back else basis.shape[1], basis.shape[1]))
         for row in rows:
-            ids = slots.array((row.text or "").encode().split())
+            ids = slots(read_words(pa.array([row.text or ""])))
             if not len(ids):
                 continue
             passages = passage_sums(scaled[ids])
@@ -191,17 +183,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, index: LatentIndex, items: list[tuple[int, bytes]]) -> DataFrame:
-    slots = Slots()
-    sums = [index.words[slots.array(text.split())].sum(axis=0, keepdims=True) for _, text in items]
+    read = read_words(pa.array([text for _, text in items], pa.binary()).cast(pa.string()))
+    sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in read.texts(slots(read))]
     queries = index.unit(np.concatenate(sums)).T.copy() if items else np.zeros((index.words.shape[1], 0))
     queries = queries.astype(np.float32)
     wanted = [([bare_word(w) for w in text.split()], answer_words(text)) for _, text in items]
 
-    def leaks(text: str, slots: Slots) -> Iterator[tuple]:
-        words = text.encode().split()
-        if not words or not items:
+    def leaks(text: pa.StringScalar, ids: np.ndarray) -> Iterator[tuple]:
+        if not len(ids) or not items:
             return
-        cosine = index.unit(passage_sums(index.words[slots.array(words)])) @ queries
+        cosine = index.unit(passage_sums(index.words[ids])) @ queries
+        words = text.as_py().encode().split() if cosine.max() >= MIN_COSINE else []
         best: dict[int, tuple] = {}
         for passage, item in zip(*(x.tolist() for x in np.nonzero(cosine >= MIN_COSINE))):
             whole, answer = wanted[item]
@@ -215,14 +207,12 @@ def _search(docs: DataFrame, index: LatentIndex, items: list[tuple[int, bytes]])
             yield items[item][0], near, share, start
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = Slots()
         for batch in batches:
             for part in slices(batch, "text"):
-                out = [
-                    (doc_id, *leak)
-                    for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")))
-                    for leak in leaks(text or "", slots)
-                ]
+                texts = pc.fill_null(part.column("text"), "")
+                words = read_words(texts)
+                rows = zip(part.column("doc_id").to_pylist(), texts, words.texts(slots(words)))
+                out = [(doc_id, *leak) for doc_id, text, ids in rows for leak in leaks(text, ids)]
                 if out:
                     kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
                     yield pa.RecordBatch.from_arrays(

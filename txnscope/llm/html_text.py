@@ -171,7 +171,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def make():
-        return lambda texts: [[main_text(t) for t in texts]]
+        return lambda texts: [[main_text(t) for t in texts.to_pylist()]]
 
     done = map_texts(pages.select("page_id", "url", "html"), "html", make, "text string")
     return done.withColumn("n_chars", F.length("text").cast("long"))

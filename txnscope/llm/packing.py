@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnscope.llm.text import slices
+from txnscope.llm.text import Remembered, read_words, slices
 from txnscope.workspace import materialize
 
 LENGTH = 4096
@@ -43,28 +44,35 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.ids: dict[bytes, bytes] = {}
+        self.ids = Remembered(MAX_REMEMBERED)
         rng = np.random.default_rng(11)
         self.directions = rng.standard_normal((size, DIMENSIONS)).astype(np.float32)
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.ids) + len(words) > MAX_REMEMBERED:
-            self.ids.clear()
-        new = list(words - self.ids.keys())
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    def learn(self, words: list[str]) -> None:
+        new = self.ids.missing(words)
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for word, e in zip(new, coded, strict=True):
             self.ids[word] = np.array(e.ids, self.type).tobytes()
 
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
-        """Ids of each text, then ``end``."""
-        words = [t.encode().split() for t in texts]
-        self.learn(set().union(*words))
-        last = np.array([end], self.type).tobytes()
-        return [b"".join(map(self.ids.__getitem__, w)) + last for w in words]
-
-    def keys(self, coded: list[bytes]) -> np.ndarray:
+    def encode(self, texts: pa.StringArray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each text closed by ``end``, and where each starts."""
+        words = read_words(texts)
+        unique = words.unique.to_pylist()
+        self.learn(unique)
+        known = [self.ids[w] for w in unique] + [np.array([end], self.type).tobytes()]
+        ids = np.frombuffer(b"".join(known), self.type)
+        size = np.fromiter(map(len, known), np.int64, len(known)) // self.type.itemsize
+        first = np.cumsum(size) - size
+        codes = np.insert(words.codes, words.bounds[1:], len(unique))
+        length = size[codes]
+        total = np.cumsum(length)
+        place = np.arange(total[-1]) + np.repeat(first[codes] - (total - length), length)
+        bounds = words.bounds + np.arange(len(words.bounds))
+        return ids[place], np.concatenate([[0], total])[bounds]
+
+    def keys(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Place on the Hilbert curve of each document's direction."""
-        sums = np.stack([self.directions[np.frombuffer(c, self.type)].sum(axis=0) for c in coded])
+        sums = np.add.reduceat(self.directions[ids], bounds[:-1], axis=0)
         unit = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
         cells = np.clip((unit + 1) * (1 << (DEPTH - 1)), 0, (1 << DEPTH) - 1).astype(np.int64)
         return hilbert_keys(cells, DEPTH)
@@ -111,9 +119,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end: int) -> DataFram
         words = _words(tokenizer_path)
         for batch in batches:
             for part in slices(batch, "text"):
-                coded = words.encode([t or "" for t in part.column("text").to_pylist()], end)
+                ids, bounds = words.encode(pc.fill_null(part.column("text"), ""), end)
+                offsets = pa.py_buffer((bounds * ids.itemsize).astype(np.int32))
+                kept = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(words.keys(coded)), pa.array(coded, pa.binary())],
+                    [part.column("doc_id"), pa.array(words.keys(ids, bounds)), kept],
                     names=["doc_id", "key", "ids"],
                 )
 

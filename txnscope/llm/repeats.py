@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import WordHashes, slices
+from txnscope.llm.text import read_words, slices
 from txnscope.workspace import materialize
 
 WINDOW, SEED_WORDS = 50, 16
@@ -75,15 +76,15 @@ def stretches(seq: Sequences, n: int, window: int, seed: int) -> tuple[np.ndarra
 
 def _stretch_table(docs: DataFrame, window: int, seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
                 columns: list[list[np.ndarray]] = [[], [], [], [], []]
-                for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text"))):
-                    words = (text or "").encode().split()
-                    if len(words) < window or doc_id is None:
+                words = read_words(pc.fill_null(part.column("text"), ""))
+                texts = words.texts(words.hashes())
+                for doc_id, hashes in zip(part.column("doc_id").to_pylist(), texts, strict=True):
+                    if len(hashes) < window or doc_id is None:
                         continue
-                    found = stretches(Sequences(known.array(words)), len(words), window, seed)
+                    found = stretches(Sequences(hashes), len(hashes), window, seed)
                     for column, values in zip(columns, (np.full(len(found[0]), doc_id), *found)):
                         column.append(values.view(np.int64))
                 if columns[0]:
@@ -104,14 +105,15 @@ def _window_table(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """doc_id, first and hash of every window in the given runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
                 columns: list[list[np.ndarray]] = [[], [], []]
-                for row in part.to_pylist():
-                    seq = Sequences(known.array(row["text"].encode().split()))
-                    at = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in row["runs"]])
-                    for column, values in zip(columns, (np.full(len(at), row["doc_id"]), at, seq.hash(at, window))):
+                words = read_words(part.column("text"))
+                rows = zip(*(part.column(c).to_pylist() for c in ("doc_id", "runs")), words.texts(words.hashes()))
+                for doc_id, found, hashes in rows:
+                    at = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in found])
+                    values_of = (np.full(len(at), doc_id), at, Sequences(hashes).hash(at, window))
+                    for column, values in zip(columns, values_of, strict=True):
                         column.append(values.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in columns], names=["doc_id", "first", "hash"]

@@ -17,6 +17,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -232,7 +233,7 @@ def labelled_findings(docs: DataFrame, seed: int = 7) -> list[tuple[str, int]]:
             found += [{"window": windows(text, *c)[0], "label": 0} for c in candidates(text, taken)]
             return found
 
-        return lambda texts: [[one(t) for t in texts]]
+        return lambda texts: [[one(t) for t in texts.to_pylist()]]
 
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     found = map_texts(sample, "text", make, "found array<struct<window: string, label: int>>")
@@ -286,7 +287,7 @@ def secret_spans(docs: DataFrame, net: CharNetwork | None) -> DataFrame:
 
     def make():
         return lambda texts: [
-            [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in find_spans(texts, net)]
+            [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in find_spans(texts.to_pylist(), net)]
         ]
 
     fields = "spans array<struct<kind: string, start: long, end: long>>"
@@ -310,9 +311,12 @@ def redact_secrets(docs: DataFrame, net: CharNetwork | None) -> DataFrame:
     """
 
     def make():
-        return lambda texts: [
-            [redacted(t, s) if s else None for t, s in zip(texts, find_spans(texts, net), strict=True)]
-        ]
+        def work(texts: pa.StringArray) -> list:
+            strings = texts.to_pylist()
+            found = find_spans(strings, net)
+            return [[redacted(t, s) if s else None for t, s in zip(strings, found, strict=True)]]
+
+        return work
 
     done = map_texts(docs, "text", make, "_redacted string", keep=True)
     new = {"text": F.coalesce("_redacted", "text")}

@@ -40,21 +40,33 @@ def fingerprint(text: str, shingle: int) -> int:
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])[:n].tolist()
     stops = ends[min(shingle, len(words)) - 1 :].tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, stops)], np.uint64)
-    ones = np.zeros(BITS, np.int64)
-    for i in range(0, n, 60_000):  # counters of 16 bits
-        bits = np.unpackbits(hashes[i : i + 60_000].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.uint16)
+    digest = xxhash.xxh64_digest
+    found = b"".join([digest(joined[a:b], SEED) for a, b in zip(starts, stops)])
+    ones = _bit_counts(np.frombuffer(found, ">u8").astype(np.uint64))
     packed = np.packbits(2 * ones > n, bitorder="little").view(np.uint64)
     return int(packed.view(np.int64)[0])
 
 
+def _bit_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many of ``hashes`` have each bit set, lowest first.
+
+    Eight bits at a time are counted in the bytes of one number, which holds for
+    255 rows; such sums are then added up.
+    """
+    cuts = np.arange(0, len(hashes), 255)
+    lanes = np.uint64(0x0101010101010101)
+    ones = np.empty((8, 8), np.int64)  # byte, bit in the byte
+    for i in range(8):
+        sums = np.add.reduceat(hashes >> np.uint64(i) & lanes, cuts)
+        ones[:, i] = sums.view(np.uint8).reshape(-1, 8).sum(axis=0, dtype=np.int64)
+    return ones.ravel()
+
+
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and ``fingerprint`` (signed long) of each whole text; a null text has no words."""
 
     def make():
-        return lambda texts: [[fingerprint(t, shingle) for t in texts]]
+        return lambda texts: [[fingerprint(t, shingle) for t in texts.to_pylist()]]
 
     return map_texts(docs.select("doc_id", "text"), "text", make, "fingerprint long")
 
@@ -145,12 +157,15 @@ def crowds(nodes: DataFrame) -> DataFrame:
 def links(nodes: DataFrame, distance: int) -> DataFrame:
     """Edges (a, b) that connect exactly what pairs within ``distance`` bits connect."""
     edges = None
+    close = nodes.select("node", F.col("node").alias("crowd"))
     if distance >= 2:
         edges = materialize(crowds(nodes))
-        numbered = nodes.select("node", F.col("node").alias("label"))
-        close = components(numbered, edges).withColumnRenamed("label", "crowd")
-    else:
-        close = nodes.select("node", F.col("node").alias("crowd"))
+        centre = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("centre"))
+        # Who has the same centre is linked to it, and so to each other.
+        close = nodes.join(centre, "node", "left").select(
+            "node", F.coalesce("centre", "node").alias("crowd")
+        )
+        close = materialize(close)
     probes, table = [], []
     for number, (first, bits, radius) in enumerate(segments(distance)):
         piece = F.shiftrightunsigned("node", first).bitwiseAND(F.lit((1 << bits) - 1))

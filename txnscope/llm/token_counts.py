@@ -15,11 +15,14 @@ import functools
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnscope.llm.text import map_texts
+from txnscope.llm.text import Remembered, map_texts, read_words
 
 #: A space between white space and white space or the end: the run it stands in
 #: is one token string, so cutting there would change the count.
@@ -30,7 +33,7 @@ _PARTS = re.compile(
     r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|[ \n]"
 )
 #: Remembered pieces of a worker. It bounds memory, not what is counted.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 600_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -49,17 +52,15 @@ class TokenCounter:
         self.whole = whole_tokens(self.tokenizer)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = tuple(t.content for t in added)
-        self.counts: dict[str, int] = {}
+        self.counts = Remembered(MAX_REMEMBERED)
 
     def merged(self, strings: list[str]) -> list[int]:
         return [len(e.ids) for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Remember the counts of ``pieces``, each of which follows a space."""
-        if len(self.counts) + len(pieces) > MAX_REMEMBERED:
-            self.counts.clear()
-        rest: list[tuple[str, int, str]] = []
-        for piece in pieces - self.counts.keys():
+        rest: list[tuple[str, str]] = []
+        for piece in self.counts.missing(pieces):
             spaced = " " + piece
             if spaced in self.whole:
                 self.counts[piece] = 1
@@ -67,26 +68,26 @@ class TokenCounter:
                 parts = _PARTS.findall(spaced)
                 merge = [p for p in parts if p not in self.whole]
                 self.counts[piece] = len(parts) - len(merge)
-                rest += [(piece, 0, p) for p in merge]
+                rest += [(piece, p) for p in merge]
             else:
                 self.counts[piece] = 0
-                rest.append((piece, 0, spaced))
-        for (piece, _, _), n in zip(rest, self.merged([p for _, _, p in rest]), strict=True):
+                rest.append((piece, spaced))
+        for (piece, _), n in zip(rest, self.merged([p for _, p in rest]), strict=True):
             self.counts[piece] += n
 
-    def count(self, texts: list[str]) -> list[int]:
-        plain = [
-            not _SPACE_IN_RUN.search(t) and not any(s in t for s in self.special) for t in texts
-        ]
-        cut = [t.split(" ") if ok else [] for t, ok in zip(texts, plain, strict=True)]
-        wanted: set[str] = set()
-        for pieces in cut:
-            wanted.update(pieces[1:])
-        self.learn(wanted)
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """Tokens of each text."""
+        strings = texts.to_pylist()
+        odd = [bool(_SPACE_IN_RUN.search(t)) or any(s in t for s in self.special) for t in strings]
+        words = read_words(pc.if_else(pa.array(odd), "", texts), " ")
+        pieces = words.unique.to_pylist()
+        self.learn(pieces)
+        counts = np.fromiter(map(self.counts.__getitem__, pieces), np.int64, len(pieces))[words.codes]
         # The first piece has no space before it; odd texts are encoded whole.
-        start = self.merged([p[0] if ok else t for t, p, ok in zip(texts, cut, plain, strict=True)])
-        get = self.counts.__getitem__
-        return [n + sum(map(get, p[1:])) for n, p in zip(start, cut, strict=True)]
+        first = words.bounds[:-1]
+        counts[first] = 0
+        starts = [t if o else t.partition(" ")[0] for t, o in zip(strings, odd, strict=True)]
+        return np.add.reduceat(counts, first) + np.array(self.merged(starts), np.int64)
 
 
 @functools.lru_cache(maxsize=2)
@@ -106,7 +107,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int) -> DataFrame:
 
     def make():
         counter = _counter(tokenizer_path)
-        return lambda texts: [[len(t.encode()) for t in texts], counter.count(texts)]
+        return lambda texts: [pc.binary_length(texts), counter.count(texts)]
 
     counted = map_texts(docs.select("doc_id", "text"), "text", make, "n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

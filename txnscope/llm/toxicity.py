@@ -168,8 +168,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         def numbers(words: set[str] | None) -> list[int] | None:
             return None if words is None else sorted(index[f] for f in features(words) & index.keys())
 
-        def work(texts: list[str]) -> list:
-            words = [words_of(t) for t in texts]
+        def work(texts: pa.StringArray) -> list:
+            words = [words_of(t) for t in texts.to_pylist()]
             return [[numbers(w) for w in words], [numbers(swapped(w)) for w in words]]
 
         return work
@@ -187,12 +187,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has the score that the constant alone gives. Repeated
     rows are scored each.
     """
-    return map_texts(docs, "text", lambda: lambda texts: [[model.score(t) for t in texts]], "score double")
+    return map_texts(docs, "text", lambda: lambda texts: [[model.score(t) for t in texts.to_pylist()]], "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns, whose text scores below ``threshold``."""
     scored = map_texts(
-        docs, "text", lambda: lambda texts: [[model.score(t) for t in texts]], "_score double", keep=True
+        docs, "text", lambda: lambda texts: [[model.score(t) for t in texts.to_pylist()]], "_score double", keep=True
     )
     return scored.where(F.col("_score") < threshold).drop("_score")
