@@ -14,6 +14,7 @@ passage of every document is searched.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import Words, lower_ascii, read_words, slices
+from txnscope.llm.text import Words, lower_ascii, map_texts, read_words, slices, unused
 
 SLOTS = 1 << 15
 DIMENSIONS, EXTRA = 48, 8
@@ -35,6 +36,7 @@ BLOCK, BLOCKS = 16, 3
 SAMPLE_DOCUMENTS = 10_000
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
+LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.45, 0.6, 0.5
 
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
@@ -161,6 +163,13 @@ def answer_words(item: bytes) -> list[bytes]:
     return [bare_word(w) for w in best]
 
 
+def query_parts(benchmark: DataFrame) -> list[list[tuple[int, bytes]]]:
+    """The benchmark, which is the query set, in parts that are searched together."""
+    items = benchmark.where("trim(text) <> ''").select("item_id", "text")
+    rows = [(r.item_id, r.text.encode()) for r in items.toLocalIterator()]
+    return [rows[i : i + ITEMS_PER_PASS] for i in range(0, len(rows), ITEMS_PER_PASS)]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id and item_id of each leak, with cosine, share of common words and first word.
 
@@ -170,20 +179,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     holds it, at its best place.
     """
     docs = docs.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where("trim(text) <> ''")
-    index = LatentIndex.fit(docs, items)
-    # The benchmark is the query set; it is searched in parts of a fixed size.
-    rows = [(r.item_id, r.text.encode()) for r in items.toLocalIterator()]
-    parts = [rows[i : i + ITEMS_PER_PASS] for i in range(0, len(rows), ITEMS_PER_PASS)] or [[]]
-    found = [_search(docs, index, part) for part in parts]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    index = LatentIndex.fit(docs, benchmark)
+    parts = [
+        map_texts(docs, "text", leak_finder(index, part), LEAKS.format("leaks")).select(
+            "doc_id", F.inline("leaks")
+        )
+        for part in query_parts(benchmark) or [[]]
+    ]
+    return functools.reduce(DataFrame.union, parts)
+
 
+def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no item of ``benchmark``."""
+    index, name = LatentIndex.fit(docs, benchmark), unused(docs, "leaks")
+    for part in query_parts(benchmark):
+        found = map_texts(docs, "text", leak_finder(index, part), LEAKS.format(name), keep=True)
+        docs = found.where(F.size(name) == 0).drop(name)
+    return docs
 
-def _search(docs: DataFrame, index: LatentIndex, items: list[tuple[int, bytes]]) -> DataFrame:
-    read = read_words(pa.array([text for _, text in items], pa.binary()).cast(pa.string()))
+
+def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
+    """For map_texts: the leaks of ``items`` in each text."""
+    read = read_words(pa.array([text.decode() for _, text in items], pa.string()))
     sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in read.texts(slots(read))]
     queries = index.unit(np.concatenate(sums)).T.copy() if items else np.zeros((index.words.shape[1], 0))
     queries = queries.astype(np.float32)
@@ -206,18 +223,10 @@ def _search(docs: DataFrame, index: LatentIndex, items: list[tuple[int, bytes]])
         for item, (share, near, start) in best.items():
             yield items[item][0], near, share, start
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                texts = pc.fill_null(part.column("text"), "")
-                words = read_words(texts)
-                rows = zip(part.column("doc_id").to_pylist(), texts, words.texts(slots(words)))
-                out = [(doc_id, *leak) for doc_id, text, ids in rows for leak in leaks(text, ids)]
-                if out:
-                    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                        names=["doc_id", "item_id", "cosine", "common", "first_word"],
-                    )
-
-    return docs.mapInArrow(run, "doc_id long, item_id long, cosine double, common double, first_word long")
+    def work(texts: pa.StringArray) -> list:
+        words = read_words(texts)
+        names = ("item_id", "cosine", "common", "first_word")
+        each = zip(texts, words.texts(slots(words)), strict=True)
+        return [[[dict(zip(names, leak)) for leak in leaks(*row)] for row in each]]
+
+    return lambda: work

@@ -16,6 +16,7 @@ from txnscope.llm import (
     contamination,
     html_text,
     packing,
+    ppm,
     repeats,
     secret_spans,
     simhash,
@@ -112,3 +113,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), path, end=2, length=4096, with_ids=False
     )
     return pieces.drop("ids")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of the documents outside one fold."""
+    docs = _table(spark, folder, "documents")
+    scored = ppm.score_texts(docs.select("doc_id", "text", (~held_out("doc_id", 1)).alias("train")))
+    return scored.select(
+        "doc_id",
+        (~F.col("train")).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )

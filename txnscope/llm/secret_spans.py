@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import map_texts
+from txnscope.llm.text import map_texts, unused
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -318,9 +318,10 @@ def redact_secrets(docs: DataFrame, net: CharNetwork | None) -> DataFrame:
 
         return work
 
-    done = map_texts(docs, "text", make, "_redacted string", keep=True)
-    new = {"text": F.coalesce("_redacted", "text")}
+    name = unused(docs, "redacted")
+    done = map_texts(docs, "text", make, f"{name} string", keep=True)
+    new = {"text": F.coalesce(name, "text")}
     if "n_chars" in docs.columns:
-        length = F.length("_redacted").cast(docs.schema["n_chars"].dataType)
+        length = F.length(name).cast(docs.schema["n_chars"].dataType)
         new["n_chars"] = F.coalesce(length, "n_chars")
-    return done.withColumns(new).drop("_redacted")
+    return done.withColumns(new).drop(name)

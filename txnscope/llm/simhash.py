@@ -143,6 +143,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``docs``, all columns, with one document of each near-duplicate group.
+
+    The document with the smallest doc_id stays, one row of it if the id is
+    repeated. Rows without an id cannot be told apart and all stay.
+    """
+    groups = near_duplicates(docs, shingle, distance)
+    first = groups.where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null"))
+
+
 def crowds(nodes: DataFrame) -> DataFrame:
     """Edges (a, b) that join all fingerprints with a common neighbour at one bit."""
     ball = _longs([0, *(1 << i for i in range(BITS))])

@@ -142,3 +142,10 @@ def held_out(doc_id: str, fold: int, folds: int = 5):
     """Whether a document belongs to the held-out fold, by the CRC of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import map_texts, slices
+from txnscope.llm.text import map_texts, slices, unused
 
 #: Labelled texts that the model learns from, at most: those with the smallest id hashes.
 SAMPLE_LABELS = 20_000
@@ -119,7 +119,7 @@ def _fit(rows: list, n: int, steps: int = 400) -> np.ndarray:
     """Weights and, last, the constant, by gradient steps over all rows."""
 
     def matrix(lists: list[list[int]]):
-        size = np.array([len(x) for x in lists])
+        size = np.fromiter(map(len, lists), np.int64, len(lists))
         at = np.fromiter((i for x in lists for i in x), np.int64, int(size.sum()))
         return at, np.repeat(np.arange(len(lists)), size), len(lists)
 
@@ -181,18 +181,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(float(weights[-1]), found)
 
 
+def _scorer(model: ToxicityModel):
+    return lambda: lambda texts: [[model.score(t) for t in texts.to_pylist()]]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` in place of ``text``: how likely the whole text is toxic, 0 to 1.
 
     A null or empty text has the score that the constant alone gives. Repeated
     rows are scored each.
     """
-    return map_texts(docs, "text", lambda: lambda texts: [[model.score(t) for t in texts.to_pylist()]], "score double")
+    return map_texts(docs, "text", _scorer(model), "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns, whose text scores below ``threshold``."""
-    scored = map_texts(
-        docs, "text", lambda: lambda texts: [[model.score(t) for t in texts.to_pylist()]], "_score double", keep=True
-    )
-    return scored.where(F.col("_score") < threshold).drop("_score")
+    score = unused(docs, "score")
+    scored = map_texts(docs, "text", _scorer(model), f"{score} double", keep=True)
+    return scored.where(F.col(score) < threshold).drop(score)
