@@ -1 +1,59 @@
-"""Corpus preparation: the stages from raw documents to packed sequences."""
+"""Corpus preparation: from raw documents to packed training sequences.
+
+Each stage works on what the one before it kept. Every stage but the last
+returns the columns of the documents table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnscope.llm import contamination, packing, secret_spans, simhash, toxicity
+from txnscope.workspace import materialize
+
+
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that a classifier, learned from the labels, rates as toxic."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return simhash.drop_near_duplicates(docs, shingle=4, distance=4)
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold benchmark items, reworded ones too."""
+    return contamination.drop_leaking(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace secrets in the texts; every document stays."""
+    net = secret_spans.train(secret_spans.labelled_findings(docs))
+    return secret_spans.redact_secrets(docs, net)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents in full sequences, related documents together."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, path, end=2, length=4096)
+
+
+STAGES = [
+    ("toxicity", remove_toxic),
+    ("near duplicates", remove_near_duplicates),
+    ("benchmark leaks", remove_benchmark_leaks),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table of ``sf_dir``; returns the packed pieces."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
