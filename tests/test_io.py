@@ -164,3 +164,22 @@ def test_zone_write_without_adaptive_execution(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sorted(r.transaction_id for r in scan_partitioned(spark, zone).collect()) == [1, 2, 3]
+
+
+def test_landing_folder_loses_no_row_and_no_column(spark, scratch):
+    def put(name, text):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+
+    put("a.jsonl", '{"id": 1, "amt": 1.5}\n{"id": 2, "amt": 2.5}\n{"id": 3, "amt": 3.5}\n')
+    put("b.json", '\n[{"id": 4, "amt": 4.5},\n {"id": 5, "amt": 5.5}]')
+    put("c.csv", "id,amt\n6,6.5\n")
+    put("d.csv", "amt,id,note\n7.5,7,seven\n")
+    for i, extra in ((8, "e"), (9, "f")):
+        tmp = os.path.join(scratch, f"tmp{i}")
+        spark.range(i, i + 1).selectExpr("id", "id + 0.5D as amt", f"'x' as only_{extra}").coalesce(1).write.parquet(tmp)
+        part = next(f for f in os.listdir(tmp) if f.startswith("part-"))
+        os.rename(os.path.join(tmp, part), os.path.join(scratch, f"{extra}.parquet"))
+    got = scan_landing_zone(spark, scratch)
+    assert {"note", "only_e", "only_f"} <= set(got.columns)
+    assert sorted((r.id, r.amt) for r in got.collect()) == [(i, i + 0.5) for i in range(1, 10)]

@@ -82,3 +82,44 @@ def test_a_state_write_cut_short_is_ignored(spark, scratch):
     assert zone.state_version() == 3
     want = clean_transactions(first.unionByName(spark.createDataFrame(SECOND, SCHEMA)), ROLES, checkpoint=False).rows
     assert _rows(zone.read().select(*want.columns)) == _rows(want)
+
+
+def test_a_second_build_replaces_the_first(spark, scratch):
+    zone = CleanZone(spark, os.path.join(scratch, "z3"))
+    zone.build(spark.createDataFrame(FIRST, SCHEMA), ROLES, source_file="a", source_format="parquet")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        zone.build(spark.createDataFrame([(9, 90_000_000, 7.0, "A", 1, 1)], SCHEMA), ROLES, source_file="b", source_format="parquet")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.transaction_id for r in zone.read().collect()] == [9]
+    zone.merge(spark.createDataFrame(FIRST, SCHEMA))
+    assert {r.transaction_id for r in zone.read().collect()} == {1, 2, 5, 9}
+
+
+def test_an_upload_without_ids_changes_nothing_and_blocks_nothing(spark, scratch):
+    none = spark.createDataFrame([(None, 1, 2.0, "A", 1, 1)], SCHEMA)
+    good = spark.createDataFrame(FIRST, SCHEMA)
+    zone = CleanZone(spark, os.path.join(scratch, "z4"))
+    assert not zone.build(none, ROLES, source_file="a", source_format="parquet").written
+    assert zone.state_version() == 0
+    zone.build(good, ROLES, source_file="b", source_format="parquet")
+    before = _rows(zone.read())
+    assert not zone.build(none, ROLES, source_file="c", source_format="parquet").written
+    zone.merge(none)
+    assert _rows(zone.read()) == before
+
+
+def test_a_merge_keeps_columns_that_only_one_upload_has(spark, scratch):
+    first = spark.createDataFrame(FIRST, SCHEMA).selectExpr("*", "'x' as first_only")
+    second = spark.createDataFrame(SECOND, SCHEMA).selectExpr("*", "'y' as `second only`")
+    zone = CleanZone(spark, os.path.join(scratch, "z5"))
+    zone.build(first, ROLES, source_file="a", source_format="parquet")
+    zone.merge(second)
+    want = clean_transactions(first.unionByName(second, allowMissingColumns=True), ROLES, checkpoint=False).rows
+    columns = [f"`{c}`" for c in want.columns]
+    assert {"first_only", "second only"} <= set(zone.read().columns)
+    key = lambda df: sorted(map(repr, df.select(*columns).collect()))
+    assert key(zone.read()) == key(want)

@@ -54,8 +54,8 @@ def _sortable(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
-def survivor_key(df: DataFrame, id_col: str, time_col: str | None, amount_col: str | None) -> Column:
-    """Ordering key of the row that survives deduplication (smallest wins).
+def survivor_key(df: DataFrame, id_col: str, time_col: str | None, amount_col: str | None) -> list[Column]:
+    """Ordering keys of the row that survives deduplication (smallest wins).
 
     Earliest time first (null last), then the largest amount (null and NaN
     last), then every other column in schema order, ascending, nulls first.
@@ -74,7 +74,7 @@ def survivor_key(df: DataFrame, id_col: str, time_col: str | None, amount_col: s
         parts.append(_sortable(F.col(f"`{f.name}`"), f.dataType))
     if amount_col:
         parts.append(F.col(amount_col).isNull())
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    return parts
 
 
 def dedup_transactions(
@@ -83,7 +83,7 @@ def dedup_transactions(
     time_col: str | None = "timestamp",
     amount_col: str | None = "amount",
 ) -> DataFrame:
-    """Keep exactly one row per id, the smallest by ``survivor_key``.
+    """Keep exactly one row per id, the first in the order of ``survivor_key``.
 
     Written as ``row_number() == 1`` over the id, which Spark plans with a
     partial group limit before the shuffle: every map task keeps one
@@ -98,6 +98,6 @@ def dedup_transactions(
     amount_col = amount_col if amount_col in df.columns else None
     df = drop_null_ids(df, id_col)
     cols = df.columns
-    ranked = df.withColumn("__key", survivor_key(df, id_col, time_col, amount_col))
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy("__key"))
-    return ranked.withColumn("__rank", first).filter(F.col("__rank") == 1).select(*[F.col(f"`{c}`") for c in cols])
+    order = survivor_key(df, id_col, time_col, amount_col)
+    first = F.row_number().over(Window.partitionBy(id_col).orderBy(*order))
+    return df.withColumn("__rank", first).filter(F.col("__rank") == 1).select(*[F.col(f"`{c}`") for c in cols])

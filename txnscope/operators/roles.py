@@ -77,14 +77,15 @@ def overrides_for(overrides: DataFrame, source_name: str, limit: int = 1000) ->
     return out
 
 
-def match_name(columns: list[str], keywords: tuple[str, ...], used: set[str]) -> str | None:
-    for c in columns:
-        if c in used:
-            continue
-        low = c.lower()
-        if any(k in low for k in keywords):
-            return c
-    return None
+def candidates_by_name(columns: list[str]) -> dict[str, list[str]]:
+    """For each role the columns whose names mark them as candidates, in schema order."""
+    found: dict[str, list[str]] = {role: [] for role in ROLES}
+    for column in columns:
+        name = column.lower()
+        for role, marks in ROLE_KEYWORDS.items():
+            if any(mark in name for mark in marks):
+                found[role].append(column)
+    return found
 
 
 def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -> RoleMap:
@@ -108,12 +109,13 @@ def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -
         raise RoleError("one column overrides two roles")
     roles = RoleMap()
     used = set(overrides.values())
+    named = candidates_by_name(columns)
     for role in ROLES:
         if role in overrides:
             roles.columns[role] = overrides[role]
             roles.methods[role] = "override"
             continue
-        col = match_name(columns, ROLE_KEYWORDS[role], used)
+        col = next((c for c in named[role] if c not in used), None)
         method = "name"
         if role == "product_code" and col is not None and not accepts_as_category(df, col):
             col = None

@@ -252,14 +252,14 @@ def detect_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_role_column(spark: SparkSession, data_dir: str, source: str) -> str | None:
-    from txnscope.operators.roles import ROLE_KEYWORDS, match_name
+    from txnscope.operators.roles import candidates_by_name
 
     df = table(spark, data_dir, source)
     overrides = source_overrides(spark, data_dir, source) if source != OVERRIDES else {}
     if "transaction_id" in overrides:
         return overrides["transaction_id"]
     used = set(overrides.values())
-    found = match_name(df.columns, ROLE_KEYWORDS["transaction_id"], used)
+    found = next((c for c in candidates_by_name(df.columns)["transaction_id"] if c not in used), None)
     return found if found is not None else profiling.detect_unique_key(df, exclude=used)
 
 

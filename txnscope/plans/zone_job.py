@@ -7,6 +7,8 @@ Layout below a base folder:
 - ``clean_state/v=N/__bucket=K/`` every dedup survivor so far (one row per
   id, before the amount filter), split into buckets by a hash of the id;
   version N holds the buckets that run N rewrote
+- ``clean_state/start=N/``  the bucket count of the build that wrote version N;
+  versions before the newest build are no longer read
 
 The state makes later uploads exact: merging new rows is a dedup of the
 buckets the new ids fall in together with the new rows; other buckets keep
@@ -16,7 +18,7 @@ Replaying the same rows changes nothing, so a re-delivered file or a
 repeated micro-batch is harmless.
 
 The bucket is Spark's hash of the id modulo the shuffle partition count of
-the first run, the same function the dedup shuffle partitions by, so each
+the newest build, the same function the dedup shuffle partitions by, so each
 bucket is written by one task as one file without an extra shuffle.
 """
 
@@ -33,12 +35,10 @@ from txnscope.operators.roles import RoleMap, rename_to_roles
 from txnscope.plans.clean import CleanResult, clean_from_winners, dedup_winners
 from txnscope.sinks.writers import manifest_row, write_clean_zone, write_json_record
 from txnscope.sources.readers import read_manifest, scan_partitioned
-from txnscope.workspace import list_files, materialize, path_exists
+from txnscope.workspace import list_files, materialize, path_exists, remove_own
 
 # Partition column of the dedup state's hash buckets.
 BUCKET = "__bucket"
-# Largest set of new ids broadcast during a merge, in rows.
-MAX_BROADCAST_IDS = 5_000_000
 
 
 @dataclass
@@ -81,11 +81,22 @@ class CleanZone:
         """The newest completely written state; a write cut short is ignored."""
         return max((v for v, done in self._versions().items() if done), default=0)
 
+    def _starts(self) -> set[int]:
+        """The versions that a build announced, completed or not."""
+        names = [name for _, name, is_file in list_files(self.spark, self.state_root) if not is_file]
+        return {int(m.group(1)) for name in names if (m := re.fullmatch(r"start=(\d+)", name))}
+
+    def _start(self) -> int:
+        """The version of the newest completed build, which hides all before it."""
+        versions = self._versions()
+        return max((v for v in self._starts() if versions.get(v)), default=0)
+
     def _bucket_paths(self) -> dict[int, str]:
         """Folder of the newest complete version of every bucket."""
         latest: dict[int, str] = {}
+        start = self._start()
         for v, done in sorted(self._versions().items()):
-            if not done:
+            if not done or v < start:
                 continue
             for path, name, is_file in list_files(self.spark, f"{self.state_root}/v={v}"):
                 m = re.fullmatch(rf"{BUCKET}=(\d+)", name)
@@ -94,8 +105,8 @@ class CleanZone:
         return latest
 
     def _stored_buckets(self) -> int:
-        """Bucket count fixed by the first run (a one-line text file)."""
-        rows = self.spark.read.text(f"{self.state_root}/buckets").limit(1).collect()
+        """Bucket count fixed by the newest build (a one-line text file)."""
+        rows = self.spark.read.text(f"{self.state_root}/start={self._start()}").limit(1).collect()
         return int(rows[0][0])
 
     def state(self, buckets: set[int] | None = None) -> DataFrame | None:
@@ -104,7 +115,7 @@ class CleanZone:
         chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
         if not chosen:
             return None
-        return self.spark.read.parquet(*chosen)
+        return self.spark.read.option("mergeSchema", True).parquet(*chosen)
 
     def roles(self) -> RoleMap:
         """The roles pinned by the manifest of the first run."""
@@ -114,8 +125,11 @@ class CleanZone:
         cols = dict(m["column_roles"] or {})
         return RoleMap(columns=cols, methods={r: "manifest" for r in cols})
 
+    def _next_version(self) -> int:
+        return max([0, *self._versions(), *self._starts()]) + 1
+
     def _write_state(self, winners: DataFrame, buckets: int) -> None:
-        path = f"{self.state_root}/v={max(self._versions(), default=0) + 1}"
+        path = f"{self.state_root}/v={self._next_version()}"
         bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
         winners.withColumn(BUCKET, bucket).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
 
@@ -137,20 +151,30 @@ class CleanZone:
         return RunCounts(raw_rows=-1, clean_rows=clean_rows, written=written)
 
     def build(self, raw: DataFrame, roles: RoleMap, *, source_file: str, source_format: str) -> RunCounts:
-        """First run: dedup the upload, store the state, write zone and manifest.
+        """Replace everything by one upload: its state, zone and manifest.
 
-        The raw row count is observed during the state write, so the upload
-        is read once even when it is CSV or JSON.
+        An upload without a usable row changes nothing. The raw row count is
+        observed during the state write, so the upload is read once even when it
+        is CSV or JSON.
         """
         seen = Observation("raw_rows")
         raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.state_root}/buckets"
-        )
-        self._write_state(dedup_winners(rename_to_roles(raw, roles)), buckets)
-        counts = self._publish(self.state(), roles, source_file, source_format)
-        counts.raw_rows = int(seen.get["rows"])
+        earlier, version = self._start(), self._next_version()
+        start, path = f"{self.state_root}/start={version}", f"{self.state_root}/v={version}"
+        self.spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.text(start)
+        bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
+        winners = dedup_winners(rename_to_roles(raw, roles)).withColumn(BUCKET, bucket)
+        winners.write.partitionBy(BUCKET).parquet(path)
+        rows = int(seen.get["rows"])
+        filled = any(not is_file for _, name, is_file in list_files(self.spark, path) if name != "_SUCCESS")
+        counts = RunCounts(rows, 0, False)
+        if filled:
+            counts = self._publish(self.state(), roles, source_file, source_format)
+            counts.raw_rows = rows
+        if not filled or (earlier and not counts.written):
+            remove_own(self.spark, start)
+            remove_own(self.spark, path)
         return counts
 
     def merge(self, raw: DataFrame, *, roles: RoleMap | None = None, source_file: str | None = None,
@@ -167,12 +191,12 @@ class CleanZone:
         old = read_manifest(self.spark, self.manifest_path)
         if source_file is None:
             source_file = old["source_file"] if old is not None else "unknown"
+        if self.state() is None:
+            return self.build(raw, roles, source_file=source_file, source_format=source_format)
         buckets = self._stored_buckets()
-        columns = self.state().columns
         seen = Observation("raw_rows")
         raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-        renamed = rename_to_roles(raw.select(*[c for c in raw.columns if c != "source_file"]), roles)
-        incoming = materialize(dedup_winners(renamed).select(*columns))
+        incoming = materialize(dedup_winners(rename_to_roles(raw, roles)))
         bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
         # At most one row per bucket number: a small, bounded list.
         touched = {r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()}
@@ -181,13 +205,12 @@ class CleanZone:
             if old is None:
                 merged = incoming
             else:
-                old = old.select(*columns)
                 ids = incoming.select("transaction_id")
-                ids = F.broadcast(ids) if incoming.count() <= MAX_BROADCAST_IDS else ids
-                # Survivors whose id does not reappear pass through without a shuffle.
+                # Survivors whose id does not reappear pass through.
                 untouched = old.join(ids, "transaction_id", "left_anti")
-                contested = old.join(ids, "transaction_id", "left_semi").unionByName(incoming)
-                merged = untouched.unionByName(dedup_transactions(contested).select(*columns))
+                contested = old.join(ids, "transaction_id", "left_semi")
+                contested = contested.unionByName(incoming, allowMissingColumns=True)
+                merged = untouched.unionByName(dedup_transactions(contested), allowMissingColumns=True)
             self._write_state(merged, buckets)
         counts = self._publish(self.state(), roles, source_file, source_format)
         counts.raw_rows = int(seen.get["rows"])

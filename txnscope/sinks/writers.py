@@ -60,6 +60,7 @@ def write_zone(df: DataFrame, path: str, partitions: tuple[str, ...] = ZONE_PART
     (
         _spread_by_partition(df, partitions)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # also where a session replaces single partitions
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partitions)
         .parquet(path)

@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.errors import AnalysisException
 
-from txnscope.workspace import list_files, path_exists
+from txnscope.workspace import first_character, header_line, list_files, path_exists
 
 # File extensions (lower case) and the reader each selects.
 FORMATS_BY_EXTENSION = {
@@ -65,16 +66,46 @@ def scan_json(spark: SparkSession, path: str | list[str], mode: str = "array", s
     return reader.json(path)
 
 
-def _read(spark: SparkSession, fmt: str, paths: list[str], json_mode: str) -> DataFrame:
-    if fmt == "csv":
-        df = scan_csv(spark, paths)
-    elif fmt == "parquet":
-        df = scan_parquet(spark, paths)
+def _readers(spark: SparkSession, fmt: str, paths: list[str], json_mode: str) -> list[DataFrame]:
+    """One table for each group of files that can be read together without losing anything.
+
+    CSV is read by position, so only files with the same header go together.
+    JSON files hold an array or one object on each line, which the extension or
+    else the first character tells.
+    """
+    if fmt == "parquet":
+        tables = [spark.read.option("mergeSchema", True).parquet(*paths)]
+    elif fmt == "csv":
+        by_header: dict[str, list[str]] = {}
+        for path in paths:
+            by_header.setdefault(header_line(spark, path), []).append(path)
+        tables = [scan_csv(spark, group) for group in by_header.values()]
     elif fmt == "json":
-        df = scan_json(spark, paths, json_mode)
+        by_mode: dict[str, list[str]] = {}
+        for path in paths:
+            by_mode.setdefault(_json_mode(spark, path, json_mode), []).append(path)
+        tables = [scan_json(spark, group, mode) for mode, group in by_mode.items()]
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return [t.withColumn("source_file", F.col("_metadata.file_name")) for t in tables]
+
+
+def _json_mode(spark: SparkSession, path: str, asked: str) -> str:
+    if asked != "auto":
+        return asked
+    if not path.lower().endswith(".json"):
+        return "lines"
+    return "array" if first_character(spark, path) == "[" else "lines"
+
+
+def _by_name(tables: list[DataFrame]) -> DataFrame:
+    """All rows of ``tables``, columns matched by name; text where one of them has text."""
+    text = {f.name for t in tables for f in t.schema.fields if f.dataType == StringType()}
+    same = [
+        t.withColumns({f.name: F.col(f"`{f.name}`").cast("string") for f in t.schema.fields if f.name in text})
+        for t in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same)
 
 
 def landing_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -90,11 +121,13 @@ def landing_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return found
 
 
-def scan_landing_zone(spark: SparkSession, folder: str, *, json_mode: str = "array", fmt: str | None = None) -> DataFrame:
+def scan_landing_zone(spark: SparkSession, folder: str, *, json_mode: str = "auto", fmt: str | None = None) -> DataFrame:
     """Every data file directly in ``folder``, reader chosen by extension.
 
-    Each row carries ``source_file``, the file name. Files of different
-    formats combine by column name. No data file is an error; so is asking
+    ``json_mode`` is ``array``, ``lines`` or, for each file by itself, ``auto``.
+
+    Each row carries ``source_file``, the file name. Files of all
+    formats and layouts combine by column name. No data file is an error; so is asking
     for a format no reader exists for.
     """
     if fmt is not None and fmt not in KNOWN_FORMATS:
@@ -104,8 +137,7 @@ def scan_landing_zone(spark: SparkSession, folder: str, *, json_mode: str = "arr
         files = {fmt: files.get(fmt, [])} if files.get(fmt) else {}
     if not files:
         raise NoDataError(f"no data file in {folder}")
-    parts = [_read(spark, f, sorted(paths), json_mode) for f, paths in sorted(files.items())]
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    df = _by_name([t for f, paths in sorted(files.items()) for t in _readers(spark, f, sorted(paths), json_mode)])
     cols = [c for c in df.columns if c != "source_file"] + ["source_file"]
     return df.select(*cols)
 

@@ -1,8 +1,8 @@
 """Shared working folders and lineage cuts.
 
 Intermediate tables and job outputs of a run live below the folder that the
-cluster names in ``spark.checkpoint.dir``. Only a local session without that
-setting gets a private temporary folder, which is what tests use.
+cluster names in ``spark.checkpoint.dir``, or that was set with
+``setCheckpointDir``. Only a local session with neither gets a private temporary folder, which is what tests use.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    root = root or sc.getCheckpointDir()
     if not root:
         key = id(sc)
         if key not in _LOCAL_FALLBACK:
@@ -75,6 +76,33 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
     return out
 
 
+def header_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file."""
+    reader = _reader(spark, path)
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def first_character(spark: SparkSession, path: str) -> str:
+    """The first character of a text file that is not white space; empty if there is none."""
+    reader = _reader(spark, path)
+    try:
+        while (code := reader.read()) >= 0:
+            if not chr(code).isspace() and code != 0xFEFF:
+                return chr(code)
+        return ""
+    finally:
+        reader.close()
+
+
+def _reader(spark: SparkSession, path: str):
+    fs, jpath = _fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    return java.BufferedReader(java.InputStreamReader(fs.open(jpath), "UTF-8"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
