@@ -30,7 +30,7 @@ from txnscope.workspace import materialize
 ORDER = 4
 #: The end of a text, as a word; no word holds white space.
 END = "\n"
-#: Most frequent words, whose prices every task knows; the others are joined.
+#: Frequent words, at most so many, whose prices every task knows; the others are joined.
 KNOWN_WORDS = 200_000
 #: Different words that are priced together in one group.
 GROUP_WORDS = 150_000
@@ -183,6 +183,18 @@ def price_words(words: DataFrame) -> DataFrame:
     )
 
 
+def _cut(words: DataFrame) -> int:
+    """The power of two from which on at most KNOWN_WORDS words are as frequent."""
+    power = F.floor(F.log2("total")).cast("int").alias("power")
+    room, cut = KNOWN_WORDS, 1 << 62
+    for row in words.groupBy(power).count().orderBy(F.desc("power")).collect():  # 63 rows at most
+        room -= row["count"]
+        if room < 0:
+            break
+        cut = 1 << row.power
+    return cut
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of each text under the byte model and under word counts.
 
@@ -197,7 +209,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words = materialize(price_words(materialize(count_words(docs))))
     sums = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     tokens, scale = sums.n or 0, (sums.n or 0) + 0.5 * (sums.kinds + 1)
-    often = words.orderBy(F.desc("total"), "word").limit(KNOWN_WORDS).collect()
+    often = words.where(F.col("total") >= _cut(words)).collect()
     known = {r.word: i for i, r in enumerate(often)}
     counts = np.array([r.n for r in often], np.int64)
     prices = np.array([r.price for r in often])
@@ -247,10 +259,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(scale))).alias("more_base"),
         F.sum(F.col("times") * F.col("price")).alias("more_price"),
     )
-    end = known[END] if END in known else None
-    ended = int(counts[end]) if end is not None else 0
+    end = words.where(F.col("word") == END).first()
+    ended, end_price = (end.n, end.price) if end else (0, 0.0)
     end_base = math.log10((ended + 0.5) / scale)
-    end_price = float(prices[end]) if end is not None else 0.0
 
     def both(name: str, last: float):
         return F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) + F.lit(last)

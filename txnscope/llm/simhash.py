@@ -166,6 +166,15 @@ def crowds(nodes: DataFrame) -> DataFrame:
     return around.join(first, "middle").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
 
+def _ball(piece: Column, key: Column, masks: Column) -> Column:
+    """``key`` and those near it for which this side asks.
+
+    Of two segments that differ, the one without the lowest differing bit asks.
+    """
+    asked = F.filter(masks, lambda m: piece.bitwiseAND(m.bitwiseAND(-m)) == 0)
+    return F.transform(asked, lambda m: key.bitwiseXOR(m))
+
+
 def links(nodes: DataFrame, distance: int) -> DataFrame:
     """Edges (a, b) that connect exactly what pairs within ``distance`` bits connect."""
     edges = None
@@ -183,10 +192,7 @@ def links(nodes: DataFrame, distance: int) -> DataFrame:
         piece = F.shiftrightunsigned("node", first).bitwiseAND(F.lit((1 << bits) - 1))
         key = piece.bitwiseOR(F.lit(number << 60))
         table.append(F.array(key))
-        # Of two segments that differ, the one without the lowest differing bit asks.
-        masks = _longs(_masks(bits, radius))
-        asked = F.filter(masks, lambda m, p=piece: p.bitwiseAND(m.bitwiseAND(-m)) == 0)
-        probes.append(F.transform(asked, lambda m, k=key: k.bitwiseXOR(m)))
+        probes.append(_ball(piece, key, _longs(_masks(bits, radius))))
     asking = close.select(F.col("node").alias("a"), F.col("crowd").alias("ca"), F.explode(F.concat(*probes)).alias("key"))
     stored = close.select(F.col("node").alias("b"), F.col("crowd").alias("cb"), F.explode(F.concat(*table)).alias("key"))
     found = asking.join(stored, "key").where((F.bit_count(F.expr("a ^ b")) <= distance) & (F.col("ca") != F.col("cb")))
