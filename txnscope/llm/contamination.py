@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from txnscope.llm.text import Words, lower_ascii, map_texts, read_words, slices, unused
 
 SLOTS = 1 << 15
-DIMENSIONS, EXTRA = 48, 8
+DIMENSIONS, EXTRA = 112, 8
 #: A passage is BLOCKS blocks of BLOCK words; passages start at every block.
 BLOCK, BLOCKS = 16, 3
 #: Documents that the decomposition is fitted on: those with the smallest id hashes.
@@ -37,7 +37,7 @@ SAMPLE_DOCUMENTS = 10_000
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
-MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.45, 0.6, 0.5
+MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.4, 0.6, 0.5
 
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
