@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from txnscope.llm.text import Words, lower_ascii, map_texts, read_words, slices, unused
 
-SLOTS = 1 << 15
-DIMENSIONS, EXTRA = 112, 8
+SLOTS = 1 << 14
+DIMENSIONS, EXTRA = 72, 8
 #: A passage is BLOCKS blocks of BLOCK words; passages start at every block.
 BLOCK, BLOCKS = 16, 3
 #: Documents that the decomposition is fitted on: those with the smallest id hashes.
@@ -37,7 +37,7 @@ SAMPLE_DOCUMENTS = 10_000
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
-MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.4, 0.6, 0.5
+MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.42, 0.6, 0.5
 
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
@@ -97,7 +97,7 @@ def _partial_sums(sample: DataFrame, weights: np.ndarray, basis: np.ndarray, bac
     scaled = (weights[:, None] * basis).astype(np.float32)
 
     def run(rows: Iterator) -> Iterator[np.ndarray]:
-        total = np.zeros((SLOTS if back else basis.shape[1], basis.shape[1]))
+        total = np.zeros((SLOTS if back else basis.shape[1], basis.shape[1]), np.float32)
         for row in rows:
             ids = slots(read_words(pa.array([row.text or ""])))
             if not len(ids):
