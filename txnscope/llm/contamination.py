@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.llm.text import Words, lower_ascii, map_texts, read_words, slices, unused
+from txnscope.workspace import materialize
 
 SLOTS = 1 << 14
 DIMENSIONS, EXTRA = 72, 8
@@ -39,18 +40,22 @@ ITEMS_PER_PASS = 5_000
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.42, 0.6, 0.5
 
+#: Marks around a word that do not count as part of it.
+MARKS = ".,;:!?\"'()[]"
+
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
 
 def slots(words: Words) -> np.ndarray:
     """Slot of each word, by its hash in lower case and without the marks around it."""
-    unique = words.unique.cast(pa.binary()).to_pylist()
-    found = [xxhash.xxh64_intdigest(bare_word(w), 1) % SLOTS for w in unique]
-    return np.array(found, np.int64)[words.codes]
+    bare = pc.ascii_trim(pc.ascii_lower(words.unique), characters=MARKS)
+    bare = pc.if_else(pc.equal(pc.binary_length(bare), 0), words.unique, bare)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 1) for w in bare.to_pylist()), np.uint64, len(bare))
+    return (hashes % SLOTS).astype(np.int64)[words.codes]
 
 
 def bare_word(word: bytes) -> bytes:
-    return lower_ascii(word).strip(b".,;:!?\"'()[]") or word
+    return lower_ascii(word).strip(MARKS.encode()) or word
 
 
 def passage_sums(rows: np.ndarray) -> np.ndarray:
@@ -130,7 +135,7 @@ class LatentIndex:
         weights = inverse_frequencies(docs)
         ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
         sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").union(items.select("text"))
-        sample = sample.coalesce(8)
+        sample = materialize(sample).coalesce(8)
         rng = np.random.default_rng(5)
         start = rng.standard_normal((SLOTS, DIMENSIONS + EXTRA)) / DIMENSIONS**0.5
         basis, _ = np.linalg.qr(_partial_sums(sample, weights, start, back=True))
@@ -201,18 +206,43 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
     """For map_texts: the leaks of ``items`` in each text."""
     read = read_words(pa.array([text.decode() for _, text in items], pa.string()))
-    sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in read.texts(slots(read))]
+    item_slots = list(read.texts(slots(read)))
+    sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in item_slots]
     queries = index.unit(np.concatenate(sums)).T.copy() if items else np.zeros((index.words.shape[1], 0))
     queries = queries.astype(np.float32)
     wanted = [([bare_word(w) for w in text.split()], answer_words(text)) for _, text in items]
+    sizes = np.array([len(ids) for ids in item_slots], np.int64)
+    longest = int(sizes.max(initial=0))
+    # The slots of each item, filled up with one that no word has.
+    table = np.full((len(items), longest), SLOTS)
+    for row, ids in zip(table, item_slots, strict=True):
+        row[: len(ids)] = ids
+
+    def possible(cosine: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Candidates of which enough words are near the passage, in whatever order.
+
+        A common subsequence is never longer than that, so no leak is lost.
+        """
+        here = np.zeros(SLOTS + 1, bool)
+        near = cosine >= MIN_COSINE
+        for passage in np.flatnonzero(near.any(axis=1)).tolist():
+            found = np.flatnonzero(near[passage])
+            start = max(0, passage * BLOCK - longest // 2)
+            window = ids[start : passage * BLOCK + BLOCK * BLOCKS + longest // 2]
+            here[window] = True
+            enough = here[table[found]].sum(axis=1) >= MIN_COMMON * sizes[found]
+            here[window] = False
+            for item in found[enough].tolist():
+                yield passage, item
 
     def leaks(text: pa.StringScalar, ids: np.ndarray) -> Iterator[tuple]:
         if not len(ids) or not items:
             return
         cosine = index.unit(passage_sums(index.words[ids])) @ queries
-        words = text.as_py().encode().split() if cosine.max() >= MIN_COSINE else []
+        words: list[bytes] = []
         best: dict[int, tuple] = {}
-        for passage, item in zip(*(x.tolist() for x in np.nonzero(cosine >= MIN_COSINE))):
+        for passage, item in possible(cosine, ids):
+            words = words or text.as_py().encode().split()
             whole, answer = wanted[item]
             start = max(0, passage * BLOCK - len(whole) // 2)
             end = passage * BLOCK + BLOCK * BLOCKS + len(whole) // 2
