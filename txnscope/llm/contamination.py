@@ -22,7 +22,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +36,15 @@ BLOCK, BLOCKS = 16, 3
 SAMPLE_DOCUMENTS = 10_000
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
+#: Candidates that are compared with their items at once.
+PAIRS = 128
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.42, 0.6, 0.5
 
 #: Marks around a word that do not count as part of it.
 MARKS = ".,;:!?\"'()[]"
 
+_PLACE_KEYS = np.random.default_rng(2).integers(1 << 63, size=4096, dtype=np.uint64) * 2 + 1
 _SENTENCE_END = re.compile(rb"[.!?]\s+")
 
 
@@ -50,8 +52,20 @@ def slots(words: Words) -> np.ndarray:
     """Slot of each word, by its hash in lower case and without the marks around it."""
     bare = pc.ascii_trim(pc.ascii_lower(words.unique), characters=MARKS)
     bare = pc.if_else(pc.equal(pc.binary_length(bare), 0), words.unique, bare)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 1) for w in bare.to_pylist()), np.uint64, len(bare))
-    return (hashes % SLOTS).astype(np.int64)[words.codes]
+    return (word_hashes(bare) % SLOTS).astype(np.int64)[words.codes]
+
+
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A hash of each word, none empty: its bytes times a key for each place, mixed."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    words = pa.concat_arrays([words.cast(pa.large_binary())])
+    bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+    starts = bounds[:-1] - bounds[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(bounds))
+    sums = np.add.reduceat((data + np.uint64(1)) * _PLACE_KEYS[place % len(_PLACE_KEYS)], starts)
+    return (sums ^ sums >> np.uint64(32)) * _PLACE_KEYS[0] >> np.uint64(32)
 
 
 def bare_word(word: bytes) -> bytes:
@@ -77,10 +91,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = read_words(pc.fill_null(part.column("text"), ""))
-                # One for each text and slot, however often the word comes.
-                owner = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
-                pairs = np.unique(owner * SLOTS + slots(words))
-                counts += np.bincount(pairs % SLOTS, minlength=SLOTS)
+                for ids in words.texts(slots(words)):
+                    counts[ids] += 1  # once for a slot, however often it is in ``ids``
                 texts += part.num_rows
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
@@ -213,27 +225,34 @@ def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
     wanted = [([bare_word(w) for w in text.split()], answer_words(text)) for _, text in items]
     sizes = np.array([len(ids) for ids in item_slots], np.int64)
     longest = int(sizes.max(initial=0))
-    # The slots of each item, filled up with one that no word has.
-    table = np.full((len(items), longest), SLOTS)
+    # The slots of each item, filled up with one that no text has.
+    table = np.full((len(items), longest), SLOTS + 1)
     for row, ids in zip(table, item_slots, strict=True):
         row[: len(ids)] = ids
+    around = longest // 2
+    span = np.arange(BLOCK * BLOCKS + 2 * around)
+    margin = np.full(len(span), SLOTS)  # stands before and after each text
+    here = np.zeros((PAIRS, SLOTS + 2), bool)
 
     def possible(cosine: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
         """Candidates of which enough words are near the passage, in whatever order.
 
         A common subsequence is never longer than that, so no leak is lost.
         """
-        here = np.zeros(SLOTS + 1, bool)
-        near = cosine >= MIN_COSINE
-        for passage in np.flatnonzero(near.any(axis=1)).tolist():
-            found = np.flatnonzero(near[passage])
-            start = max(0, passage * BLOCK - longest // 2)
-            window = ids[start : passage * BLOCK + BLOCK * BLOCKS + longest // 2]
-            here[window] = True
-            enough = here[table[found]].sum(axis=1) >= MIN_COMMON * sizes[found]
-            here[window] = False
-            for item in found[enough].tolist():
-                yield passage, item
+        passages, found = np.nonzero(cosine >= MIN_COSINE)
+        if not len(found):
+            return
+        padded = np.concatenate([margin[:around], ids, margin])
+        for cut in range(0, len(found), PAIRS):
+            passage, item = passages[cut : cut + PAIRS], found[cut : cut + PAIRS]
+            first = np.append(True, passage[1:] != passage[:-1])
+            windows = padded[passage[first][:, None] * BLOCK + span]
+            marked = np.arange(len(windows))[:, None], windows
+            here[marked] = True
+            shared = here[(np.cumsum(first) - 1)[:, None], table[item]].sum(axis=1)
+            here[marked] = False
+            enough = shared >= MIN_COMMON * sizes[item]
+            yield from zip(passage[enough].tolist(), item[enough].tolist(), strict=True)
 
     def leaks(text: pa.StringScalar, ids: np.ndarray) -> Iterator[tuple]:
         if not len(ids) or not items:
