@@ -82,6 +82,7 @@ def dedup_transactions(
     id_col: str = "transaction_id",
     time_col: str | None = "timestamp",
     amount_col: str | None = "amount",
+    row_col: str | None = None,
 ) -> DataFrame:
     """Keep exactly one row per id, the first in the order of ``survivor_key``.
 
@@ -90,7 +91,7 @@ def dedup_transactions(
     candidate per id, so an id holding a large share of the rows never
     lands whole in one task. The key orders rows completely, so the
     survivor does not depend on row order or partitioning. Rows with a null
-    id are dropped.
+    id are dropped. ``row_col`` numbers the rows and decides only between copies.
     """
     if id_col not in df.columns:
         return df
@@ -98,6 +99,7 @@ def dedup_transactions(
     amount_col = amount_col if amount_col in df.columns else None
     df = drop_null_ids(df, id_col)
     cols = df.columns
-    order = survivor_key(df, id_col, time_col, amount_col)
+    order = survivor_key(df.drop(row_col) if row_col else df, id_col, time_col, amount_col)
+    order += [F.col(row_col)] if row_col else []
     first = F.row_number().over(Window.partitionBy(id_col).orderBy(*order))
     return df.withColumn("__rank", first).filter(F.col("__rank") == 1).select(*[F.col(f"`{c}`") for c in cols])

@@ -8,7 +8,7 @@ the check the join shuffles and adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscope.workspace import materialize
@@ -78,6 +78,23 @@ def card_hour_counts(rows: DataFrame, card_col: str = "card_number", hour_col: s
     return rows.groupBy(card_col, hour_col).agg(F.count(F.lit(1)).cast("long").alias("card_hour_velocity"))
 
 
+def card_rolling_velocity(rows: DataFrame, seconds: int = 86_400) -> DataFrame:
+    """txns_24h and amount_24h: the same card's rows in the ``seconds`` up to each row.
+
+    A card's rows are split into stretches of that length. Each row also stands in
+    the next stretch, where it only counts for others, so no task needs all rows
+    of a busy card.
+    """
+    stretch = F.floor(F.col("timestamp") / seconds)
+    spread = rows.withColumn("__later", F.explode(F.array(F.lit(0), F.lit(1))))
+    spread = spread.withColumn("__stretch", stretch + F.col("__later"))
+    recent = Window.partitionBy("card_number", "__stretch").orderBy("timestamp").rangeBetween(1 - seconds, 0)
+    counted = spread.withColumns(
+        {"txns_24h": F.count(F.lit(1)).over(recent), "amount_24h": F.sum("amount").over(recent)}
+    )
+    return counted.filter(F.col("__later") == 0).drop("__later", "__stretch")
+
+
 def add_card_hour_velocity(rows: DataFrame, card_col: str = "card_number", hour_col: str = "transaction_hour") -> DataFrame:
     """card_hour_velocity: rows with the same card and the same hour of day.
 

@@ -31,6 +31,7 @@ from txnscope.operators import dashboard, profiling, reports, scoring
 from txnscope.operators.cleaning import dedup_transactions, drop_incomplete, drop_null_partitions, normalize_amount
 from txnscope.operators.forest import isolation_forest_fit, isolation_forest_score
 from txnscope.operators.group_features import add_card_hour_velocity, merchant_stats
+from txnscope.operators.group_features import card_rolling_velocity as rolling_velocity
 from txnscope.operators.model_features import (
     FEATURE_ORDER,
     amount_z_fallback as z_fallback_expr,
@@ -38,10 +39,12 @@ from txnscope.operators.model_features import (
     feature_matrix as build_feature_matrix,
     standardize_features as standardize,
 )
+from txnscope.operators.reconcile import reconcile, rejected_rows
 from txnscope.operators.roles import rename_to_roles as apply_roles
 from txnscope.plans.clean import CleanResult, clean_transactions as build_clean, dedup_winners, kept_rows
 from txnscope.plans.score_job import read_outputs, read_scored, run_scoring
-from txnscope.plans.tables import FEED, OVERRIDES, RESEND, SOURCES, UPLOADS, source_overrides, source_roles, table
+from txnscope.plans.tables import FEED, OVERRIDES, RESEND, SOURCES, UPLOADS, UPLOADS_RESEND
+from txnscope.plans.tables import source_overrides, source_roles, table
 from txnscope.plans.zone_job import CleanZone
 from txnscope.sinks.writers import (
     export_top_csv as write_top_csv,
@@ -106,7 +109,17 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_merchant_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the merchant export (its own layout and overrides) into a fresh zone."""
-    zone = _zone_run(spark, data_dir, UPLOADS)
+    return _merchant_rows(_zone_run(spark, data_dir, UPLOADS))
+
+
+def merge_uploads_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the merchant export, then merge its later export into the zone."""
+    zone = _zone_run(spark, data_dir, UPLOADS, "merge")
+    zone.merge(table(spark, data_dir, UPLOADS_RESEND), source_file=f"{UPLOADS}.parquet")
+    return _merchant_rows(zone)
+
+
+def _merchant_rows(zone: CleanZone) -> DataFrame:
     state_cols = [c for c in zone.state().columns if c != "card_number"]
     feats = ["card_masked", "transaction_hour", "is_weekend", "amount_bucket", "txn_velocity",
              "merchant_avg_amount", "amount_deviation", "geo_flag"]
@@ -141,6 +154,26 @@ def merge_resend_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordered(zone.read(), CLEAN_COLUMNS_FEED)
 
 
+def _feed_columns(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The feed's own names of the id, the time and the amount."""
+    found = source_roles(spark, data_dir, FEED).columns
+    return found["transaction_id"], found["timestamp"], found["amount"]
+
+
+def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the feed and write the rows left out, with the reason, beside the zone."""
+    zone = _zone_run(spark, data_dir)
+    path = f"{zone.base}/rejected"
+    rejected_rows(table(spark, data_dir, FEED), *_feed_columns(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed against its re-send, transaction by transaction."""
+    before, after = table(spark, data_dir, FEED), table(spark, data_dir, RESEND)
+    return reconcile(before, after, *_feed_columns(spark, data_dir))
+
+
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-flight report of the three uploads; fails when one lacks an id or an amount."""
     from txnscope.plans.validation import require_valid, validate
@@ -422,6 +455,13 @@ def card_hour_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_card_hour_velocity(rows).select("transaction_id", "card_number", "transaction_hour", "card_hour_velocity")
 
 
+def card_rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and amount of the same card's transactions in the 24 hours up to each one."""
+    winners = dedup_winners(_renamed(spark, data_dir))
+    rows = kept_rows(winners).filter(F.col("timestamp").isNotNull())
+    return rolling_velocity(rows.select("transaction_id", "card_number", "timestamp", "amount")).drop("amount")
+
+
 def merchant_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = dedup_winners(_renamed(spark, data_dir))
     return merchant_stats(kept_rows(winners)).select("product_code", "txn_count", "merchant_avg_amount")

@@ -9,6 +9,7 @@ from txnscope.operators.roles import RoleMap, infer_column_roles, overrides_for
 FEED = "payments"
 RESEND = "payments_resend"
 UPLOADS = "merchant_uploads"
+UPLOADS_RESEND = "merchant_resend"
 OVERRIDES = "role_overrides"
 SOURCES = (FEED, RESEND, UPLOADS)
 
