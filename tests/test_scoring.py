@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from txnscope.operators.quantiles import exact_quantile
-from txnscope.operators.scoring import flag_anomalies, rescale_scores
+from txnscope.operators.quantiles import exact_quantile, order_statistic
+from txnscope.operators.scoring import flag_anomalies, rescale_scores, top_anomalies
 
 
 def linear_quantile(values, q):
@@ -19,18 +19,21 @@ def linear_quantile(values, q):
     return v[k] + (p - k) * (v[hi] - v[k])
 
 
-def test_exact_quantile_narrows_large_brackets(spark):
+def test_exact_quantile_over_several_passes(spark):
     rng = np.random.default_rng(3)
     values = list(rng.exponential(1.0, 20000)) + [5.0] * 300
     df = spark.createDataFrame([(float(v),) for v in values], "r double")
-    got = exact_quantile(df, "r", 0.98, max_bracket_rows=500)
-    assert got == pytest.approx(linear_quantile(values, 0.98), rel=1e-12)
+    for q in (0.0, 0.3, 0.98, 1.0):
+        assert exact_quantile(df, "r", q) == pytest.approx(linear_quantile(values, q), rel=1e-12)
+    # A coarse sketch needs many passes.
+    ordered, column = sorted(values), df.withColumnRenamed("r", "v")
+    assert [order_statistic(column, k, 20300, accuracy=20) for k in (0, 777, 20299)] == [ordered[k] for k in (0, 777, 20299)]
 
 
 def test_exact_quantile_with_heavy_ties(spark):
     values = [1.0] * 5000 + [2.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "r double")
-    assert exact_quantile(df, "r", 0.98, max_bracket_rows=100) == linear_quantile(values, 0.98)
+    assert exact_quantile(df, "r", 0.98) == linear_quantile(values, 0.98)
 
 
 @settings(max_examples=15, deadline=None)
@@ -51,13 +54,9 @@ def test_flag_and_rescale_laws(spark, values):
     assert rows[0].threshold == pytest.approx(linear_quantile(values, 0.98))
 
 
-def test_top_k_is_the_same_with_the_candidate_bound(spark, monkeypatch):
-    from txnscope.operators import scoring
-
-    rows = [(i, float(i % 997) / 9.97, 1 if i % 3 else 0) for i in range(30000)]
+def test_top_k_with_many_ties(spark):
+    rows = [(i, round(float(i % 997) / 9.97, 2), 1 if i % 3 else 0) for i in range(30000)]
     df = spark.createDataFrame(rows, "transaction_id long, anomaly_score double, is_anomaly int").repartition(6)
-    plain = [r.transaction_id for r in scoring.top_anomalies(df, 50).collect()]
-    monkeypatch.setattr(scoring, "MAX_TOPK_MERGE_ROWS", 10)
-    bounded = [r.transaction_id for r in scoring.top_anomalies(df, 50).collect()]
-    want = [i for _, i in sorted(((-s, i) for i, s, f in rows if f == 1))[:50]]
-    assert plain == bounded == want
+    want = [i for _, i in sorted((-s, i) for i, s, f in rows if f == 1)]
+    assert [r.transaction_id for r in top_anomalies(df, 50).collect()] == want[:50]
+    assert top_anomalies(df, 25000).count() == len(want)

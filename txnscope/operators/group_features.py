@@ -1,9 +1,10 @@
 """Features computed over groups of rows: velocity and category means.
 
 Each is an aggregate (partial on the executors, so a hot key is pre-reduced)
-joined back to the rows. A group table is broadcast only when its size is
-bounded by construction (24 hours of the day) or checked at run time; beyond
-the check the join shuffles and adaptive execution splits skewed keys.
+joined back to the rows. The counts of the 24 hours are always broadcast. Other
+group tables are written first, so Spark knows their size in bytes and broadcasts
+them below its own threshold; beyond it the join shuffles and adaptive execution
+splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,36 +14,22 @@ from pyspark.sql import functions as F
 
 from txnscope.workspace import materialize
 
-# Largest group table broadcast to every executor, in rows.
-MAX_BROADCAST_ROWS = 1_000_000
 # Small floor that keeps the deviation defined for a zero mean.
 EPSILON = 1e-9
 
 
-def join_group_stats(
-    rows: DataFrame,
-    stats: DataFrame,
-    keys: list[str],
-    *,
-    bounded: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def join_group_stats(rows: DataFrame, stats: DataFrame, keys: list[str], *, bounded: bool = False) -> DataFrame:
     """Left-join per-group values onto rows, matching null keys to null keys.
 
-    ``bounded`` says the group table has a small size by construction. If
-    not, it is written out and counted first, and broadcast only when the
-    count is within ``max_broadcast_rows``.
+    ``bounded`` says the group table has a small size by construction.
     """
-    if bounded:
-        small = True
-    else:
+    if not bounded:
         stats = materialize(stats)
-        small = stats.count() <= max_broadcast_rows
     renamed = stats.select(
         [F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]
         + [F.col(c) for c in stats.columns if c not in keys]
     )
-    right = F.broadcast(renamed) if small else renamed
+    right = F.broadcast(renamed) if bounded else renamed
     cond = [rows[k].eqNullSafe(right[f"__key{i}"]) for i, k in enumerate(keys)]
     joined = rows.join(right, on=cond, how="left")
     return joined.drop(*[f"__key{i}" for i in range(len(keys))])
@@ -98,7 +85,7 @@ def card_rolling_velocity(rows: DataFrame, seconds: int = 86_400) -> DataFrame:
 def add_card_hour_velocity(rows: DataFrame, card_col: str = "card_number", hour_col: str = "transaction_hour") -> DataFrame:
     """card_hour_velocity: rows with the same card and the same hour of day.
 
-    The group table grows with the number of cards, so its size is checked
-    before any broadcast.
+    The group table grows with the number of cards, so Spark decides by its size
+    how to join it.
     """
     return join_group_stats(rows, card_hour_counts(rows, card_col, hour_col), [card_col, hour_col])

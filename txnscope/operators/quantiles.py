@@ -1,9 +1,9 @@
 """Exact quantiles of a large column without sorting or collecting it.
 
-Approximate percentiles (a bounded sketch per executor) bracket the wanted
-rank; rows outside the bracket are only counted. The bracket is narrowed
-until it holds few enough values to sort in one task, and the two order
-statistics around the rank are read from that sorted bracket.
+Approximate percentiles (a bounded sketch per executor) give pivots around the
+wanted rank, and counting the rows below and at each pivot tells between which
+two the rank lies, or that a pivot is the answer. Every pass leaves a few
+ten-thousandths of the rows, so a handful of passes suffices at any size.
 """
 
 from __future__ import annotations
@@ -13,14 +13,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest bracket sorted in one task.
-MAX_BRACKET_ROWS = 1_000_000
 SKETCH_ACCURACY = 10_000
 
 
-def exact_quantile(
-    df: DataFrame, col: str, q: float, *, max_bracket_rows: int = MAX_BRACKET_ROWS, n: int | None = None
-) -> float | None:
+def exact_quantile(df: DataFrame, col: str, q: float, *, n: int | None = None) -> float | None:
     """The q quantile of the non-null values, interpolated linearly.
 
     Position p = q * (n - 1), counted from 0; the result is
@@ -28,46 +24,44 @@ def exact_quantile(
     None for no rows. ``n``, the count of non-null values, saves a scan
     when the caller already has it.
     """
-    values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if n is None:
         n = values.count()
     if n == 0:
         return None
     p = q * (n - 1)
-    k = int(math.floor(p))
-    frac = p - k
-    last = min(k + 1, n - 1)
-    lo = hi = None
-    below, inside = 0, n
-    for _ in range(8):
-        if inside <= max_bracket_rows:
-            break
-        sub = _bracket(values, lo, hi)
-        rel_lo = max(0.0, (k - below) / inside - 2.0 / SKETCH_ACCURACY)
-        rel_hi = min(1.0, (last - below + 1) / inside + 2.0 / SKETCH_ACCURACY)
-        a, b = sub.agg(F.percentile_approx("v", [rel_lo, rel_hi], SKETCH_ACCURACY)).first()[0]
-        counts = sub.agg(F.count_if(F.col("v") < a), F.count_if(F.col("v") <= b)).first()
-        new_below, upto = below + counts[0], below + counts[1]
-        if new_below > k or upto < last + 1 or upto - new_below >= inside:
-            break
-        lo, hi, below, inside = a, b, new_below, upto - new_below
-        if a == b:
-            return float(a)
-    sub = _bracket(values, lo, hi)
-    if inside <= max_bracket_rows:
-        # The bracket is sorted in one task; only its two order statistics return.
-        ordered = F.sort_array(F.collect_list("v"))
-        v0, v1 = sub.agg(
-            F.element_at(ordered, F.lit(k - below + 1)), F.element_at(ordered, F.lit(last - below + 1))
-        ).first()
-        return float(v0 + frac * (v1 - v0))
-    return float(sub.agg(F.percentile("v", (k - below + frac) / max(inside - 1, 1))).first()[0])
+    k = math.floor(p)
+    low = order_statistic(values, k, n)
+    if p == k:
+        return low
+    upto, above = values.agg(
+        F.count_if(F.col("v") <= F.lit(low)), F.min(F.when(F.col("v") > F.lit(low), F.col("v")))
+    ).first()
+    high = low if upto > k + 1 else above
+    return low + (p - k) * (high - low)
 
 
-def _bracket(values: DataFrame, lo, hi) -> DataFrame:
-    if lo is None:
-        return values
-    return values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+def order_statistic(values: DataFrame, k: int, n: int, accuracy: int = SKETCH_ACCURACY) -> float:
+    """The value of column ``v`` with ``k`` of the ``n`` rows before it in order."""
+    v = F.col("v")
+    inside = values
+    while True:
+        # Half a row less than the rank, so that rounding up meets it.
+        ranks = [(k + 0.5) / n + shift / accuracy for shift in (-2, 0, 2)]
+        pivots = inside.agg(F.percentile_approx(v, [min(max(r, 0.0), 1.0) for r in ranks], accuracy)).first()[0]
+        pivots = list(dict.fromkeys(pivots))
+        counts = inside.agg(*[F.count_if(c) for p in pivots for c in (v < F.lit(p), v <= F.lit(p))]).first()
+        passed, after, end = 0, None, n
+        for pivot, below, upto in zip(pivots, counts[::2], counts[1::2], strict=True):
+            if k < below:
+                inside, end = inside.filter(v < F.lit(pivot)), below
+                break
+            if k < upto:
+                return float(pivot)
+            passed, after = upto, pivot
+        if after is not None:
+            inside = inside.filter(v > F.lit(after))
+        k, n = k - passed, end - passed
 
 
 def approx_quantile(df: DataFrame, col: str, q: float, accuracy: int = SKETCH_ACCURACY) -> float | None:

@@ -104,29 +104,20 @@ def score_rows(df: DataFrame, raw_col: str, contamination: float = CONTAMINATION
     return project_scored(scored)
 
 
-# Above this many rows reaching the final top-k merge (partitions * k), the
-# candidates are cut by a score bound first.
-MAX_TOPK_MERGE_ROWS = 2_000_000
-
-
 def top_anomalies(scored: DataFrame, k: int = 1000) -> DataFrame:
     """The k flagged rows with the highest rounded score, ties by smaller id.
 
-    Planned as a per-partition top-k followed by one merge, which receives
-    up to k rows from every partition. On tables with very many partitions
-    a sketch percentile of the flagged scores first bounds the candidates to
-    about 2k rows (and every row tied with the bound), keeping that merge
-    small; a bound that leaves fewer than k rows is not used.
+    Scores have two decimals, so counting the rows of each takes 10,001 groups at
+    most. From these counts follows the lowest score that can be among the first
+    k, and only rows from there up are ordered.
     """
     flagged = scored.filter(F.col("is_anomaly") == 1)
-    if scored.rdd.getNumPartitions() * k > MAX_TOPK_MERGE_ROWS:
-        n = flagged.count()
-        if n > 4 * k:
-            bound = flagged.agg(F.percentile_approx("anomaly_score", 1.0 - 2.0 * k / n, 10_000)).first()[0]
-            if bound is not None:
-                candidates = flagged.filter(F.col("anomaly_score") >= F.lit(bound))
-                if candidates.count() >= k:
-                    flagged = candidates
+    found = 0
+    for score, n in flagged.groupBy("anomaly_score").count().orderBy(F.desc("anomaly_score")).collect():
+        found += n
+        if found >= k and score is not None:
+            flagged = flagged.filter(F.col("anomaly_score") >= F.lit(score))
+            break
     return (
         flagged.orderBy(F.desc("anomaly_score"), F.asc("transaction_id"))
         .limit(k)
