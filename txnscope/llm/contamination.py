@@ -40,6 +40,8 @@ ITEMS_PER_PASS = 5_000
 PAIRS = 128
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.42, 0.6, 0.5
+#: Items of fewer words fill less of a passage, so a smaller cosine makes a candidate.
+SHORT_ITEM = 32
 
 #: Marks around a word that do not count as part of it.
 MARKS = ".,;:!?\"'()[]"
@@ -225,6 +227,7 @@ def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
     wanted = [([bare_word(w) for w in text.split()], answer_words(text)) for _, text in items]
     sizes = np.array([len(ids) for ids in item_slots], np.int64)
     longest = int(sizes.max(initial=0))
+    least = (MIN_COSINE * np.sqrt(np.minimum(1, sizes / SHORT_ITEM))).astype(np.float32)
     # The slots of each item, filled up with one that no text has.
     table = np.full((len(items), longest), SLOTS + 1)
     for row, ids in zip(table, item_slots, strict=True):
@@ -239,7 +242,7 @@ def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
 
         A common subsequence is never longer than that, so no leak is lost.
         """
-        passages, found = np.nonzero(cosine >= MIN_COSINE)
+        passages, found = np.nonzero(cosine >= least)
         if not len(found):
             return
         padded = np.concatenate([margin[:around], ids, margin])
