@@ -42,7 +42,8 @@ def run_job(spark: SparkSession, name: str, data: str, out: str | None, show: in
 
 def run_pipeline(spark: SparkSession, upload: str, base: str, source_name: str, overrides: str | None) -> None:
     from txnscope.operators.roles import infer_column_roles, overrides_for
-    from txnscope.plans.score_job import read_outputs, run_scoring
+    from txnscope.plans.batch import run_batch
+    from txnscope.plans.score_job import read_outputs
     from txnscope.plans.validation import require_valid, validate
     from txnscope.plans.zone_job import CleanZone
     from txnscope.sources.readers import landing_files, scan_landing_zone
@@ -54,10 +55,9 @@ def run_pipeline(spark: SparkSession, upload: str, base: str, source_name: str,
     files = landing_files(spark, upload)
     names = sorted(p.rstrip("/").rsplit("/", 1)[-1] for paths in files.values() for p in paths)
     zone = CleanZone(spark, base)
-    counts = zone.build(raw, roles, source_file=",".join(names), source_format="+".join(sorted(files)))
+    counts, outputs = run_batch(zone, raw, roles, source_file=",".join(names), source_format="+".join(sorted(files)))
     print(f"raw rows {counts.raw_rows}, clean rows {counts.clean_rows}")
-    if counts.written:
-        outputs = run_scoring(spark, zone.zone, zone.manifest_path, f"{base.rstrip('/')}/results")
+    if outputs:
         read_outputs(spark, outputs)[1].show(truncate=False)
 
 
