@@ -1,6 +1,7 @@
 """The text jobs against plain versions of what they compute, on rows made up for the tests."""
 
 import collections
+import functools
 import itertools
 import math
 import os
@@ -108,20 +109,23 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs, rows):
 
 def test_byte_model_equals_a_plain_trie(docs, rows, monkeypatch):
     monkeypatch.setattr(ppm, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(ppm, "KNOWN_WINDOWS", 300)
+    monkeypatch.setattr(ppm, "PLACES", 1000)
     split = {i: [*lowered(t), b"\n"] for i, t, *_ in rows}
     train = {i for i in split if i % 3}
     count = collections.Counter(w for i in train for w in split[i])
     contexts = collections.defaultdict(collections.Counter)
 
-    def spelled(word):
-        data = b"    " + (word if word == b"\n" else word + b" ")
+    def spelled(text):
+        data = b"    " + b" ".join(text)
         return [(data[i - 4 : i], data[i]) for i in range(4, len(data))]
 
-    for word, n in count.items():
-        for context, byte in spelled(word):
+    for i in train:
+        for context, byte in spelled(split[i]):
             for k in range(5):
-                contexts[context[4 - k :]][byte] += n
+                contexts[context[4 - k :]][byte] += 1
 
+    @functools.cache
     def chance(context, byte):
         out, excluded = 1.0, set()
         for k in range(4, -1, -1):
@@ -143,7 +147,16 @@ def test_byte_model_equals_a_plain_trie(docs, rows, monkeypatch):
         w = split[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(count[x] > 0 for x in w), tokens)
         assert math.isclose(r.base_score, sum(math.log10((count[x] + 0.5) / scale) for x in w), rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(chance(*s)) for x in w for s in spelled(x)), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(chance(*s)) for s in spelled(w)), rel_tol=1e-9)
+
+
+def test_byte_model_prefers_the_usual_word_order(spark):
+    fluent = "the bank settles every payment in the order of arrival"
+    shuffled = "arrival payment of the settles in order bank every the"
+    table = [*((i, fluent, True) for i in range(20)), (90, fluent, False), (91, shuffled, False)]
+    got = {r.doc_id: r for r in ppm.score_texts(spark.createDataFrame(table, "doc_id long, text string, train boolean")).collect()}
+    assert math.isclose(got[90].base_score, got[91].base_score)
+    assert got[90].score > got[91].score + 1
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")

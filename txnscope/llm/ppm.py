@@ -1,16 +1,16 @@
 """Language-model scores by prediction by partial matching over bytes.
 
 A text is spelled as its words in lower case, each closed by a space, and one
-end mark. Every byte is predicted from the ORDER bytes before it within its word:
-if the training texts never continued that context with the byte, the model
-escapes to the context one byte shorter, and so on down to none and then to equal
-chances. The chance of an escape follows the number of different continuations
-(method C), and bytes that a longer context offered are excluded below it.
-
-Contexts begin anew at each word, so a word has one code length wherever it
-stands. The trie is a set of tables, one for each context length, grown from the
-word counts of all training texts; each different word is priced once, against
-only those trie rows that it needs, and the price is brought to the documents.
+end mark. Every byte is predicted from the ORDER bytes before it, across word
+boundaries: if the training texts never continued that context with the byte, the
+model escapes to the context one byte shorter, and so on down to none and then to
+equal chances. The chance of an escape follows the number of different
+continuations (method C), and bytes that a longer context offered are excluded
+below it.
+
+A byte and its context make a window. The trie is a set of tables, one for each
+context length, grown from the window counts of all training texts; each different
+window is priced once, and a text has the sum over all its places.
 """
 
 from __future__ import annotations
@@ -28,30 +28,48 @@ from txnscope.llm.text import read_words, slices
 from txnscope.workspace import materialize
 
 ORDER = 4
-#: The end of a text, as a word; no word holds white space.
+#: The end of a text, as a word and as a byte; no word holds white space.
 END = "\n"
-#: Frequent words, at most so many, whose prices every task knows; the others are joined.
-KNOWN_WORDS = 200_000
-#: Different words that are priced together in one group.
-GROUP_WORDS = 150_000
+#: Frequent words and windows, at most so many, that every task knows; the others are joined.
+KNOWN_WORDS, KNOWN_WINDOWS = 200_000, 1_000_000
+#: Places of the running text whose windows are in memory together.
+PLACES = 4_000_000
 
+#: No UTF-8 text holds this byte.
+_MARK = 0xFF
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-def letter_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte to predict: it and the ORDER bytes before it as one number, and its word.
 
-    The byte to predict is the lowest of the number. Before a word stand spaces.
+def running_windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte to predict: it and the ORDER bytes before it as one number, and its text.
+
+    The byte to predict is the lowest of the number. Before a text stand spaces.
     """
-    pad = " " * ORDER
-    data = np.frombuffer((pad + (" " + pad).join(words) + " ").encode(), np.uint8)
-    size = np.array([len(w.encode()) for w in words], np.int64)
-    first = ORDER + np.cumsum(size + ORDER + 1) - (size + ORDER + 1)
-    count = size + np.array([w != END for w in words])  # the end mark needs no space after it
-    owner = np.repeat(np.arange(len(words)), count)
-    place = np.arange(len(owner)) + np.repeat(first - (np.cumsum(count) - count), count)
-    window = np.zeros(len(owner), np.int64)
-    for back in range(ORDER, -1, -1):
-        window = window << 8 | data[place - back]
-    return window, owner
+    closed = pc.binary_join_element_wise(texts.cast(pa.binary()), bytes([32, _MARK]), b"")
+    data = np.frombuffer(b"".join(closed.to_pylist()), np.uint8)
+    space = _SPACE[data]
+    # White space after white space or at the start of a text is no byte of its own.
+    drop = space.copy()
+    drop[1:] &= space[:-1] | (data[:-1] == _MARK)
+    data = np.where(space, np.uint8(32), data)[~drop]
+    ends = np.flatnonzero(data == _MARK)
+    data[ends] = ord(END)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    owner = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=-1))
+    for first in range(0, len(data), PLACES):
+        last = min(first + PLACES, len(data))
+        near = starts[(starts > first - ORDER) & (starts < last)] - first
+        window = np.zeros(last - first, np.int64)
+        for back in range(ORDER, -1, -1):
+            byte = np.full(last - first, 32, np.uint8)
+            skip = max(0, back - first)
+            byte[skip:] = data[first + skip - back : last - back]
+            for k in range(back):
+                at = near + k
+                byte[at[(at >= 0) & (at < len(byte))]] = 32
+            window <<= 8
+            window |= byte
+        yield window, owner[first:last]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -76,37 +94,30 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.union(ends).groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
-def _windows(words: DataFrame, weight: str | None) -> DataFrame:
-    """Distinct windows of the words of each group, or all with their summed ``weight``."""
+def count_windows(docs: DataFrame) -> DataFrame:
+    """window, ``n`` (in training texts) and ``total`` (in all) of ``docs`` (text, train)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            window, owner = letter_windows(batch.column("word").to_pylist())
-            if weight:
-                found, at = np.unique(window, return_inverse=True)
-                n = np.bincount(at, batch.column(weight).to_numpy()[owner], len(found)).astype(np.int64)
-                columns = [found, n]
-            else:
-                group = batch.column("part").to_numpy()[owner]
-                # Windows take 40 bits, the group the bits above.
-                both = np.unique(group << 8 * (ORDER + 1) | window)
-                columns = [both & (1 << 8 * (ORDER + 1)) - 1, both >> 8 * (ORDER + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "v"])
-
-    return words.mapInArrow(run, "window long, v long")
-
-
-def trie(words: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+            for part in slices(batch, "text"):
+                train = part.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
+                for window, owner in running_windows(pc.ascii_lower(pc.fill_null(part.column("text"), ""))):
+                    found, total = np.unique(window << 1 | train[owner], return_counts=True)
+                    columns = [found >> 1, total * (found & 1), total]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "n", "total"])
+
+    counted = docs.select("text", "train").mapInArrow(run, "window long, n long, total long")
+    return counted.groupBy("window").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def trie(windows: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
     """For each context length from 0: counts of (context, byte), and of the contexts.
 
     ``gram`` holds a context and, lowest, the byte after it. A context has the sum
     of its counts, the number of different bytes, and the sum of what these
     bytes count in the context one shorter, which is excluded there.
     """
-    events = _windows(words.where("n > 0").select("word", "n"), "n").groupBy("window").agg(F.sum("v").alias("n"))
-    grams = [materialize(events.withColumnRenamed("window", "gram"))]
+    grams = [materialize(windows.where("n > 0").select(F.col("window").alias("gram"), "n"))]
     for order in range(ORDER - 1, -1, -1):
         short = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
         grams.insert(0, materialize(grams[0].groupBy(short.alias("gram")).agg(F.sum("n").alias("n"))))
@@ -159,35 +170,11 @@ def window_prices(windows: DataFrame, levels: list[tuple[DataFrame, DataFrame]])
     return state.select("window", (F.col("price") + equal).alias("price"))
 
 
-def price_words(words: DataFrame) -> DataFrame:
-    """``words`` (word, n, total) with ``price``, the log10 probability of each word's bytes."""
-    levels = trie(words)
-    groups = max(1, math.ceil(words.count() / GROUP_WORDS))
-    words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(groups)))
-    needed = materialize(_windows(words.select("word", "part"), None).distinct())
-    prices = window_prices(needed.select("window").distinct(), levels)
-    fetched = needed.join(prices, "window").select(F.col("v").alias("part"), "window", "price")
-
-    def price(left: pa.Table, right: pa.Table) -> pa.Table:
-        order = np.argsort(right.column("window").to_numpy())
-        known = right.column("window").to_numpy()[order]
-        value = right.column("price").to_numpy()[order]
-        window, owner = letter_windows(left.column("word").to_pylist())
-        total = np.bincount(owner, value[np.searchsorted(known, window)], left.num_rows)
-        return left.select(["word", "n", "total"]).append_column("price", pa.array(total))
-
-    return (
-        words.groupBy("part")
-        .cogroup(fetched.groupBy("part"))
-        .applyInArrow(price, "word string, n long, total long, price double")
-    )
-
-
-def _cut(words: DataFrame) -> int:
-    """The power of two from which on at most KNOWN_WORDS words are as frequent."""
+def _cut(counted: DataFrame, room: int) -> int:
+    """The power of two from which on at most ``room`` rows have such a total."""
     power = F.floor(F.log2("total")).cast("int").alias("power")
-    room, cut = KNOWN_WORDS, 1 << 62
-    for row in words.groupBy(power).count().orderBy(F.desc("power")).collect():  # 63 rows at most
+    cut = 1 << 62
+    for row in counted.groupBy(power).count().orderBy(F.desc("power")).collect():  # 63 rows at most
         room -= row["count"]
         if room < 0:
             break
@@ -206,19 +193,38 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training texts), train_tokens, base_score and score.
     """
     docs = docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train"))
-    words = materialize(price_words(materialize(count_words(docs))))
+    words = materialize(count_words(docs))
+    windows = materialize(count_windows(docs))
+    priced = materialize(window_prices(windows.select("window"), trie(windows)).join(windows, "window"))
     sums = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     tokens, scale = sums.n or 0, (sums.n or 0) + 0.5 * (sums.kinds + 1)
-    often = words.where(F.col("total") >= _cut(words)).collect()
+    often = words.where(F.col("total") >= _cut(words, KNOWN_WORDS)).collect()
     known = {r.word: i for i, r in enumerate(often)}
     counts = np.array([r.n for r in often], np.int64)
-    prices = np.array([r.price for r in often])
+    table = priced.where(F.col("total") >= _cut(priced, KNOWN_WINDOWS)).select("window", "price").toArrow()
+    table = table.sort_by("window")
+    # The last entry is no window, so that every search ends at one.
+    usual = np.append(table.column("window").to_numpy(), np.int64(-1))
+    prices = np.append(table.column("price").to_numpy(), 0.0)
+
+    def price(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Summed prices of the usual windows of each text, and its other windows."""
+        total, rest = np.zeros(len(texts)), []
+        for window, owner in running_windows(texts):
+            at = np.searchsorted(usual[:-1], window)
+            here = usual[at] == window
+            total += np.bincount(owner, np.where(here, prices[at], 0.0), len(texts))
+            rest.append((owner[~here], window[~here]))
+        owner, window = (np.concatenate(c) for c in zip(*rest, strict=True))
+        by = np.searchsorted(owner, np.arange(len(texts) + 1))
+        return total, pa.ListArray.from_arrays(pa.array(by, pa.int32()), pa.array(window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.log10((counts + 0.5) / scale)
         for batch in batches:
             for part in slices(batch, "text"):
-                read = read_words(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
+                texts = pc.ascii_lower(pc.fill_null(part.column("text"), ""))
+                read, (priced_here, unusual) = read_words(texts), price(texts)
                 found = np.array([known.get(w, -1) for w in read.unique.to_pylist()], np.int64)[read.codes]
                 owner = np.repeat(np.arange(part.num_rows), np.diff(read.bounds))
                 here = found >= 0
@@ -238,10 +244,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     [
                         part.column("doc_id"), part.column("train"), part.column("row"),
                         pa.array(np.diff(read.bounds)),
-                        total(counts[at] > 0), total(base[at]), total(prices[at]),
-                        pa.ListArray.from_arrays(pa.array(by, pa.int32()), entries),
+                        total(counts[at] > 0), total(base[at]), pa.array(priced_here),
+                        pa.ListArray.from_arrays(pa.array(by, pa.int32()), entries), unusual,
                     ],
-                    names=["doc_id", "train", "row", "words", "known", "base", "price", "rare"],
+                    names=["doc_id", "train", "row", "words", "known", "base", "price", "rare", "unusual"],
                 )
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
@@ -250,28 +256,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
         numbered.mapInArrow(
             run,
             f"doc_id {kind}, train boolean, row long, words long, known double, base double, price double, "
-            "rare array<struct<word: string, times: long>>",
+            "rare array<struct<word: string, times: long>>, unusual array<long>",
         )
     )
     rest = parts.select("row", F.inline("rare")).join(words, "word")
     rest = rest.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(scale))).alias("more_base"),
-        F.sum(F.col("times") * F.col("price")).alias("more_price"),
     )
+    others = parts.select("row", F.explode("unusual").alias("window")).join(priced, "window")
+    others = others.groupBy("row").agg(F.sum("price").alias("more_price"))
     end = words.where(F.col("word") == END).first()
-    ended, end_price = (end.n, end.price) if end else (0, 0.0)
+    ended = end.n if end else 0
     end_base = math.log10((ended + 0.5) / scale)
 
     def both(name: str, last: float):
         return F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) + F.lit(last)
 
-    return parts.drop("rare").join(rest, "row", "left").select(
+    parts = parts.drop("rare", "unusual").join(rest, "row", "left").join(others, "row", "left")
+    return parts.select(
         "doc_id",
         "train",
         (F.col("words") + 1).alias("n_tokens"),
         both("known", int(ended > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         both("base", end_base).alias("base_score"),
-        both("price", end_price).alias("score"),
+        both("price", 0.0).alias("score"),
     )
