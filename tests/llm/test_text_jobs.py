@@ -282,6 +282,16 @@ def test_main_text_of_pages(spark):
     assert (got[2], got[3], got[4]) == ("", "open", "a < b")
 
 
+def test_path_scores_find_the_story_beside_article_tags():
+    story = "<p>" + "Banks settle payments in batches, and each batch is checked twice; sums are compared. " * 5 + "</p>"
+    cards = "<article><h2><a href=x>Read about cards</a></h2></article>" * 4
+    text = html_text.main_text(f"<body>{cards}<div class=story><h1>How it works</h1>{story * 3}</div></body>")
+    assert text.startswith("How it works\nBanks") and text.count("\n") == 3 and "cards" not in text
+    links = "<ul><li><a href=x>Other news</a><li><a href=y>More of it</a></ul>"
+    text = html_text.main_text(f"<article><h1>How it works</h1>{story * 3}{links}</article>")
+    assert text.startswith("How it works\nBanks") and text.count("\n") == 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(none).isEmpty()

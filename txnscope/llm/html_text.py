@@ -150,9 +150,6 @@ def content_blocks(found: list[Block]) -> list[Block]:
     score = np.sqrt((spread[0] + 1) * (spread[1] + 1)) - 1
     linked = np.bincount(of, [b.linked for b in found]) / np.bincount(of, [len(b.text) for b in found])
     good = (score >= THRESHOLD * score.max()) & (linked <= 0.5)
-    article = [any(x.split(".")[0] == "article" for x in path) for path in numbers]
-    if any(article):  # a marked article is taken as a whole, and nothing beside it
-        good = np.array(article)
     return [b for b, path in zip(found, of, strict=True) if good[path]]
 
 
