@@ -1,5 +1,6 @@
 """The text jobs against plain versions of what they compute, on rows made up for the tests."""
 
+import base64
 import collections
 import functools
 import itertools
@@ -213,6 +214,22 @@ def test_word_statistics_equal_a_plain_count(docs, rows):
     assert verdict == [False, True, False]
 
 
+def test_the_last_chunk_of_a_text_is_judged_too():
+    rng = random.Random(2)
+    compressor = compression.zstandard.ZstdCompressor(level=compression.LEVEL)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    vocabulary = ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(700)]
+    plain = " ".join(rng.choices(vocabulary, k=4000)).encode()
+    # Encoded random data made up for the test.
+    junk = base64.b64encode(rng.randbytes(3060))
+    for full in (1, 2):
+        size = full * compression.CHUNK_BYTES
+        assert compression.within_bands(plain[: size + 4080], compressor)[1:] == (0.0, True)
+        ratio, bad, kept = compression.within_bands(plain[:size] + junk, compressor)
+        assert compression.in_band(ratio, size + 4080)
+        assert (bad, kept) == (4080 / (size + 4080), False)
+
+
 def test_secrets_by_pattern_and_by_network(docs):
     # Made-up credentials.
     text = 'é password = "hunter22" AKIA' + "A1" * 10 + " token: abc x 0123456789abcdef01234567 api_key=short"

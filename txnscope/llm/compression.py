@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from txnscope.llm.text import map_texts, read_words
 
 LEVEL = 3
-#: From this many bytes on: smallest and largest accepted ratio of the whole text.
-DOCUMENT_BANDS = (
+#: From this many bytes on: smallest and largest accepted ratio of a text or chunk.
+BANDS = (
     (0, 0.0, 9.0),
     (64, 0.40, 1.30),
     (128, 0.38, 1.10),
@@ -29,9 +29,9 @@ DOCUMENT_BANDS = (
     (16384, 0.30, 0.70),
     (131072, 0.25, 0.70),
 )
-#: Each full chunk of so many bytes has a band of its own; a text is rejected
-#: when more than this share of its chunks lies outside.
-CHUNK_BYTES, CHUNK_BAND, MAX_BAD_CHUNKS = 4096, (0.33, 0.72), 0.2
+#: A text is judged in chunks of so many bytes, the last one as long as it is, and
+#: rejected when more than this share of its bytes is in chunks outside their band.
+CHUNK_BYTES, MAX_BAD_SHARE = 4096, 0.2
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, REPEAT_WORDS, MAX_REPEATED_PERCENT = 20, 8, 30
@@ -71,21 +71,27 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def in_band(ratio: float, size: int) -> bool:
+    """Whether ``size`` bytes may compress to ``ratio``."""
+    low, high = next(b[1:] for b in reversed(BANDS) if size >= b[0])
+    return low <= ratio <= high
+
+
 def within_bands(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of chunks outside their band, and the verdict."""
+    """Ratio of the whole text, share of its bytes in chunks outside their band, and the verdict."""
     if not data:
         return 1.0, 0.0, True
     ratio = len(compressor.compress(data)) / len(data)
-    low, high = next(b[1:] for b in reversed(DOCUMENT_BANDS) if len(data) >= b[0])
-    view, full = memoryview(data), len(data) // CHUNK_BYTES
-    bad = 0
-    if full > 1:
-        for i in range(full):
-            chunk = view[i * CHUNK_BYTES : (i + 1) * CHUNK_BYTES]
-            part = len(compressor.compress(chunk)) / CHUNK_BYTES
-            bad += not CHUNK_BAND[0] <= part <= CHUNK_BAND[1]
-    share = bad / full if full > 1 else 0.0
-    return ratio, share, low <= ratio <= high and share <= MAX_BAD_CHUNKS
+    good = in_band(ratio, len(data))
+    if len(data) <= CHUNK_BYTES:  # the text is its only chunk
+        return ratio, float(not good), good
+    view, bad = memoryview(data), 0
+    for start in range(0, len(data), CHUNK_BYTES):
+        chunk = view[start : start + CHUNK_BYTES]
+        if not in_band(len(compressor.compress(chunk)) / len(chunk), len(chunk)):
+            bad += len(chunk)
+    share = bad / len(data)
+    return ratio, share, good and share <= MAX_BAD_SHARE
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
