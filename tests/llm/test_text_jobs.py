@@ -248,6 +248,15 @@ def test_secrets_by_pattern_and_by_network(docs):
     assert secret_spans.train([]) is None
 
 
+def test_every_long_run_is_a_candidate_for_the_network():
+    # Made-up credentials.
+    half, rest, letters = "0123456789abcdef" * 2, ".Zk3vQp9LmX7tRw2B", "qWzRtYpLkJhGfDsX"
+    text = f"use {half}{rest} or {letters}, not password = {letters}{half} nor short"
+    found = secret_spans.candidates(text, secret_spans.pattern_spans(text))
+    assert [text[slice(*c)] for c in found] == [rest, letters]
+    assert [secret_spans.whole_run(text, *c) for c in found] == [False, True]
+
+
 def test_toxicity_ignores_who_is_named(spark):
     rng = random.Random(5)
     # Made-up labelled texts: the insult decides, but one group is named mostly in toxic ones.

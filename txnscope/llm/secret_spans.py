@@ -1,8 +1,8 @@
 """Secret scan: fixed patterns plus a character network over every other candidate.
 
 The patterns find assignments (``password = ...``), access key ids and long
-hexadecimal strings. Any other run of token characters that holds a digit and is
-long enough is a candidate; a small convolutional network in numpy reads the
+hexadecimal strings. Any other run of token characters that is long enough is a
+candidate, and so is what a pattern leaves of a run; a small convolutional network in numpy reads the
 candidate with the characters around it and says how likely it is a secret.
 
 The network learns from labelled findings: pattern matches are secrets, other
@@ -33,9 +33,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
 MIN_ASSIGNED, MIN_CANDIDATE = 6, 16
 
-_DIGITS = re.compile(r"[0-9]+")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]*")
-_TOKEN_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-")
+_RUN = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{MIN_CANDIDATE},}}")
 
 BEFORE, BODY, AFTER = 20, 40, 8
 WIDTH = BEFORE + BODY + AFTER
@@ -61,20 +59,27 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Whole runs of token characters with a digit, apart from the spans of ``taken``."""
-    out, end = [], 0
-    for digits in _DIGITS.finditer(text):
-        if digits.start() < end:
-            continue
-        start = digits.start()
-        while start > end and text[start - 1] in _TOKEN_CHARS:
-            start -= 1
-        end = _TOKEN.match(text, digits.end()).end()
-        if end - start >= MIN_CANDIDATE and not any(s < end and start < e for _, s, e in taken):
+    """Runs of token characters without the spans of ``taken``, which are ordered by start."""
+    out, done, i = [], 0, 0
+    for run in _RUN.finditer(text):
+        start, end = max(run.start(), done), run.end()
+        while i < len(taken) and taken[i][1] < end:
+            if taken[i][1] - start >= MIN_CANDIDATE:
+                out.append((start, taken[i][1]))
+            done = max(done, taken[i][2])
+            start = max(start, done)
+            i += 1
+        if end - start >= MIN_CANDIDATE:
             out.append((start, end))
     return out
 
 
+def whole_run(text: str, start: int, end: int) -> bool:
+    """Whether a candidate is a run of its own, not what a pattern left of one."""
+    run = _RUN.match(text, start)
+    return run is not None and run.end() == end
+
+
 def windows(text: str, start: int, end: int) -> list[str]:
     """The candidate with its context; a long one in overlapping parts, each with it."""
     before = text[max(0, start - BEFORE) : start].rjust(BEFORE)
@@ -202,14 +207,14 @@ def train(findings: list[tuple[str, int]], seed: int = 7, epochs: int = 10) -> C
 
 
 def made_secrets(rng: np.random.Generator, n: int) -> list[str]:
-    """Random strings over the alphabets of common keys."""
+    """Random strings over the alphabets of common keys, short ones more often: they are harder to tell."""
     lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
     alphabets = ("0123456789abcdef", lower + lower.upper() + digits, lower.upper() + digits,
                  lower + lower.upper() + digits + "+/", lower + digits)
     out = []
     for i in range(n):
         chars = list(alphabets[i % len(alphabets)])
-        out.append("".join(rng.choice(chars, int(rng.integers(MIN_CANDIDATE, 48)))))
+        out.append("".join(rng.choice(chars, int(MIN_CANDIDATE * 3 ** rng.random()))))
     return out
 
 
@@ -230,7 +235,9 @@ def labelled_findings(docs: DataFrame, seed: int = 7) -> list[tuple[str, int]]:
                 if kind == "assign":
                     start = ASSIGN.match(text, start).start(1)
                 found.append({"window": windows(text, start, end)[0], "label": 1})
-            found += [{"window": windows(text, *c)[0], "label": 0} for c in candidates(text, taken)]
+            # The rest of a run beside a secret may be secret too, so it has no label.
+            plain = [c for c in candidates(text, taken) if whole_run(text, *c)]
+            found += [{"window": windows(text, *c)[0], "label": 0} for c in plain]
             return found
 
         return lambda texts: [[one(t) for t in texts.to_pylist()]]
@@ -252,7 +259,7 @@ def labelled_findings(docs: DataFrame, seed: int = 7) -> list[tuple[str, int]]:
         plain[int(rng.integers(len(plain)))][:BEFORE] + w[BEFORE:] if i % 2 else w
         for i, w in enumerate(secret)
     ]
-    for s in made_secrets(rng, max(200, len(plain) // 4)):
+    for s in made_secrets(rng, max(1000, len(plain))):
         near = plain[int(rng.integers(len(plain)))]
         swap.append(near[:BEFORE] + s[:BODY].ljust(BODY) + near[BEFORE + BODY :])
     return [(w, 0) for w in plain] + [(w, 1) for w in swap]
