@@ -318,6 +318,17 @@ def test_path_scores_find_the_story_beside_article_tags():
     assert text.startswith("How it works\nBanks") and text.count("\n") == 3
 
 
+def test_long_text_stays_under_any_class_name():
+    story = "<p>" + "Banks settle payments in batches, and each batch is checked twice; sums are compared. " * 5 + "</p>"
+    text = html_text.main_text(
+        "<div class='sidebar'>Buy a phone today, it is cheap.</div><div class='content no-sidebar'><article>"
+        f"<header class='entry-header'><h1>How it works</h1></header>{story * 3}"
+        f"<section id='related-work'><h2>Earlier work</h2>{story * 2}</section></article></div>"
+    )
+    lines = text.split("\n")
+    assert len(lines) == 7 and (lines[0], lines[4]) == ("How it works", "Earlier work")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(none).isEmpty()

@@ -6,6 +6,9 @@ article fills few paths with long, punctuated text. For each path the text
 length and the punctuation are summed over its blocks, as a ratio to the number
 of tags or blocks there. The ratios are smoothed along the page, fused into one
 score, and a threshold on it selects the paths whose blocks are content.
+
+Tags and names such as "sidebar" lower the score of what stands under them, the
+less the more long text they hold: a wrapper or a section may bear such a name.
 """
 
 from __future__ import annotations
@@ -37,14 +40,18 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-#: Regions that never hold the article.
-SKIPPED = frozenset("head nav footer aside form button select dialog menu".split())
+#: Controls and what is not shown; they never hold text of the article.
+SKIPPED = frozenset("head button select".split())
+#: Tags and, in a class, id or role, words under which an article seldom stands.
+DOUBTFUL = frozenset("nav footer aside form dialog menu".split())
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|footer|sidebar|aside|ads?|advert\w*|banner|"
+    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|footer|sidebar|aside|ads?|advert\w*|banner|"
     r"sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|"
     r"related|breadcrumbs?|comments?|disqus|contentinfo|complementary|search|dialog)(?:$|[\s_-])",
     re.I,
 )
+HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag of the key closes an open tag of the values that it cannot stand in.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -56,6 +63,10 @@ ENDS_PARAGRAPH = frozenset(
 )
 #: Share of the best path's score from which on a path is content.
 THRESHOLD = 0.1
+#: One block of so many characters frees a doubtful element from its lower score.
+LONG_TEXT = 1000
+#: Headings are short and still belong to the text below them.
+HEADING_WEIGHT = 3.0
 
 
 @dataclass
@@ -121,25 +132,55 @@ def blocks(page: str) -> list[Block]:
         if old is not None and not any(s[0] in ("table", "ul", "ol", "dl") for s in stack[old + 1 :]):
             del stack[old:]
         names = " ".join(next(filter(None, h), "") for h in _HINTS.findall(m[3])) if m[3] else ""
-        # Headers of an article belong to it; headers of the page do not.
-        skipped = tag in SKIPPED or (tag == "header" and not any(s[0] == "article" for s in stack))
-        if tag not in ("html", "body", "article", "main"):
-            skipped = skipped or bool(names and BOILERPLATE.search(names))
-        stack.append((tag, f"{tag}.{names}" if names else tag, skipped))
+        stack.append((tag, f"{tag}.{names}" if names else tag, tag in SKIPPED))
     add(page[place:])
     close_block()
     return out
 
 
+def doubtful(path: tuple[str, ...]) -> list[int]:
+    """Lengths of the starts of ``path`` that end in an element with a doubtful tag or name."""
+    found, in_section = [], False
+    heading = path[-1].partition(".")[0] in HEADINGS if path else False
+    for i, label in enumerate(path, 1):
+        tag, _, names = label.partition(".")
+        # The header of a section belongs to it, and the heading in any header may be the title.
+        header = not in_section and not heading and (tag == "header" or HEADER.search(names))
+        if tag in DOUBTFUL or header or BOILERPLATE.search(names):
+            found.append(i)
+        in_section = in_section or tag in ("article", "main", "section")
+    return found
+
+
+def path_weights(paths: list[tuple[str, ...]], squares: np.ndarray) -> np.ndarray:
+    """What the score of each path counts; ``squares`` has its summed squared block lengths.
+
+    The squares tell a few long blocks from many short ones with as much text.
+    """
+    under = [doubtful(p) for p in paths]
+    held: dict[tuple[str, ...], float] = {}
+    for path, starts, square in zip(paths, under, squares.tolist(), strict=True):
+        for i in starts:
+            held[path[:i]] = held.get(path[:i], 0.0) + square
+    out = np.ones(len(paths))
+    for k, (path, starts) in enumerate(zip(paths, under, strict=True)):
+        out[k] = min([1.0, *(held[path[:i]] / LONG_TEXT**2 for i in starts)])
+        tags = [label.partition(".")[0] for label in path]
+        if tags and tags[-1] in HEADINGS and ("header" not in tags or "article" in tags):
+            out[k] *= HEADING_WEIGHT
+    return out
+
+
 def content_blocks(found: list[Block]) -> list[Block]:
-    """The blocks on paths whose smoothed, fused ratios pass the threshold."""
+    """The blocks on paths whose smoothed, fused and weighted ratios pass the threshold."""
     found = [b for b in found if not b.hidden]
     if not found:
         return []
     numbers: dict[tuple[str, ...], int] = {}
     of = np.array([numbers.setdefault(b.path, len(numbers)) for b in found])
     count = np.bincount(of)
-    length = np.bincount(of, [len(b.text) - b.linked for b in found]) / count
+    own = np.array([len(b.text) - b.linked for b in found], float).clip(0)
+    length = np.bincount(of, own) / count
     points = np.bincount(of, [sum(map(b.text.count, _PUNCTUATION)) for b in found]) / count
     # Smoothing along the page: a path takes part in what stands next to its blocks.
     spread = []
@@ -148,8 +189,11 @@ def content_blocks(found: list[Block]) -> list[Block]:
         line = (line[:-2] + 2 * line[1:-1] + line[2:]) / 4
         spread.append(np.bincount(of, line) / count)
     score = np.sqrt((spread[0] + 1) * (spread[1] + 1)) - 1
+    score *= path_weights(list(numbers), np.bincount(of, own**2))
     linked = np.bincount(of, [b.linked for b in found]) / np.bincount(of, [len(b.text) for b in found])
-    good = (score >= THRESHOLD * score.max()) & (linked <= 0.5)
+    unlinked = linked <= 0.5
+    best = score[unlinked].max(initial=0.0)
+    good = (score >= THRESHOLD * best) & unlinked
     return [b for b, path in zip(found, of, strict=True) if good[path]]
 
 
