@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.llm import (
+    alignment,
     compression,
     contamination,
     html_text,
     packing,
+    periodic,
     ppm,
     repeats,
     secret_spans,
     simhash,
+    substrings,
     token_counts,
     toxicity,
 )
 from txnscope.llm.text import held_out
+from txnscope.workspace import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +128,44 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
         (~F.col("train")).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score",
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words of every document, the most periodic one, and what is left.
+
+    ``docs`` has doc_id and text. The hash over all runs takes one line for each:
+    start, length and period.
+    """
+    most = F.aggregate(
+        "runs",
+        F.lit(None).cast("struct<start: long, length: long, period: long>"),
+        # Runs come by start and period, so the first of equal ones stays.
+        lambda a, r: F.when(a.isNull() | (r.length * a.period > a.length * r.period), r).otherwise(a),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = periodic.collapse_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common their pairs are."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align_texts(_table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.count_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the byte strings that occur more than once."""
+    done = substrings.remove_repeated_strings(_table(spark, folder, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
