@@ -152,12 +152,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     groups = near_duplicates(docs, shingle, distance)
     first = groups.where("doc_id = component_id").select("doc_id")
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    return docs.where("doc_id is null").unionByName(kept)
 
 
 def crowds(nodes: DataFrame) -> DataFrame:
     """Edges (a, b) that join all fingerprints with a common neighbour at one bit."""
     ball = _longs([0, *(1 << i for i in range(BITS))])
+    # One small file may hold all fingerprints; each becomes 65 rows in its task.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = nodes.repartition(tasks, "node")
     around = nodes.select("node", F.explode(ball).alias("mask")).select(
         "node", F.expr("node ^ mask").alias("middle")
     )
