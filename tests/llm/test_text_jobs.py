@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -329,6 +330,42 @@ def test_long_text_stays_under_any_class_name():
     assert len(lines) == 7 and (lines[0], lines[4]) == ("How it works", "Earlier work")
 
 
+STORY = "<p>" + "Banks settle payments in batches, and each batch is checked twice; sums are compared. " * 5 + "</p>"
+
+
+@pytest.mark.parametrize("size", [300, 600, 1200])
+@pytest.mark.parametrize(
+    "element", ["<div id='comments'>{}</div>", "<footer>{}</footer>", "<div class='cookie-notice'>{}</div>", "<form>{}</form>"]
+)
+def test_length_frees_no_boilerplate(element, size):
+    rest = element.format("<p>" + ("I like this, really; it is fine. " * 40)[:size] + "</p>")
+    for page in (f"<article><h1>How it works</h1>{STORY * 3}</article>{rest}", f"<div><h2>How it works</h2>{STORY * 3}</div>{rest}"):
+        lines = html_text.main_text(f"<body>{page}</body>").split("\n")
+        assert len(lines) == 4 and "like" not in " ".join(lines)
+
+
+def test_whole_text_of_an_article():
+    """Short blocks stay, nothing splits a line but blocks, and attributes are read as browsers do."""
+    text = html_text.main_text(
+        f"<article><h1>Title</h1>{STORY}<pre>x = 1</pre><table><tr><td>5<td>Cat</table>{STORY}"
+        "<p data-t=it's>One<img src=x>two<br>three <script>x</script>four. <button>Buy</button>End.</p>"
+        "<p title=\"5\" tall\">Last one.</p></article>"
+    )
+    lines = text.split("\n")
+    assert lines[0] == "Title" and lines[2:5] == ["x = 1", "5", "Cat"]
+    assert lines[6:] == ["One two three four. End.", "Last one."]
+    page = f"<form id=page><ul class=menu><li><a href=x>Home</a></ul><h2>Title</h2>{STORY * 2}</form>"
+    assert html_text.main_text(page).startswith("Title\nBanks")
+
+
+def test_broken_markup_takes_time_in_proportion():
+    pages = ["<div>word " * 8000, "<p class='a'>words</p>" * 15_000 + "<p class='x>end", "<a b=\"" * 40_000, "<div>" * 8000 + "</b></p>" * 8000]
+    start = time.process_time()
+    for page in pages:
+        html_text.main_text(page)
+    assert time.process_time() - start < 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(none).isEmpty()

@@ -7,15 +7,19 @@ length and the punctuation are summed over its blocks, as a ratio to the number
 of tags or blocks there. The ratios are smoothed along the page, fused into one
 score, and a threshold on it selects the paths whose blocks are content.
 
-Tags and names such as "sidebar" lower the score of what stands under them, the
-less the more long text they hold: a wrapper or a section may bear such a name.
+Tags and names such as "sidebar" put what stands under them in doubt, however
+long it is. What else the page shows can clear them: a wrapper or a section of the
+article may bear such a name. Short blocks amid the selected ones, such as table
+cells or lines of code, belong to the text as well.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,35 +27,45 @@ from pyspark.sql import functions as F
 
 from txnscope.llm.text import map_texts
 
-#: Matched where a "<" stands; one that starts no markup is text.
+#: Matched where a "<" stands; one that starts no markup is text. A quote opens a value only after "=".
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""",
     re.DOTALL,
 )
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HINTS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PUNCTUATION = ".,;:!?…。，、；：！？"
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 #: Tags inside a line of text; every other tag starts a new block.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 #: Controls and what is not shown; they never hold text of the article.
 SKIPPED = frozenset("head button select".split())
-#: Tags and, in a class, id or role, words under which an article seldom stands.
-DOUBTFUL = frozenset("nav footer aside form dialog menu".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|footer|sidebar|aside|ads?|advert\w*|banner|"
-    r"sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|"
-    r"related|breadcrumbs?|comments?|disqus|contentinfo|complementary|search|dialog)(?:$|[\s_-])",
+#: What parts of a line as white space does.
+SPACE = (VOID - {"hr", "wbr"}) | RAW | SKIPPED
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: What a tag, or a word of a class, id or role, says about an element. What is foreign to any
+#: article is only cleared by the page's title inside.
+FOREIGN = re.compile(
+    r"footers?|forms?|notices?|cookies?|consent|ads?|advert\w*|sponsor\w*|newsletter|subscribe|"
+    r"comments?|disqus|contentinfo|breadcrumbs?",
     re.I,
 )
-HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What stands beside an article; the main path inside clears it, since wrappers bear such names.
+BESIDE = re.compile(r"nav|navbar|navigation|menu|sidebar|aside|popup|modal|complementary|dialog", re.I)
+#: Sections of an article bear these too; text like the article's own clears them.
+PART = re.compile(r"related|search|share|social|promo\w*|banner", re.I)
+HEADER = re.compile(r"header", re.I)
+DOUBTS = (FOREIGN, BESIDE, PART, HEADER)
+#: A word after one of these says what the element has or lacks, not what it is.
+_ABOUT = frozenset("no not has with without hide show".split())
+
 #: A start tag of the key closes an open tag of the values that it cannot stand in.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -61,46 +75,69 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr main nav ol p pre section table ul".split()
 )
+#: Tags inside which an outer paragraph, cell or list item is not closed.
+_SCOPES = frozenset("table ul ol dl".split())
 #: Share of the best path's score from which on a path is content.
 THRESHOLD = 0.1
-#: One block of so many characters frees a doubtful element from its lower score.
-LONG_TEXT = 1000
 #: Headings are short and still belong to the text below them.
 HEADING_WEIGHT = 3.0
+#: Share of the main path's score that clears a part of the article with a doubtful name.
+LIKE_MAIN = 0.5
 
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
-    hidden: bool
 
 
-def blocks(page: str) -> list[Block]:
-    """The text blocks of ``page`` in order, each with its path of tags and classes."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, label in the path, in a skipped region
+@dataclass
+class Page:
+    """The blocks of a page in order, and the tree of paths they stand in; path 0 is the root."""
+
+    blocks: list[Block] = field(default_factory=list)
+    parents: list[int] = field(default_factory=lambda: [0])
+    tags: list[str] = field(default_factory=lambda: [""])
+    names: list[str] = field(default_factory=lambda: [""])
+
+
+def read_page(page: str) -> Page:
+    """The text blocks of ``page``; its work grows with the length of the page only."""
+    out = Page()
+    known: dict[tuple[int, str, str], int] = {}
+    stack: list[tuple[str, int]] = []  # tag, path
+    open_at: dict[str, list[int]] = defaultdict(list)  # places of each tag in the stack
+    scopes: list[int] = []
+    skipped = 0
     words: list[str] = []
-    linked = 0
+    linked = block_path = 0
 
     def close_block() -> None:
         nonlocal words, linked
-        if not words:
-            return
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            path = tuple(label for tag, label, _ in stack if tag not in INLINE)
-            out.append(Block(path, text, linked, any(s[2] for s in stack)))
+            out.blocks.append(Block(block_path, text, linked))
         words, linked = [], 0
 
     def add(text: str) -> None:
-        nonlocal linked
-        if text:
+        nonlocal linked, block_path
+        if text and not skipped:
+            if not words:
+                block_path = next((p for t, p in reversed(stack) if t not in INLINE), 0)
             words.append(text)
-            if any(s[0] == "a" for s in stack):
+            if open_at["a"]:
                 linked += len(text)
 
+    def close_from(place: int) -> None:
+        nonlocal skipped
+        for tag, _ in stack[place:]:
+            open_at[tag].pop()
+            skipped -= tag in SKIPPED
+        del stack[place:]
+        while scopes and scopes[-1] >= place:
+            scopes.pop()
+
     place, at = 0, page.find("<")
     while at >= 0:
         m = _MARKUP.match(page, at)
@@ -113,93 +150,136 @@ def blocks(page: str) -> list[Block]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag in SPACE:
+            if words:
+                words.append(" ")
+        elif tag not in INLINE and not skipped:
             close_block()
         if m[1]:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if opened is not None:
-                del stack[opened:]
+            if open_at[tag]:
+                close_from(open_at[tag][-1])
             continue
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, place)
+            end = re.compile(rf"</{tag}\s*>", re.I).search(page, place)
             place = end.end() if end else len(page)
             at = page.find("<", place)
             continue
+        ended = ("p",) if tag in ENDS_PARAGRAPH else CLOSES.get(tag, ())
+        within = scopes[-1] if scopes else -1
+        old = [i for t in ended for i in open_at[t][-1:] if i > within]
+        if old:
+            close_from(min(old))
         if tag in VOID:
             continue
-        ended = ("p",) if tag in ENDS_PARAGRAPH else CLOSES.get(tag, ())
-        old = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ended), None)
-        if old is not None and not any(s[0] in ("table", "ul", "ol", "dl") for s in stack[old + 1 :]):
-            del stack[old:]
-        names = " ".join(next(filter(None, h), "") for h in _HINTS.findall(m[3])) if m[3] else ""
-        stack.append((tag, f"{tag}.{names}" if names else tag, tag in SKIPPED))
+        names = ""
+        if m[3] and tag not in ("html", "body"):
+            names = " ".join(next(filter(None, h), "") for h in _HINTS.findall(m[3]))
+        parent = stack[-1][1] if stack else 0
+        path = parent
+        if tag not in INLINE:
+            path = known.setdefault((parent, tag, names), len(out.parents))
+            if path == len(out.parents):
+                out.parents.append(parent)
+                out.tags.append(tag)
+                out.names.append(names)
+        if tag in _SCOPES:
+            scopes.append(len(stack))
+        open_at[tag].append(len(stack))
+        skipped += tag in SKIPPED
+        stack.append((tag, path))
     add(page[place:])
     close_block()
     return out
 
 
-def doubtful(path: tuple[str, ...]) -> list[int]:
-    """Lengths of the starts of ``path`` that end in an element with a doubtful tag or name."""
-    found, in_section = [], False
-    heading = path[-1].partition(".")[0] in HEADINGS if path else False
-    for i, label in enumerate(path, 1):
-        tag, _, names = label.partition(".")
-        # The header of a section belongs to it, and the heading in any header may be the title.
-        header = not in_section and not heading and (tag == "header" or HEADER.search(names))
-        if tag in DOUBTFUL or header or BOILERPLATE.search(names):
-            found.append(i)
-        in_section = in_section or tag in ("article", "main", "section")
+@functools.lru_cache(maxsize=10_000)
+def doubt_of(tag: str, names: str) -> re.Pattern | None:
+    """The first of DOUBTS that an element's tag or a word of its names is of."""
+    words = re.split(r"[\s_-]+", names)
+    said = [tag, *(w for before, w in zip(["", *words], words) if before.lower() not in _ABOUT)]
+    return next((kind for kind in DOUBTS if any(map(kind.fullmatch, said))), None)
+
+
+def _holders(page: Page, paths: list[int]) -> set[int]:
+    """``paths`` and all paths above them."""
+    found = {0}
+    for path in paths:
+        while path not in found:
+            found.add(path)
+            path = page.parents[path]
     return found
 
 
-def path_weights(paths: list[tuple[str, ...]], squares: np.ndarray) -> np.ndarray:
-    """What the score of each path counts; ``squares`` has its summed squared block lengths.
+def doubted(page: Page, used: list[int], score: np.ndarray, amount: np.ndarray) -> list[bool]:
+    """For each path of the page whether an element named as boilerplate holds it.
 
-    The squares tell a few long blocks from many short ones with as much text.
+    ``used`` are the paths with text of their own, ``score`` their scores and
+    ``amount`` how much text they have. Of text beside an article twice as much
+    is needed to make it the main path, and foreign text never is.
     """
-    under = [doubtful(p) for p in paths]
-    held: dict[tuple[str, ...], float] = {}
-    for path, starts, square in zip(paths, under, squares.tolist(), strict=True):
-        for i in starts:
-            held[path[:i]] = held.get(path[:i], 0.0) + square
-    out = np.ones(len(paths))
-    for k, (path, starts) in enumerate(zip(paths, under, strict=True)):
-        out[k] = min([1.0, *(held[path[:i]] / LONG_TEXT**2 for i in starts)])
-        tags = [label.partition(".")[0] for label in path]
-        if tags and tags[-1] in HEADINGS and ("header" not in tags or "article" in tags):
-            out[k] *= HEADING_WEIGHT
-    return out
+    n, parents, tags = len(page.parents), page.parents, page.tags
+    section, kinds, weight = [False] * n, [None] * n, [1.0] * n
+    for i in range(1, n):
+        section[i] = section[parents[i]] or tags[i] in ("article", "main", "section")
+        kind = doubt_of(tags[i], page.names[i])
+        # The header of a section belongs to it.
+        kinds[i] = None if kind is HEADER and section[parents[i]] else kind
+        weight[i] = min(weight[parents[i]], {FOREIGN: 0.0, BESIDE: 0.5}.get(kind, 1.0))
+    main = int((np.array([weight[i] for i in used]) * amount).argmax())
+    heading = next((i for i in range(n) if tags[i] in HEADINGS), 0)
+    title = next((i for i in range(n) if tags[i] == "h1"), 0)
+    titled = _holders(page, [title, *(i for i in range(n) if tags[i] == "main")])
+    like = _holders(page, [i for i, s in zip(used, score.tolist(), strict=True) if s >= LIKE_MAIN * score[main]])
+    cleared = {FOREIGN: titled, BESIDE: titled | _holders(page, [used[main]]), PART: like, HEADER: like}
+    # Some pages are one form; without a title of the first rank the first heading tells.
+    around = _holders(page, [] if title else [heading])
+    out, in_header = [False] * n, [False] * n
+    for i in range(1, n):
+        kind, up = kinds[i], parents[i]
+        bad = kind is not None and i not in cleared[kind] and not (tags[i] == "form" and i in around)
+        in_header[i] = in_header[up] or (bad and kind is HEADER)
+        out[i] = out[up] or (bad and kind is not HEADER)
+    # The heading in any header may be the title.
+    return [o or (h and t not in HEADINGS) for o, h, t in zip(out, in_header, tags, strict=True)]
 
 
-def content_blocks(found: list[Block]) -> list[Block]:
-    """The blocks on paths whose smoothed, fused and weighted ratios pass the threshold."""
-    found = [b for b in found if not b.hidden]
+def content_blocks(page: Page) -> list[Block]:
+    """The blocks on paths whose smoothed, fused ratios pass the threshold, and short ones among them."""
+    found = page.blocks
     if not found:
         return []
-    numbers: dict[tuple[str, ...], int] = {}
+    numbers: dict[int, int] = {}
     of = np.array([numbers.setdefault(b.path, len(numbers)) for b in found])
-    count = np.bincount(of)
+    used, count = list(numbers), np.bincount(of)
     own = np.array([len(b.text) - b.linked for b in found], float).clip(0)
-    length = np.bincount(of, own) / count
-    points = np.bincount(of, [sum(map(b.text.count, _PUNCTUATION)) for b in found]) / count
+    marks = [sum(map(b.text.count, _PUNCTUATION)) for b in found]
     # Smoothing along the page: a path takes part in what stands next to its blocks.
     spread = []
-    for ratio in (length, points):
+    for ratio in (np.bincount(of, own) / count, np.bincount(of, marks) / count):
         line = np.pad(ratio[of], 1, mode="edge")
         line = (line[:-2] + 2 * line[1:-1] + line[2:]) / 4
         spread.append(np.bincount(of, line) / count)
     score = np.sqrt((spread[0] + 1) * (spread[1] + 1)) - 1
-    score *= path_weights(list(numbers), np.bincount(of, own**2))
     linked = np.bincount(of, [b.linked for b in found]) / np.bincount(of, [len(b.text) for b in found])
-    unlinked = linked <= 0.5
-    best = score[unlinked].max(initial=0.0)
-    good = (score >= THRESHOLD * best) & unlinked
-    return [b for b, path in zip(found, of, strict=True) if good[path]]
+    out = doubted(page, used, score, np.bincount(of, own))
+    able = np.array([not out[i] for i in used]) & (linked <= 0.5)
+    score *= [HEADING_WEIGHT if page.tags[i] in HEADINGS else 1.0 for i in used]
+    best = score[able].max(initial=0.0)
+    good = able & (score >= THRESHOLD * best)
+    # Short blocks beside the best paths, such as table cells, belong to the same text.
+    inside = [False] * len(page.parents)
+    for i, s in zip(used, (score * good).tolist(), strict=True):
+        up = page.parents[i]
+        inside[up] |= s >= max(LIKE_MAIN * best, 1e-9) and page.tags[up] not in ("", "html", "body", "header")
+    for i in range(1, len(inside)):
+        inside[i] |= inside[page.parents[i]]
+    near = [inside[b.path] and not out[b.path] and 2 * b.linked <= len(b.text) for b in found]
+    return [b for b, path, also in zip(found, of.tolist(), near, strict=True) if good[path] or also]
 
 
 def main_text(page: str) -> str:
     """Main text of one page, one line for each block."""
-    return "\n".join(b.text for b in content_blocks(blocks(page)))
+    return "\n".join(b.text for b in content_blocks(read_page(page)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
