@@ -296,6 +296,30 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert contamination.common_words([b"a", b"b", b"c", b"a"], [b"b", b"a", b"a"]) == 2
 
 
+def test_leaks_of_any_length_are_found(spark):
+    """Made-up items of 20 to 1200 words, verbatim and with a quarter of the words replaced."""
+    rng = random.Random(4)
+
+    def text(n):
+        return " ".join(f"w{rng.choice((rng.randrange(40), rng.randrange(4000)))}" for _ in range(n))
+
+    sizes, copies = (20, 60, 150, 300, 600, 1200), 10
+    items = [(k, f"{text(n - 6)}. {text(6)}.") for k, n in enumerate(n for n in sizes for _ in range(copies))]
+    texts = []
+    for number, (_, item) in enumerate(items):
+        words = item.split()
+        for place in rng.sample(range(len(words) - 6), len(words) // 4):
+            words[place] = text(1)
+        texts += [(2 * number, f"{text(90)} {item} {text(90)}"), (2 * number + 1, f"{text(rng.randrange(200))} {' '.join(words)} {text(50)}")]
+    others = [(10_000 + i, text(rng.randrange(100, 3000))) for i in range(60)]
+    docs = spark.createDataFrame(texts + others, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found <= {(2 * i + k, i) for i in range(len(items)) for k in (0, 1)}
+    for k in (0, 1):
+        for first in range(0, len(items), copies):
+            assert sum((2 * i + k, i) in found for i in range(first, first + copies)) >= 0.9 * copies
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style><script>x='</p>'</script></head><body><nav><a href=x>Menu</a></nav>"

@@ -3,9 +3,10 @@
 Passages and benchmark items are TF-IDF vectors over hashed words, projected to
 a few latent dimensions by a randomised singular value decomposition. Passages
 whose latent vector points the way of an item's are candidates, also when they
-are reworded. A candidate is a leak when the longest common subsequence with the
-item's words is long enough and the item's answer, its last sentence, is there
-as well.
+are reworded. Long items are searched in overlapping parts, whose hits at one
+place are joined. A candidate is a leak when the longest common subsequence with
+the item's words is long enough and the item's answer, its last sentence, is
+there as well.
 
 The decomposition is an index and is fitted on a bounded sample of documents
 together with the benchmark; word frequencies come from all documents, and every
@@ -34,8 +35,13 @@ DIMENSIONS, EXTRA = 72, 8
 BLOCK, BLOCKS = 16, 3
 #: Documents that the decomposition is fitted on: those with the smallest id hashes.
 SAMPLE_DOCUMENTS = 10_000
-#: Benchmark items searched in one pass over the documents.
-ITEMS_PER_PASS = 5_000
+#: Parts of benchmark items searched in one pass over the documents.
+PARTS_PER_PASS = 5_000
+#: An item of up to LONGEST words is searched as a whole, a longer one in parts of PART words,
+#: one from every STEP-th word on.
+LONGEST, PART, STEP = 64, 48, 32
+#: Passages that are compared with all parts at once.
+PASSAGES = 2_048
 #: Candidates that are compared with their items at once.
 PAIRS = 128
 LEAKS = "{} array<struct<item_id: long, cosine: double, common: double, first_word: long>>"
@@ -182,11 +188,23 @@ def answer_words(item: bytes) -> list[bytes]:
     return [bare_word(w) for w in best]
 
 
+def part_starts(n: int) -> list[int]:
+    """First words of the parts in which an item of ``n`` words is searched."""
+    return [0] if n <= LONGEST else [*range(0, n - PART, STEP), n - PART]
+
+
 def query_parts(benchmark: DataFrame) -> list[list[tuple[int, bytes]]]:
-    """The benchmark, which is the query set, in parts that are searched together."""
-    items = benchmark.where("trim(text) <> ''").select("item_id", "text")
-    rows = [(r.item_id, r.text.encode()) for r in items.toLocalIterator()]
-    return [rows[i : i + ITEMS_PER_PASS] for i in range(0, len(rows), ITEMS_PER_PASS)]
+    """The benchmark, which is the query set, in groups that are searched together."""
+    groups: list[list[tuple[int, bytes]]] = []
+    held = PARTS_PER_PASS
+    for row in benchmark.where("trim(text) <> ''").select("item_id", "text").toLocalIterator():
+        text = row.text.encode()
+        if held >= PARTS_PER_PASS:
+            groups.append([])
+            held = 0
+        groups[-1].append((row.item_id, text))
+        held += len(part_starts(len(text.split())))
+    return groups
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -221,57 +239,72 @@ def leak_finder(index: LatentIndex, items: list[tuple[int, bytes]]):
     """For map_texts: the leaks of ``items`` in each text."""
     read = read_words(pa.array([text.decode() for _, text in items], pa.string()))
     item_slots = list(read.texts(slots(read)))
-    sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in item_slots]
+    parts = [(i, start) for i, ids in enumerate(item_slots) for start in part_starts(len(ids))]
+    part_slots = [item_slots[i][start:][: LONGEST if len(item_slots[i]) <= LONGEST else PART] for i, start in parts]
+    sums = [index.words[ids].sum(axis=0, keepdims=True) for ids in part_slots]
     queries = index.unit(np.concatenate(sums)).T.copy() if items else np.zeros((index.words.shape[1], 0))
     queries = queries.astype(np.float32)
     wanted = [([bare_word(w) for w in text.split()], answer_words(text)) for _, text in items]
-    sizes = np.array([len(ids) for ids in item_slots], np.int64)
-    longest = int(sizes.max(initial=0))
+    sizes = np.array([len(ids) for ids in part_slots], np.int64)
     least = (MIN_COSINE * np.sqrt(np.minimum(1, sizes / SHORT_ITEM))).astype(np.float32)
-    # The slots of each item, filled up with one that no text has.
-    table = np.full((len(items), longest), SLOTS + 1)
-    for row, ids in zip(table, item_slots, strict=True):
+    # The slots of each part, filled up with one that no text has.
+    table = np.full((len(parts), int(sizes.max(initial=0))), SLOTS + 1)
+    for row, ids in zip(table, part_slots, strict=True):
         row[: len(ids)] = ids
-    around = longest // 2
+    around = LONGEST // 2
     span = np.arange(BLOCK * BLOCKS + 2 * around)
     margin = np.full(len(span), SLOTS)  # stands before and after each text
     here = np.zeros((PAIRS, SLOTS + 2), bool)
 
-    def possible(cosine: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+    def possible(cosine: np.ndarray, ids: np.ndarray, start: int) -> Iterator[tuple[int, int, float]]:
         """Candidates of which enough words are near the passage, in whatever order.
 
-        A common subsequence is never longer than that, so no leak is lost.
+        A common subsequence is never longer than that, and one that holds enough
+        of a long item holds as much of one of its parts. ``cosine`` has the
+        passages from number ``start`` on.
         """
         passages, found = np.nonzero(cosine >= least)
         if not len(found):
             return
+        near = cosine[passages, found]
+        passages += start
         padded = np.concatenate([margin[:around], ids, margin])
         for cut in range(0, len(found), PAIRS):
-            passage, item = passages[cut : cut + PAIRS], found[cut : cut + PAIRS]
+            passage, part = passages[cut : cut + PAIRS], found[cut : cut + PAIRS]
             first = np.append(True, passage[1:] != passage[:-1])
             windows = padded[passage[first][:, None] * BLOCK + span]
             marked = np.arange(len(windows))[:, None], windows
             here[marked] = True
-            shared = here[(np.cumsum(first) - 1)[:, None], table[item]].sum(axis=1)
+            shared = here[(np.cumsum(first) - 1)[:, None], table[part]].sum(axis=1)
             here[marked] = False
-            enough = shared >= MIN_COMMON * sizes[item]
-            yield from zip(passage[enough].tolist(), item[enough].tolist(), strict=True)
+            enough = shared >= MIN_COMMON * sizes[part]
+            yield from zip(passage[enough].tolist(), part[enough].tolist(), near[cut : cut + PAIRS][enough].tolist())
 
     def leaks(text: pa.StringScalar, ids: np.ndarray) -> Iterator[tuple]:
         if not len(ids) or not items:
             return
-        cosine = index.unit(passage_sums(index.words[ids])) @ queries
+        sums = index.unit(passage_sums(index.words[ids]))
         words: list[bytes] = []
         best: dict[int, tuple] = {}
-        for passage, item in possible(cosine, ids):
-            words = words or text.as_py().encode().split()
-            whole, answer = wanted[item]
-            start = max(0, passage * BLOCK - len(whole) // 2)
-            end = passage * BLOCK + BLOCK * BLOCKS + len(whole) // 2
-            near = [bare_word(w) for w in words[start:end]]
-            share = common_words(whole, near) / len(whole)
-            if share >= MIN_COMMON and common_words(answer, near) >= MIN_ANSWER * len(answer):
-                best[item] = max(best.get(item, (0.0,)), (share, float(cosine[passage, item]), start))
+        compared: set[tuple[int, int]] = set()
+        for cut in range(0, len(sums), PASSAGES):
+            for passage, part, cosine in possible(sums[cut : cut + PASSAGES] @ queries, ids, cut):
+                words = words or text.as_py().encode().split()
+                item, offset = parts[part]
+                whole, answer = wanted[item]
+                begin, slack = passage * BLOCK - offset, len(whole) // 2
+                if len(whole) > LONGEST:
+                    # Parts that put the item at nearly the same place are one hit.
+                    place = item, begin // (slack // 2)
+                    if place in compared:
+                        continue
+                    compared.add(place)
+                start = max(0, begin - slack)
+                end = max(0, begin + max(len(whole), BLOCK * BLOCKS) + slack)
+                near = [bare_word(w) for w in words[start:end]]
+                share = common_words(whole, near) / len(whole)
+                if share >= MIN_COMMON and common_words(answer, near) >= MIN_ANSWER * len(answer):
+                    best[item] = max(best.get(item, (0.0,)), (share, cosine, start))
         for item, (share, near, start) in best.items():
             yield items[item][0], near, share, start
 

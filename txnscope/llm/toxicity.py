@@ -188,10 +188,10 @@ def _scorer(model: ToxicityModel):
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` in place of ``text``: how likely the whole text is toxic, 0 to 1.
 
-    A null or empty text has the score that the constant alone gives. Repeated
-    rows are scored each.
+    A column that is called so already gives way. A null or empty text has the
+    score that the constant alone gives. Repeated rows are scored each.
     """
-    return map_texts(docs, "text", _scorer(model), "score double")
+    return map_texts(docs.drop("score"), "text", _scorer(model), "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
