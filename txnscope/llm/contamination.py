@@ -35,6 +35,8 @@ DIMENSIONS, EXTRA = 72, 8
 BLOCK, BLOCKS = 16, 3
 #: Documents that the decomposition is fitted on: those with the smallest id hashes.
 SAMPLE_DOCUMENTS = 10_000
+#: Tasks that share the sample; each makes one matrix.
+SAMPLE_TASKS = 8
 #: Parts of benchmark items searched in one pass over the documents.
 PARTS_PER_PASS = 5_000
 #: An item of up to LONGEST words is searched as a whole, a longer one in parts of PART words,
@@ -121,26 +123,34 @@ def _partial_sums(sample: DataFrame, weights: np.ndarray, basis: np.ndarray, bac
     """Over all passages, A'(A basis) if ``back``, else the Gram matrix of A basis."""
     scaled = (weights[:, None] * basis).astype(np.float32)
 
-    def run(rows: Iterator) -> Iterator[np.ndarray]:
-        total = np.zeros((SLOTS if back else basis.shape[1], basis.shape[1]), np.float32)
-        for row in rows:
-            ids = slots(read_words(pa.array([row.text or ""])))
-            if not len(ids):
-                continue
-            passages = passage_sums(scaled[ids])
-            passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-            if back:
-                # The middle block of a passage stands for it when words are summed.
-                of = np.minimum(np.arange(len(ids)) // BLOCK, len(passages) - 1)
-                order = np.argsort(ids, kind="stable")
-                cut = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                total[ids[order][cut]] += np.add.reduceat(passages[of[order]], cut, axis=0)
-            else:
-                total += passages.T @ passages
-        yield total
-
-    # Matrices of a fixed size are added in a tree, so none meets all the others in one task.
-    total = sample.rdd.mapPartitions(run).treeReduce(np.add)
+    shape = SLOTS if back else basis.shape[1], basis.shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.float32)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = read_words(pc.fill_null(part.column("text"), ""))
+                for ids in words.texts(slots(words)):
+                    if len(ids):
+                        add_passages(total, ids)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["matrix"])
+
+    def add_passages(total: np.ndarray, ids: np.ndarray) -> None:
+        passages = passage_sums(scaled[ids])
+        passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+        if back:
+            # The middle block of a passage stands for it when words are summed.
+            of = np.minimum(np.arange(len(ids)) // BLOCK, len(passages) - 1)
+            order = np.argsort(ids, kind="stable")
+            cut = np.flatnonzero(np.diff(ids[order], prepend=-1))
+            total[ids[order][cut]] += np.add.reduceat(passages[of[order]], cut, axis=0)
+        else:
+            total += passages.T @ passages
+
+    # SAMPLE_TASKS matrices of a fixed size, whatever the number of documents.
+    total = np.zeros(shape)
+    for row in sample.mapInArrow(run, "matrix binary").toLocalIterator():
+        total += np.frombuffer(row.matrix, np.float32).reshape(shape)
     return weights[:, None] * total if back else total
 
 
@@ -155,7 +165,7 @@ class LatentIndex:
         weights = inverse_frequencies(docs)
         ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
         sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").union(items.select("text"))
-        sample = materialize(sample).coalesce(8)
+        sample = materialize(sample).coalesce(SAMPLE_TASKS)
         rng = np.random.default_rng(5)
         start = rng.standard_normal((SLOTS, DIMENSIONS + EXTRA)) / DIMENSIONS**0.5
         basis, _ = np.linalg.qr(_partial_sums(sample, weights, start, back=True))
