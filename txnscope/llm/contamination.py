@@ -149,7 +149,7 @@ def _partial_sums(sample: DataFrame, weights: np.ndarray, basis: np.ndarray, bac
 
     # SAMPLE_TASKS matrices of a fixed size, whatever the number of documents.
     total = np.zeros(shape)
-    for row in sample.mapInArrow(run, "matrix binary").toLocalIterator():
+    for row in sample.mapInArrow(run, "matrix binary").collect():
         total += np.frombuffer(row.matrix, np.float32).reshape(shape)
     return weights[:, None] * total if back else total
 
