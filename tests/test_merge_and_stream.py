@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from txnscope.operators.roles import RoleMap
 from txnscope.plans.clean import clean_transactions
 from txnscope.plans.zone_job import CleanZone
@@ -68,6 +71,49 @@ def test_stream_survives_restarts_and_counts_each_file_once(spark, scratch):
     assert _rows(got) == _rows(want)
 
 
+def test_scores_follow_each_file_across_a_stop(spark, scratch, monkeypatch):
+    """Stopped between clean and scored zone, the stream repeats the file; copies and empty files add nothing."""
+    from txnscope.streaming import score_on_arrival, scoring
+
+    watch, base, ckpt = (os.path.join(scratch, n) for n in ("watch", "out", "ckpt"))
+    os.makedirs(watch)
+    first, second = spark.createDataFrame(FIRST, SCHEMA), spark.createDataFrame(SECOND, SCHEMA)
+    unusable = first.selectExpr("cast(null as long) transaction_id", *first.columns[1:])
+
+    def land(df, name):
+        df.coalesce(1).write.parquet(os.path.join(scratch, "w" + name))
+        part = next(f for f in os.listdir(os.path.join(scratch, "w" + name)) if f.startswith("part-"))
+        os.rename(os.path.join(scratch, "w" + name, part), os.path.join(watch, name + ".parquet"))
+
+    def run():
+        query = score_on_arrival(spark, watch, base, ckpt, schema=first.schema, roles=ROLES, scoring={"trees": 5})
+        query.awaitTermination()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    land(unusable, "a-unusable")
+    run()
+    assert not os.path.exists(os.path.join(base, "clean"))
+    land(first, "b-first")
+    run()
+    land(second, "c-second")
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "run_scoring", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    land(second, "d-copy")
+    land(unusable, "e-unusable")
+    run()
+    ids = [r.transaction_id for r in spark.read.parquet(os.path.join(base, "results", "scored")).collect()]
+    assert sorted(ids) == [1, 2, 6] == sorted(r.transaction_id for r in CleanZone(spark, base).read().collect())
+    summaries = sorted(os.listdir(os.path.join(base, "summaries")))
+    assert summaries == ["batch=1", "batch=2"]
+    assert spark.read.json(os.path.join(base, "summaries", "batch=2")).first().total_scored == 3
+    assert len(os.listdir(os.path.join(base, "batches"))) == 5
+
+
 def test_a_state_write_cut_short_is_ignored(spark, scratch):
     first = spark.createDataFrame(FIRST, SCHEMA)
     zone = CleanZone(spark, os.path.join(scratch, "z2"))

@@ -210,11 +210,6 @@ def isolation_forest_score(features: DataFrame, names: list[str], forest: DataFr
             total += p_arr[t][node]
         return pd.Series(total / f_arr.shape[0])
 
-    # Walking 100 trees costs far more CPU than reading a row, so a table
-    # that arrives in fewer partitions than there are cores is spread out.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < cores:
-        features = features.repartition(cores)
     mpl = mean_path(*[F.col(n) for n in names])
     out = features.withColumn("mean_path_length", mpl)
     if norm > 0:

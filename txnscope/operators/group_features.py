@@ -18,12 +18,13 @@ from txnscope.workspace import materialize
 EPSILON = 1e-9
 
 
-def join_group_stats(rows: DataFrame, stats: DataFrame, keys: list[str], *, bounded: bool = False) -> DataFrame:
+def join_group_stats(rows: DataFrame, stats: DataFrame, keys: list[str], *, bounded: bool = False, stored: bool = False) -> DataFrame:
     """Left-join per-group values onto rows, matching null keys to null keys.
 
-    ``bounded`` says the group table has a small size by construction.
+    ``bounded`` says the group table has a small size by construction, ``stored``
+    that it is read from files.
     """
-    if not bounded:
+    if not (bounded or stored):
         stats = materialize(stats)
     renamed = stats.select(
         [F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]

@@ -42,6 +42,7 @@ from txnscope.operators.model_features import (
 from txnscope.operators.reconcile import reconcile, rejected_rows
 from txnscope.operators.roles import rename_to_roles as apply_roles
 from txnscope.plans.clean import CleanResult, clean_transactions as build_clean, dedup_winners, kept_rows
+from txnscope.plans.saved_model import load_model, save_model, score_with
 from txnscope.plans.score_job import read_outputs, read_scored, run_scoring
 from txnscope.plans.tables import FEED, OVERRIDES, RESEND, SOURCES, UPLOADS, UPLOADS_RESEND
 from txnscope.plans.tables import source_overrides, source_roles, table
@@ -140,6 +141,18 @@ def score_merchant_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scored(spark, out)
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the re-send by the model fitted on the feed and kept since; nothing is fitted again."""
+    first = _zone_run(spark, data_dir, FEED, "fitted")
+    fitted = run_scoring(spark, first.zone, first.manifest_path, f"{first.base}/results")
+    save_model(fitted.model, first.read(), f"{first.base}/model")
+    later = _zone_run(spark, data_dir, RESEND, "later")
+    return score_with(load_model(spark, f"{first.base}/model"), later.read()).select(
+        "transaction_id", "amount", "product_code", "transaction_hour", "txn_velocity", "merchant_avg_amount",
+        "anomaly_score", "is_anomaly",
+    )
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run; returns the run summary as written."""
     zone = _zone_run(spark, data_dir, FEED)
@@ -567,7 +580,7 @@ def fraud_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnscope.operators.evaluation import fraud_capture_rate as capture
     from txnscope.plans.score_job import score_clean
 
-    scored, _, _ = score_clean(_clean(spark, data_dir).rows, extra=("isFraud",))
+    scored, _ = score_clean(materialize(_clean(spark, data_dir).rows), extra=("isFraud",))
     return capture(scored, "isFraud")
 
 
@@ -575,7 +588,7 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean isolation-forest score and flag rate per day of the clean zone."""
     from txnscope.plans.score_job import score_clean
 
-    scored, _, _ = score_clean(_clean(spark, data_dir).rows)
+    scored, _ = score_clean(materialize(_clean(spark, data_dir).rows))
     return dashboard.score_drift_by_day(scored)
 
 

@@ -13,6 +13,9 @@ rather than appended; no watermark or state store is involved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,49 +25,74 @@ from txnscope.plans.zone_job import CleanZone
 from txnscope.sources.readers import read_manifest
 
 
-def ingest_on_arrival(
-    spark: SparkSession,
+@dataclass
+class Uploads:
+    """How the files of a watched folder are read and merged into one clean zone.
+
+    Without ``roles`` they are inferred from the first file that has usable rows
+    (with ``overrides``) and pinned in the manifest for every later one.
+    """
+
+    zone: CleanZone
+    schema: StructType
+    fmt: str = "parquet"
+    roles: RoleMap | None = None
+    overrides: dict[str, str] | None = None
+    source_file: str = "stream"
+
+    def merge(self, batch: DataFrame) -> None:
+        zone, pinned = self.zone, self.roles
+        if pinned is None and read_manifest(zone.spark, zone.manifest_path) is None:
+            # Nothing so far, or the first batch stopped after its state but before its manifest.
+            pinned = infer_column_roles(batch, self.overrides)
+            if pinned.missing_required():
+                return
+        if zone.state_version() == 0:
+            zone.build(batch, pinned, source_file=self.source_file, source_format=self.fmt)
+        else:
+            zone.merge(batch, roles=pinned, source_file=self.source_file, source_format=self.fmt)
+
+
+def start_stream(
+    uploads: Uploads,
     watch_dir: str,
-    base: str,
     checkpoint: str,
-    *,
-    schema: StructType,
-    fmt: str = "parquet",
-    roles: RoleMap | None = None,
-    overrides: dict[str, str] | None = None,
-    source_file: str = "stream",
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    handle: Callable[[DataFrame, int], None],
+    available_now: bool,
+    max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    """Start the stream; returns the running query.
-
-    ``schema`` is fixed, as the file source requires. Without ``roles`` they
-    are inferred from the first batch (with ``overrides``) and pinned in the
-    manifest for every later file.
-    """
-    zone = CleanZone(spark, base)
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Pass each batch of arriving files that has rows to ``handle``."""
+    reader = uploads.zone.spark.readStream.schema(uploads.schema).format(uploads.fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(watch_dir)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            if zone.state_version() == 0:
-                pinned = roles if roles is not None else infer_column_roles(batch, overrides)
-                zone.build(batch, pinned, source_file=source_file, source_format=fmt)
-            else:
-                pinned = roles
-                if pinned is None and read_manifest(spark, zone.manifest_path) is None:
-                    # The first batch stopped after its state but before its manifest.
-                    pinned = infer_column_roles(batch, overrides)
-                zone.merge(batch, roles=pinned, source_file=source_file, source_format=fmt)
+            if not batch.isEmpty():
+                handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = reader.load(watch_dir).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def ingest_on_arrival(
+    spark: SparkSession,
+    watch_dir: str,
+    base: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    **uploads,
+) -> StreamingQuery:
+    """Start the stream; returns the running query.
+
+    ``uploads`` are the further fields of ``Uploads``; ``schema`` is fixed, as the
+    file source requires.
+    """
+    files = Uploads(CleanZone(spark, base), **uploads)
+    return start_stream(files, watch_dir, checkpoint, lambda batch, _: files.merge(batch), available_now, max_files_per_trigger)
