@@ -41,12 +41,14 @@ from txnscope.operators.model_features import (
 )
 from txnscope.operators.reconcile import reconcile, rejected_rows
 from txnscope.operators.roles import rename_to_roles as apply_roles
+from txnscope.plans.batch import run_batch
 from txnscope.plans.clean import CleanResult, clean_transactions as build_clean, dedup_winners, kept_rows
 from txnscope.plans.saved_model import load_model, save_model, score_with
 from txnscope.plans.score_job import read_outputs, read_scored, run_scoring
-from txnscope.plans.tables import FEED, OVERRIDES, RESEND, SOURCES, UPLOADS, UPLOADS_RESEND
+from txnscope.plans.tables import FEED, OVERRIDES, RESEND, SOURCES, UPLOADS, UPLOADS_RESEND, WIDE_UPLOADS
 from txnscope.plans.tables import source_overrides, source_roles, table
 from txnscope.plans.zone_job import CleanZone
+from txnscope.sinks.catalog import describe_tables, publish_run
 from txnscope.sinks.writers import (
     export_top_csv as write_top_csv,
     partition_counts,
@@ -153,6 +155,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_wide_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and score an upload of hundreds of columns whose names tell nothing."""
+    raw = table(spark, data_dir, WIDE_UPLOADS)
+    zone = CleanZone(spark, run_folder(spark, "wide"))
+    roles = source_roles(spark, data_dir, WIDE_UPLOADS, raw)
+    _, scored = run_batch(zone, raw, roles, source_file=f"{WIDE_UPLOADS}.parquet", source_format="parquet")
+    return read_scored(spark, scored)
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run; returns the run summary as written."""
     zone = _zone_run(spark, data_dir, FEED)
@@ -274,6 +285,19 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a batch run on the feed, then one on its re-send; what another session sees."""
+    zone = CleanZone(spark, run_folder(spark, "published"))
+    names: list[str] = []
+    for source in (FEED, RESEND):
+        raw = table(spark, data_dir, source)
+        roles = source_roles(spark, data_dir, FEED, raw)
+        _, scored = run_batch(zone, raw, roles, source_file=f"{source}.parquet", source_format="parquet")
+        if scored:
+            names = publish_run(spark, zone.zone, scored)
+    return describe_tables(spark.newSession(), names)
+
+
 # ---------------------------------------------------------------- profiling and roles
 
 

@@ -116,7 +116,9 @@ def run_scoring(
 
 
 def read_scored(spark: SparkSession, outputs: ScoreOutputs) -> DataFrame:
-    return scan_partitioned(spark, outputs.scored_zone).select(*SCORED_COLUMNS)
+    """The scored zone, with those of the scored columns that its source allowed."""
+    rows = scan_partitioned(spark, outputs.scored_zone)
+    return rows.select(*[c for c in SCORED_COLUMNS if c in rows.columns])
 
 
 def read_outputs(spark: SparkSession, outputs: ScoreOutputs) -> tuple[DataFrame, DataFrame]:

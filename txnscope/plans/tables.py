@@ -10,6 +10,7 @@ FEED = "payments"
 RESEND = "payments_resend"
 UPLOADS = "merchant_uploads"
 UPLOADS_RESEND = "merchant_resend"
+WIDE_UPLOADS = "wide_uploads"
 OVERRIDES = "role_overrides"
 SOURCES = (FEED, RESEND, UPLOADS)
 

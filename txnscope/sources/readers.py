@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from txnscope.workspace import first_character, header_line, list_files, path_exists
@@ -66,28 +66,37 @@ def scan_json(spark: SparkSession, path: str | list[str], mode: str = "array", s
     return reader.json(path)
 
 
-def _readers(spark: SparkSession, fmt: str, paths: list[str], json_mode: str) -> list[DataFrame]:
+def _readers(
+    spark: SparkSession, fmt: str, paths: list[str], json_mode: str, schema: StructType | None = None
+) -> list[DataFrame]:
     """One table for each group of files that can be read together without losing anything.
 
     CSV is read by position, so only files with the same header go together.
     JSON files hold an array or one object on each line, which the extension or
-    else the first character tells.
+    else the first character tells. With a ``schema``, CSV and JSON are read as text
+    and then cast, so that no type is guessed from one file.
     """
+    names = [f.name for f in schema.fields] if schema else []
     if fmt == "parquet":
         tables = [spark.read.option("mergeSchema", True).parquet(*paths)]
     elif fmt == "csv":
         by_header: dict[str, list[str]] = {}
         for path in paths:
             by_header.setdefault(header_line(spark, path), []).append(path)
-        tables = [scan_csv(spark, group) for group in by_header.values()]
+        plain = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        tables = [
+            spark.read.options(**plain).csv(group) if schema else scan_csv(spark, group) for group in by_header.values()
+        ]
     elif fmt == "json":
         by_mode: dict[str, list[str]] = {}
         for path in paths:
             by_mode.setdefault(_json_mode(spark, path, json_mode), []).append(path)
-        tables = [scan_json(spark, group, mode) for mode, group in by_mode.items()]
+        text = StructType([StructField(name, StringType()) for name in names]) if schema else None
+        tables = [scan_json(spark, group, mode, text) for mode, group in by_mode.items()]
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    return [t.withColumn("source_file", F.col("_metadata.file_name")) for t in tables]
+    tables = [t.withColumn("source_file", F.col("_metadata.file_name")) for t in tables]
+    return [_as_declared(t, schema) for t in tables] if schema else tables
 
 
 def _json_mode(spark: SparkSession, path: str, asked: str) -> str:
@@ -108,6 +117,16 @@ def _by_name(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same)
 
 
+def _as_declared(table: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its types; null where absent or where a value does not fit."""
+    have = {c.lower(): c for c in table.columns}
+    found = [
+        (F.col(f"`{have[f.name.lower()]}`") if f.name.lower() in have else F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return table.select(*found, "source_file")
+
+
 def landing_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Data files directly in ``folder`` by format; sub-folders and hidden files are skipped."""
     found: dict[str, list[str]] = {}
@@ -121,14 +140,22 @@ def landing_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return found
 
 
-def scan_landing_zone(spark: SparkSession, folder: str, *, json_mode: str = "auto", fmt: str | None = None) -> DataFrame:
+def scan_landing_zone(
+    spark: SparkSession,
+    folder: str,
+    *,
+    json_mode: str = "auto",
+    fmt: str | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Every data file directly in ``folder``, reader chosen by extension.
 
     ``json_mode`` is ``array``, ``lines`` or, for each file by itself, ``auto``.
 
     Each row carries ``source_file``, the file name. Files of all
     formats and layouts combine by column name. No data file is an error; so is asking
-    for a format no reader exists for.
+    for a format no reader exists for. With a ``schema`` the rows have its columns
+    in its types, whatever the files look like.
     """
     if fmt is not None and fmt not in KNOWN_FORMATS:
         raise ValueError(f"unknown format {fmt!r}")
@@ -137,7 +164,7 @@ def scan_landing_zone(spark: SparkSession, folder: str, *, json_mode: str = "aut
         files = {fmt: files.get(fmt, [])} if files.get(fmt) else {}
     if not files:
         raise NoDataError(f"no data file in {folder}")
-    df = _by_name([t for f, paths in sorted(files.items()) for t in _readers(spark, f, sorted(paths), json_mode)])
+    df = _by_name([t for f, paths in sorted(files.items()) for t in _readers(spark, f, sorted(paths), json_mode, schema)])
     cols = [c for c in df.columns if c != "source_file"] + ["source_file"]
     return df.select(*cols)
 
