@@ -88,3 +88,12 @@ def test_a_build_counts_rows_and_writes_its_manifest(spark, scratch):
 def test_registered_tables_answer_by_name(spark, scored):
     assert rows(register_tables(spark, {"panel_rows": scored, "no_rows": scored.limit(0)})) == [("panel_rows", 4), ("no_rows", 0)]
     assert spark.sql("SELECT max(amount) FROM panel_rows").first()[0] == 500.0
+
+
+def test_reports_sum_amounts_of_any_size(spark):
+    """Made-up amounts; one is far beyond what a decimal holds."""
+    from txnscope.operators.reports import daily_volume
+
+    table = spark.createDataFrame([(1, 0.1), (1, 0.2), (2, 1e30), (2, 5.0)], "day int, amount double")
+    got = daily_volume(table.selectExpr("2024 as year", "1 as month", "day", "amount")).collect()
+    assert [(r.txn_count, r.total_amount, r.avg_amount) for r in got] == [(2, 0.3, 0.15), (2, 1e30, 5e29)]

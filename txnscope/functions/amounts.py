@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 # Money is summed as a decimal so that totals do not depend on the order in
 # which partitions are combined.
 MONEY = T.DecimalType(38, 10)
+#: Amounts from here on are no money; they would overflow an exact sum.
+EXACT_BELOW = 1e15
 
 # Amount bands: below LOW_LIMIT is low, below HIGH_LIMIT medium, else high.
 LOW_LIMIT = 50.0
@@ -70,11 +72,24 @@ def round_half_up(col: Column, scale: int) -> Column:
     return F.round(col, scale).cast("double")
 
 
-def money_sum(amount: Column) -> Column:
-    """Exact, order-independent sum of a money column (a decimal)."""
-    return F.sum(amount.cast(MONEY))
+def _exact(amount: Column) -> tuple[Column, Column]:
+    """The amounts that add up exactly as decimals, and the sum of the larger ones, null without any."""
+    fits = F.abs(amount) < F.lit(EXACT_BELOW)
+    return F.when(fits, amount.try_cast(MONEY)), F.sum(F.when(~fits, amount))
 
 
-def money_avg(amount: Column) -> Column:
-    """Exact mean of a money column (a decimal)."""
-    return F.avg(amount.cast(MONEY))
+def money_sum(amount: Column, scale: int = 2) -> Column:
+    """Sum of a money column, rounded half up, as a double.
+
+    It is exact and does not depend on the order of rows, unless amounts beyond
+    EXACT_BELOW take part, which are added as doubles.
+    """
+    exact, large = _exact(amount)
+    total = round_half_up(F.sum(exact), scale)
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
+
+
+def money_avg(amount: Column, scale: int = 2) -> Column:
+    """Mean of a money column, as exact as ``money_sum``."""
+    exact, large = _exact(amount)
+    return F.when(large.isNull(), round_half_up(F.avg(exact), scale)).otherwise(money_sum(amount, scale) / F.count(amount))

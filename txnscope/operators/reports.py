@@ -18,8 +18,8 @@ def daily_volume(clean: DataFrame) -> DataFrame:
         clean.groupBy("year", "month", "day")
         .agg(
             F.count(F.lit(1)).cast("long").alias("txn_count"),
-            round_half_up(money_sum(F.col("amount")), 2).alias("total_amount"),
-            round_half_up(money_avg(F.col("amount")), 2).alias("avg_amount"),
+            money_sum(F.col("amount")).alias("total_amount"),
+            money_avg(F.col("amount")).alias("avg_amount"),
         )
         .orderBy("year", "month", "day")
     )
@@ -35,7 +35,7 @@ def fraud_merchants(clean: DataFrame, top: int = 20) -> DataFrame:
         .groupBy(F.col("product_code").alias("merchant_category"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("suspicious_txns"),
-            round_half_up(money_sum(F.col("amount")), 2).alias("total_suspicious_amount"),
+            money_sum(F.col("amount")).alias("total_suspicious_amount"),
             round_half_up(F.avg(F.col("amount_deviation").cast("decimal(38,18)")), 4).alias("avg_deviation"),
         )
         .orderBy(F.desc("suspicious_txns"), F.asc_nulls_last("merchant_category"))
@@ -49,7 +49,7 @@ def peak_hours(clean: DataFrame) -> DataFrame:
         clean.groupBy("transaction_hour")
         .agg(
             F.count(F.lit(1)).cast("long").alias("txn_volume"),
-            round_half_up(money_avg(F.col("amount")), 2).alias("avg_amount"),
+            money_avg(F.col("amount")).alias("avg_amount"),
             F.sum("geo_flag").cast("long").alias("geo_flagged_count"),
         )
         .orderBy(F.asc_nulls_last("transaction_hour"))
@@ -63,8 +63,8 @@ def settlement_report(clean: DataFrame, label: str = "isFraud") -> DataFrame:
         .groupBy(F.col("product_code").alias("merchant_category"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("total_txns"),
-            round_half_up(money_sum(F.col("amount")), 2).alias("settlement_amount"),
-            round_half_up(money_avg(F.col("amount")), 2).alias("avg_txn_value"),
+            money_sum(F.col("amount")).alias("settlement_amount"),
+            money_avg(F.col("amount")).alias("avg_txn_value"),
         )
         .orderBy(F.desc("settlement_amount"), F.asc_nulls_last("merchant_category"))
     )
