@@ -21,6 +21,7 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch):
     rng = random.Random(6)
     item = f"{text(rng, 30)}. {text(rng, 8)}."
     texts = [text(rng, rng.randrange(40, 300)) for _ in range(120)]
+    texts[0] = text(rng, 2000)  # one more word turns few bits of a long text
     texts += [texts[0], texts[0] + " more", f"{text(rng, 60)} {item} {text(rng, 60)}"]
     labels = [(i, 0) for i in range(60)]
     for i in range(60, 90):  # "vilest" marks the made-up toxic texts
