@@ -183,3 +183,23 @@ def test_landing_folder_loses_no_row_and_no_column(spark, scratch):
     got = scan_landing_zone(spark, scratch)
     assert {"note", "only_e", "only_f"} <= set(got.columns)
     assert sorted((r.id, r.amt) for r in got.collect()) == [(i, i + 0.5) for i in range(1, 10)]
+
+
+def test_a_zone_is_replaced_as_a_whole_or_not_at_all(spark, scratch):
+    """Versions that other processes left half-written are passed over, failed writes change nothing."""
+    zone, rows = os.path.join(scratch, "zone"), _zone_rows(spark)
+    ids = lambda: sorted(r.transaction_id for r in scan_partitioned(spark, zone).collect())
+    rows.filter("transaction_id = 2").write.partitionBy("year", "month", "region").parquet(zone)
+    rows.write.partitionBy("year", "month", "region").parquet(f"{zone}/_versions/version=4")
+    assert ids() == [2]
+    broken = rows.withColumn("day", F.when(F.col("month") == 2, F.raise_error(F.lit("made up"))).otherwise(F.col("day")))
+    with pytest.raises(Exception, match="made up"):
+        write_zone(broken, zone)
+    assert ids() == [2]
+    assert write_zone(rows, zone) == 3
+    before = scan_partitioned(spark, zone)
+    assert write_zone(rows.filter("transaction_id < 3"), zone) == 2
+    assert ids() == [1, 2] and before.count() == 3
+    write_zone(rows.filter("transaction_id = 1"), zone)
+    assert ids() == [1]
+    assert len(os.listdir(f"{zone}/_versions")) == 3  # the half-written one, the current one and the one before

@@ -72,10 +72,16 @@ def round_half_up(col: Column, scale: int) -> Column:
     return F.round(col, scale).cast("double")
 
 
+def money_parts(amount: Column) -> tuple[Column, Column]:
+    """The amount as a decimal, which adds up exactly, or else, from EXACT_BELOW on, as it is; one of both is null."""
+    fits = F.abs(amount) < F.lit(EXACT_BELOW)
+    return F.when(fits, amount.try_cast(MONEY)), F.when(~fits, amount)
+
+
 def _exact(amount: Column) -> tuple[Column, Column]:
     """The amounts that add up exactly as decimals, and the sum of the larger ones, null without any."""
-    fits = F.abs(amount) < F.lit(EXACT_BELOW)
-    return F.when(fits, amount.try_cast(MONEY)), F.sum(F.when(~fits, amount))
+    exact, large = money_parts(amount)
+    return exact, F.sum(large)
 
 
 def money_sum(amount: Column, scale: int = 2) -> Column:

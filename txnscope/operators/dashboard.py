@@ -1,12 +1,14 @@
 """The datasets behind the anomaly dashboard's panels.
 
 Each panel is a filter or a grouped aggregate over the scored rows, so its
-result stays small whatever the number of transactions.
+result stays small whatever the number of transactions. The aggregated panels can
+also be worked out from a cube of the scored rows, which ``dashboard_slice``
+filters as it filters rows; ``panels_from_cube`` names them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def score_bin(score: Column, bins: int = BINS) -> Column:
     return F.least(F.floor(score / F.lit(width)) + 1, F.lit(bins)).cast("int")
 
 
+def amount_bin(amount: Column) -> Column:
+    """The decade of the amount: 0 from 1 to below 10, 1 to below 100."""
+    return F.floor(F.log10(amount)).cast("int")
+
+
 def score_histogram(scored: DataFrame, bins: int = BINS) -> DataFrame:
     width = SCORE_MAX / bins
     return (
@@ -70,7 +77,7 @@ def amount_vs_score(scored: DataFrame, bins: int = BINS) -> DataFrame:
     """Rows per (decade of amount, score bin, flag)."""
     return (
         scored.groupBy(
-            F.floor(F.log10("amount")).cast("int").alias("amount_bin"),
+            amount_bin(F.col("amount")).alias("amount_bin"),
             score_bin(F.col("anomaly_score"), bins).alias("score_bin"),
             F.col("is_anomaly").cast("int").alias("is_anomaly"),
         )
@@ -112,6 +119,79 @@ def dashboard_slice(
     return scored.filter(cond)
 
 
+#: Columns that a cube row stands for: those that filters use, then those that panels group by.
+CUBE_KEYS = ("amount_bucket", "region", "year", "month", "day", "product_code", "amount_bin", "is_anomaly")
+
+
+def dashboard_cube(scored: DataFrame, bins: int = BINS) -> DataFrame:
+    """Rows, summed score and rows per score bin of each combination of CUBE_KEYS that occurs.
+
+    The table grows with days and categories, not with transactions. Everything in
+    it adds up, so cubes of separate days can be stored side by side.
+    """
+    in_bin = score_bin(F.col("anomaly_score"), bins)
+    keyed = scored.withColumns({"amount_bin": amount_bin(F.col("amount")), "is_anomaly": F.col("is_anomaly").cast("int")})
+    return keyed.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("anomaly_score").alias("score_sum"),
+        F.array(*[F.count_if(in_bin == i) for i in range(1, bins + 1)]).alias("score_counts"),
+    )
+
+
+def _cube_by_score(cube: DataFrame) -> DataFrame:
+    """One row for each filled score bin of each cube row, with its number of transactions as ``n``."""
+    return cube.select("*", F.posexplode("score_counts").alias("bin", "n")).withColumn("bin", F.col("bin") + 1).filter("n > 0")
+
+
+def _histogram_from_cube(cube: DataFrame) -> DataFrame:
+    width = F.lit(SCORE_MAX) / F.max(F.size("score_counts"))
+    return (
+        _cube_by_score(cube).groupBy("bin")
+        .agg(((F.col("bin") - 1) * width).alias("bin_low"), (F.col("bin") * width).alias("bin_high"), F.sum("n").alias("txn_count"))
+        .orderBy("bin")
+    )
+
+
+def _categories_from_cube(cube: DataFrame) -> DataFrame:
+    flagged = F.sum(F.col("is_anomaly") * F.col("txn_count"))
+    return (
+        cube.groupBy("product_code")
+        .agg(F.coalesce(flagged, F.lit(0)).alias("anomalies"), F.sum("txn_count").alias("txn_count"))
+        .orderBy(F.desc("anomalies"), F.asc_nulls_last("product_code"))
+    )
+
+
+def _regions_from_cube(cube: DataFrame) -> DataFrame:
+    return anomalies_by_region(cube.withColumn("is_anomaly", F.col("is_anomaly") * F.col("txn_count")))
+
+
+def _amounts_from_cube(cube: DataFrame) -> DataFrame:
+    return (
+        _cube_by_score(cube).groupBy("amount_bin", F.col("bin").alias("score_bin"), "is_anomaly")
+        .agg(F.sum("n").alias("txn_count"))
+        .orderBy("amount_bin", "score_bin", "is_anomaly")
+    )
+
+
+def _scorecard_from_cube(cube: DataFrame) -> DataFrame:
+    total = F.coalesce(F.sum("txn_count"), F.lit(0))
+    return cube.agg(
+        F.try_divide(F.sum("score_sum"), total).alias("avg_score"),
+        F.coalesce(F.sum(F.col("is_anomaly") * F.col("txn_count")), F.lit(0)).alias("anomalies"),
+        total.alias("total_scored"),
+    )
+
+
+#: Each aggregated panel with the function that works it out from a cube, or from what dashboard_slice keeps of one.
+panels_from_cube: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "score_histogram": _histogram_from_cube,
+    "anomalies_by_category": _categories_from_cube,
+    "anomalies_by_region": _regions_from_cube,
+    "amount_vs_score": _amounts_from_cube,
+    "kpi_scorecard": _scorecard_from_cube,
+}
+
+
 def score_drift_by_day(scored: DataFrame) -> DataFrame:
     """Per (year, month, day): rows, mean anomaly score, flagged rows and flag rate in percent.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscope.functions.amounts import money_parts
 from txnscope.workspace import materialize
 
 # Small floor that keeps the deviation defined for a zero mean.
@@ -69,18 +70,35 @@ def card_hour_counts(rows: DataFrame, card_col: str = "card_number", hour_col: s
 def card_rolling_velocity(rows: DataFrame, seconds: int = 86_400) -> DataFrame:
     """txns_24h and amount_24h: the same card's rows in the ``seconds`` up to each row.
 
-    A card's rows are split into stretches of that length. Each row also stands in
-    the next stretch, where it only counts for others, so no task needs all rows
-    of a busy card.
+    ``rows`` is read twice, so it should be stored; times are whole seconds. A card's
+    rows are first added up by second. Each sum counts from its second on and is taken
+    away ``seconds`` later, so that running totals give every window. Time is cut
+    into stretches of that length, each of which starts with what the one before it
+    holds: a task never has more than two sums for each second of one stretch,
+    however busy the card, and the work grows in proportion to the rows.
     """
+    exact, large = money_parts(F.col("amount"))
     stretch = F.floor(F.col("timestamp") / seconds)
-    spread = rows.withColumn("__later", F.explode(F.array(F.lit(0), F.lit(1))))
-    spread = spread.withColumn("__stretch", stretch + F.col("__later"))
-    recent = Window.partitionBy("card_number", "__stretch").orderBy("timestamp").rangeBetween(1 - seconds, 0)
-    counted = spread.withColumns(
-        {"txns_24h": F.count(F.lit(1)).over(recent), "amount_24h": F.sum("amount").over(recent)}
+    by_second = rows.groupBy("card_number", "timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(exact).alias("exact"), F.count(large).alias("n_large"), F.sum(large).alias("large")
     )
-    return counted.filter(F.col("__later") == 0).drop("__later", "__stretch")
+    sums = ("n", "exact", "n_large", "large")
+
+    def change(stretch_no, at, sign: int):
+        return F.struct(stretch_no.alias("stretch"), at.alias("at"), *[(F.lit(sign) * F.col(c)).alias(c) for c in sums])
+
+    changes = F.array(
+        change(stretch, F.col("timestamp"), 1),
+        change(stretch + 1, (stretch + 1) * seconds, 1),
+        change(stretch + 1, F.col("timestamp") + seconds, -1),
+    )
+    at_second = by_second.select("card_number", F.explode(changes).alias("c")).select("card_number", "c.*")
+    at_second = at_second.groupBy("card_number", "stretch", "at").agg(*[F.sum(c).alias(c) for c in sums])
+    so_far = Window.partitionBy("card_number", "stretch").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    n, exact, n_large, large = (F.sum(c).over(so_far) for c in sums)
+    amount = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.when(n_large > 0, large).otherwise(0.0)
+    totals = at_second.select("card_number", F.col("at").alias("timestamp"), n.alias("txns_24h"), amount.alias("amount_24h"))
+    return join_group_stats(rows, totals.filter("txns_24h > 0"), ["card_number", "timestamp"])
 
 
 def add_card_hour_velocity(rows: DataFrame, card_col: str = "card_number", hour_col: str = "transaction_hour") -> DataFrame:

@@ -496,7 +496,8 @@ def card_rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and amount of the same card's transactions in the 24 hours up to each one."""
     winners = dedup_winners(_renamed(spark, data_dir))
     rows = kept_rows(winners).filter(F.col("timestamp").isNotNull())
-    return rolling_velocity(rows.select("transaction_id", "card_number", "timestamp", "amount")).drop("amount")
+    rows = materialize(rows.select("transaction_id", "card_number", "timestamp", "amount"))
+    return rolling_velocity(rows).drop("amount")
 
 
 def merchant_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -643,6 +644,11 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_scorecard(_standin_scored(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows condensed to what all aggregated panels need under any filter."""
+    return dashboard.dashboard_cube(_standin_scored(spark, data_dir))
+
+
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_slice(
         _standin_scored(spark, data_dir), ["high", "medium"], ["us-east-1"], ((2024, 2, 1), (2024, 3, 30))

@@ -328,6 +328,22 @@ SELECT CAST(floor(log10(amount)) AS INTEGER) AS amount_bin,
 FROM scored_transactions GROUP BY ALL
 """)
 
+DASHBOARD_CUBE_SQL = _with_scored("""
+SELECT amount_bucket, region, year, month, day, product_code,
+       CAST(floor(log10(amount)) AS INTEGER) AS amount_bin, is_anomaly,
+       count(*) AS txn_count, sum(anomaly_score) AS score_sum,
+       list_transform(range(1, 21), lambda i: len(list_filter(
+         list(CAST(least(floor(anomaly_score / 5.0) + 1, 20) AS INTEGER)), lambda b: b = i))) AS score_counts
+FROM scored_transactions GROUP BY ALL
+""")
+
+CARD_ROLLING_VELOCITY_SQL = _with_clean("""
+SELECT transaction_id, card_number, "timestamp",
+       count(*) OVER recent AS txns_24h, sum(amount) OVER recent AS amount_24h
+FROM featured WHERE "timestamp" IS NOT NULL
+WINDOW recent AS (PARTITION BY card_number ORDER BY "timestamp" RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW)
+""")
+
 KPI_SCORECARD_SQL = _with_scored("""
 SELECT avg(anomaly_score) AS avg_score, CAST(coalesce(sum(is_anomaly), 0) AS BIGINT) AS anomalies,
        count(*) AS total_scored

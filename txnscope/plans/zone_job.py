@@ -2,7 +2,7 @@
 
 Layout below a base folder:
 
-- ``clean/``           the zone, Parquet by year=/month=/region=
+- ``clean/``           the zone, Parquet by year=/month=/region=, replaced as a whole
 - ``clean_manifest/``  one JSON object: source, roles, features, row count
 - ``clean_state/v=N/__bucket=K/`` every dedup survivor so far (one row per
   id, before the amount filter), split into buckets by a hash of the id;
@@ -55,6 +55,7 @@ class CleanZone:
         self.spark = spark
         self.base = base.rstrip("/")
         self.time_mode = time_mode
+        self._own_states: dict[int, str] = {}
 
     @property
     def zone(self) -> str:
@@ -129,15 +130,15 @@ class CleanZone:
         return max([0, *self._versions(), *self._starts()]) + 1
 
     def _write_state(self, winners: DataFrame, buckets: int) -> None:
-        path = f"{self.state_root}/v={self._next_version()}"
+        version = self._next_version()
+        path = self._own_states[version] = f"{self.state_root}/v={version}"
         bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
         winners.withColumn(BUCKET, bucket).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
 
     def _publish(self, state: DataFrame, roles: RoleMap, source_file: str, source_format: str) -> RunCounts:
         result: CleanResult = clean_from_winners(state, roles, time_mode=self.time_mode)
-        written = write_clean_zone(result.rows, self.zone)
-        clean_rows = scan_partitioned(self.spark, self.zone).count() if written else 0
-        if written:
+        clean_rows = write_clean_zone(result.rows, self.zone)
+        if clean_rows:
             manifest = manifest_row(
                 self.spark,
                 source_file=source_file,
@@ -148,7 +149,14 @@ class CleanZone:
                 record_count=clean_rows,
             )
             write_json_record(manifest, self.manifest_path)
-        return RunCounts(raw_rows=-1, clean_rows=clean_rows, written=written)
+            self._remove_superseded()
+        return RunCounts(raw_rows=-1, clean_rows=clean_rows, written=clean_rows > 0)
+
+    def _remove_superseded(self) -> None:
+        """Delete the state versions of this run of which no bucket is read any more."""
+        live = {self._start(), *(int(re.search(r"/v=(\d+)/", p)[1]) for p in self._bucket_paths().values())}
+        for version in self._own_states.keys() - live:
+            remove_own(self.spark, self._own_states.pop(version))
 
     def build(self, raw: DataFrame, roles: RoleMap, *, source_file: str, source_format: str) -> RunCounts:
         """Replace everything by one upload: its state, zone and manifest.
@@ -162,6 +170,7 @@ class CleanZone:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         earlier, version = self._start(), self._next_version()
         start, path = f"{self.state_root}/start={version}", f"{self.state_root}/v={version}"
+        self._own_states[version] = path
         self.spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.text(start)
         bucket = F.pmod(F.hash(F.col("transaction_id")), F.lit(buckets))
         winners = dedup_winners(rename_to_roles(raw, roles)).withColumn(BUCKET, bucket)

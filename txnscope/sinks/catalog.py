@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnscope.plans.score_job import ScoreOutputs
 from txnscope.sinks.writers import TOP_CSV_SCHEMA
+from txnscope.versions import current_files
 from txnscope.workspace import path_exists
 
 #: How the export of the top anomalies is read.
@@ -27,7 +28,8 @@ def publish_table(spark: SparkSession, name: str, path: str, *, csv_schema: str
 
     Parquet with all its partitions, or CSV with a header if ``csv_schema`` is
     given. Publishing again changes nothing. The old table is dropped just
-    before the new one is created; its files are not touched.
+    before the new one is created; its files are not touched. A zone's table shows
+    the version that is current now, so publish again after each run.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"nothing to publish at {path}")
@@ -36,7 +38,7 @@ def publish_table(spark: SparkSession, name: str, path: str, *, csv_schema: str
         if about.get("Type") != "EXTERNAL":
             raise NotExternalError(f"{name} is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    place = current_files(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     if csv_schema:
         spark.sql(f"CREATE TABLE {name} ({csv_schema}) USING csv OPTIONS ({CSV_OPTIONS}) LOCATION '{place}'")
         return

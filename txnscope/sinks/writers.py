@@ -3,15 +3,19 @@
 Zones are Parquet folders partitioned by year, month and region. Before the
 write, a rebalance on the partition columns lets adaptive execution split a
 hot partition over several tasks and merge small ones, so each folder gets
-a few well-sized files instead of one file per task.
+a few well-sized files instead of one file per task. A zone is replaced as a
+whole or not at all (see ``txnscope.versions``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscope.versions import current_files, next_version, switch_to
+from txnscope.workspace import remove_own
+
 ZONE_PARTITIONS = ("year", "month", "region")
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -55,33 +59,39 @@ def _spread_by_partition(df: DataFrame, partitions: tuple[str, ...]) -> DataFram
     return df.repartition(spread, *[F.col(c) for c in partitions], salt)
 
 
-def write_zone(df: DataFrame, path: str, partitions: tuple[str, ...] = ZONE_PARTITIONS) -> None:
-    """Replace the zone at ``path`` with ``df``, partitioned by ``partitions``."""
-    (
-        _spread_by_partition(df, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")  # also where a session replaces single partitions
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def write_zone(
+    df: DataFrame, path: str, partitions: tuple[str, ...] = ZONE_PARTITIONS, *, keep_if_empty: bool = False
+) -> int:
+    """Replace the zone at ``path`` with ``df``, partitioned by ``partitions``; returns its rows.
 
-
-def write_clean_zone(clean: DataFrame, path: str) -> bool:
-    """Replace the clean zone unless there are no clean rows.
-
-    With no rows nothing is written and the old zone stays; the answer says
-    whether the zone was written. The emptiness test stops at the first row.
+    Readers see the old zone until the last file is written, and keep it when the
+    write fails or, with ``keep_if_empty``, when ``df`` has no rows.
     """
-    if clean.isEmpty():
-        return False
-    write_zone(clean, path)
-    return True
+    spark = df.sparkSession
+    version = next_version(spark, path)
+    written = Observation("zone_rows")
+    rows = _spread_by_partition(df, partitions).observe(written, F.count(F.lit(1)).alias("rows"))
+    try:
+        rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partitions).parquet(version)
+    except Exception:
+        remove_own(spark, version)
+        raise
+    n = int(written.get["rows"])
+    if n == 0 and keep_if_empty:
+        remove_own(spark, version)
+    else:
+        switch_to(spark, path, version)
+    return n
+
+
+def write_clean_zone(clean: DataFrame, path: str) -> int:
+    """Replace the clean zone and return its rows; without clean rows the old zone stays."""
+    return write_zone(clean, path, keep_if_empty=True)
 
 
 def partition_counts(spark: SparkSession, zone: str, extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Rows per partition of a written zone."""
-    df = spark.read.option("basePath", zone).option("pathGlobFilter", "*.parquet").parquet(zone)
+    df = spark.read.option("pathGlobFilter", "*.parquet").parquet(current_files(spark, zone))
     aggs = [F.count(F.lit(1)).cast("long").alias("row_count")]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))

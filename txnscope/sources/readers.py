@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from txnscope.versions import current_files
 from txnscope.workspace import first_character, header_line, list_files, path_exists
 
 # File extensions (lower case) and the reader each selects.
@@ -172,13 +173,14 @@ def scan_landing_zone(
 def scan_partitioned(spark: SparkSession, zone: str, columns: list[str] | None = None) -> DataFrame:
     """A zone written as year=/month=/region= folders, partition values from the paths.
 
+    The newest complete version is read, also when a newer one is being written.
     Only Parquet files count; names starting with _ or . are skipped by the
     reader. A missing or empty zone is an error.
     """
     if not path_exists(spark, zone):
         raise NoDataError(f"zone {zone} does not exist")
     try:
-        df = spark.read.option("basePath", zone).option("pathGlobFilter", "*.parquet").parquet(zone)
+        df = spark.read.option("pathGlobFilter", "*.parquet").parquet(current_files(spark, zone))
     except AnalysisException as err:
         raise NoDataError(f"zone {zone} holds no data") from err
     if not df.columns:

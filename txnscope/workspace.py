@@ -108,6 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; readers see it at once or not at all."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, jpath = _fs(spark, path)
