@@ -97,3 +97,23 @@ def test_reports_sum_amounts_of_any_size(spark):
     table = spark.createDataFrame([(1, 0.1), (1, 0.2), (2, 1e30), (2, 5.0)], "day int, amount double")
     got = daily_volume(table.selectExpr("2024 as year", "1 as month", "day", "amount")).collect()
     assert [(r.txn_count, r.total_amount, r.avg_amount) for r in got] == [(2, 0.3, 0.15), (2, 1e30, 5e29)]
+
+
+def test_roles_are_found_by_what_columns_hold(spark):
+    """Made-up values: numbers of the length of card numbers, and years that are no dates."""
+    from txnscope.operators.content_roles import read_time_text
+    from txnscope.operators.roles import infer_column_roles
+
+    rows = [
+        (f"k{i}", None, "2024", f"2024-01-{1 + i % 28:02d}T10:00:00", 4.0e15 + i if i % 20 else None, "ab"[i % 2], float(i + 1))
+        for i in range(200)
+    ]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e double, f string, g double")
+    given = {"transaction_id": "a", "amount": "g"}
+    assert set(infer_column_roles(df, given).columns) == set(given)
+    found = infer_column_roles(df, given, by_content=True)
+    assert found.columns == given | {"timestamp": "d", "card_number": "e", "product_code": "c"}
+    assert found.methods["timestamp"] == "content" and found.methods["amount"] == "override"
+    assert dict(read_time_text(df, "d").dtypes)["d"] == "timestamp_ntz"
+    assert read_time_text(df, "g") is df and read_time_text(df, None) is df
+    assert infer_column_roles(df.filter("false"), given, by_content=True).columns == given

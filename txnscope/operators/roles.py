@@ -1,7 +1,8 @@
 """Which source column plays each canonical role, and renaming to those roles.
 
 Roles come from operator overrides first, then from column names, then, for
-the id and the amount only, from data statistics. Name matching looks only
+the id and the amount, from data statistics. On request time, card number and
+product code are also found by what columns hold. Name matching looks only
 at the schema; the statistics are single aggregate scans.
 """
 
@@ -12,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscope.operators.content_roles import roles_by_content
 from txnscope.operators.profiling import accepts_as_category, detect_amount_column, detect_unique_key
 
 # Canonical roles in the order they are resolved, each with the substrings
@@ -88,7 +90,7 @@ def candidates_by_name(columns: list[str]) -> dict[str, list[str]]:
     return found
 
 
-def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -> RoleMap:
+def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None, *, by_content: bool = False) -> RoleMap:
     """Assign the seven roles.
 
     Overrides are checked and reserved first, so name matching can never
@@ -97,6 +99,9 @@ def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -
     keywords. Without a match the id falls back to the first unique column
     and the amount to the first mostly-positive numeric column. The product
     code must also pass the category cardinality test, unless overridden.
+
+    With ``by_content``, a time, card number or product code that no name tells is
+    the first free column whose values look like it.
     """
     overrides = dict(overrides or {})
     columns = df.columns
@@ -110,6 +115,7 @@ def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -
     roles = RoleMap()
     used = set(overrides.values())
     named = candidates_by_name(columns)
+    held = roles_by_content(df) if by_content else {}
     for role in ROLES:
         if role in overrides:
             roles.columns[role] = overrides[role]
@@ -123,6 +129,10 @@ def infer_column_roles(df: DataFrame, overrides: dict[str, str] | None = None) -
             col, method = detect_unique_key(df, exclude=used), "unique_key"
         if col is None and role == "amount":
             col, method = detect_amount_column(df, exclude=used), "positive_share"
+        if col is None and role in held:
+            free = (c for c in held[role] if c not in used)
+            col = next((c for c in free if role != "product_code" or accepts_as_category(df, c)), None)
+            method = "content"
         if col is not None:
             roles.columns[role] = col
             roles.methods[role] = method

@@ -28,6 +28,7 @@ from txnscope.functions import (
     region_for_id,
 )
 from txnscope.operators import dashboard, profiling, reports, scoring
+from txnscope.operators.daily_flags import Known, flag_new_days
 from txnscope.operators.cleaning import dedup_transactions, drop_incomplete, drop_null_partitions, normalize_amount
 from txnscope.operators.forest import isolation_forest_fit, isolation_forest_score
 from txnscope.operators.group_features import add_card_hour_velocity, merchant_stats
@@ -569,6 +570,21 @@ def flag_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flag(spark, data_dir, False)
 
 
+def flag_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the feed as it grows month by month; only the stored sums and sketch are known of earlier months."""
+    clean = materialize(_clean(spark, data_dir).rows.select("transaction_id", "product_code", "amount", "year", "month", "day"))
+    state, known, parts = f"{run_folder(spark, 'daily')}/known", None, []
+    for year, month in clean.select("year", "month").distinct().orderBy("year", "month").collect():
+        flagged, after = flag_new_days(clean.filter((F.col("year") == year) & (F.col("month") == month)), known)
+        after.save(state)
+        known = Known.load(spark, state)
+        parts.append(flagged)
+    if not parts:
+        parts = [flag_new_days(clean)[0]]
+    columns = ("transaction_id", "year", "month", "day", "raw_score", "threshold", "is_anomaly")
+    return reduce(DataFrame.unionByName, parts).select(*columns)
+
+
 # ---------------------------------------------------------------- reports
 
 
