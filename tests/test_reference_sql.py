@@ -26,6 +26,7 @@ CASES = {
     "anomalies_by_region": (q.anomalies_by_region, ref.ANOMALIES_BY_REGION_SQL),
     "dashboard_cube": (q.dashboard_cube, ref.DASHBOARD_CUBE_SQL),
     "card_rolling_velocity": (q.card_rolling_velocity, ref.CARD_ROLLING_VELOCITY_SQL),
+    "upload_drift": (q.upload_drift, ref.UPLOAD_DRIFT_SQL),
     "label_rate": (q.label_rate, ref.LABEL_RATE_SQL),
     "mask_card": (q.mask_card_query, ref.MASK_CARD_SQL),
     "feature_matrix": (q.feature_matrix, ref.FEATURE_MATRIX_SQL),

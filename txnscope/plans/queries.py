@@ -28,8 +28,10 @@ from txnscope.functions import (
     region_for_id,
 )
 from txnscope.operators import dashboard, profiling, reports, scoring
-from txnscope.operators.daily_flags import Known, flag_new_days
 from txnscope.operators.cleaning import dedup_transactions, drop_incomplete, drop_null_partitions, normalize_amount
+from txnscope.operators.daily_flags import Known, flag_new_days
+from txnscope.operators.drift import upload_drift as measure_drift
+from txnscope.operators.explain import explain_scores
 from txnscope.operators.forest import isolation_forest_fit, isolation_forest_score
 from txnscope.operators.group_features import add_card_hour_velocity, merchant_stats
 from txnscope.operators.group_features import card_rolling_velocity as rolling_velocity
@@ -199,6 +201,11 @@ def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(before, after, *_feed_columns(spark, data_dir))
 
 
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the re-send has moved from the feed."""
+    return measure_drift(table(spark, data_dir, FEED), table(spark, data_dir, RESEND))
+
+
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-flight report of the three uploads; fails when one lacks an id or an amount."""
     from txnscope.plans.validation import require_valid, validate
@@ -625,6 +632,17 @@ def fraud_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture(scored, "isFraud")
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the score of each flagged transaction; the forest is kept as a view."""
+    from txnscope.plans.score_job import score_clean
+
+    clean = materialize(_clean(spark, data_dir).rows)
+    scored, model = score_clean(clean)
+    model.forest.createOrReplaceTempView("isolation_forest")
+    features = materialize(build_feature_matrix(clean, names=model.features, spread=model.spread)[0])
+    return explain_scores(features, model.features, model.forest, scored.filter(F.col("is_anomaly") == 1))
+
+
 def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean isolation-forest score and flag rate per day of the clean zone."""
     from txnscope.plans.score_job import score_clean

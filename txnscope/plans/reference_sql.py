@@ -452,6 +452,27 @@ def _category(table: str, columns) -> str:
     return f"SELECT *, distinct_values < threshold AS accepted FROM ({body})"
 
 
+def _drift(name: str, kind: str) -> str:
+    """One column of the feed against the re-send; all but text ('s') are numbers."""
+    if kind == "s":
+        distance = "least(1.0, sum(abs(b / fb - a / fa)) / 2)"
+    else:
+        distance = "max(abs(upto_b / fb - upto_a / fa))"
+    filled = f'"{name}" IS NOT NULL' + (f' AND NOT isnan("{name}")' if kind == "f" else "")
+    return f"""
+SELECT '{name}' AS column_name,
+       (SELECT {_missing(name, kind)} / nullif(count(*), 0) FROM payments) AS missing_before,
+       (SELECT {_missing(name, kind)} / nullif(count(*), 0) FROM payments_resend) AS missing_after,
+       {distance} AS distance, count(*) FILTER (WHERE b = 0) AS new_values
+FROM (SELECT *, nullif(sum(b) OVER (), 0) AS fb, nullif(sum(a) OVER (), 0) AS fa,
+             sum(b) OVER (ORDER BY x) AS upto_b, sum(a) OVER (ORDER BY x) AS upto_a
+      FROM (SELECT x, sum(b) AS b, sum(a) AS a FROM (
+              SELECT "{name}" AS x, 1 AS b, 0 AS a FROM payments WHERE {filled}
+              UNION ALL SELECT "{name}", 0, 1 FROM payments_resend WHERE {filled}) GROUP BY x))"""
+
+
+UPLOAD_DRIFT_SQL = "\nUNION ALL".join(_drift(c, k) for c, k in _FEED_COLUMNS)
+
 COLUMN_NULL_COUNTS_SQL = _null_counts("payments", _FEED_COLUMNS) + "\nUNION ALL\n" + _null_counts(
     "merchant_uploads", _UPLOAD_COLUMNS
 )
