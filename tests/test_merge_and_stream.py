@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from txnscope.operators.roles import RoleMap
 from txnscope.plans.clean import clean_transactions
 from txnscope.plans.zone_job import CleanZone
+from txnscope.sources.readers import scan_partitioned
 from txnscope.streaming import ingest_on_arrival
 
 # Made-up first upload and re-send: later times, bad amounts, a missing time and new ids.
@@ -106,7 +107,7 @@ def test_scores_follow_each_file_across_a_stop(spark, scratch, monkeypatch):
     land(second, "d-copy")
     land(unusable, "e-unusable")
     run()
-    ids = [r.transaction_id for r in spark.read.parquet(os.path.join(base, "results", "scored")).collect()]
+    ids = [r.transaction_id for r in scan_partitioned(spark, os.path.join(base, "results", "scored")).collect()]
     assert sorted(ids) == [1, 2, 6] == sorted(r.transaction_id for r in CleanZone(spark, base).read().collect())
     summaries = sorted(os.listdir(os.path.join(base, "summaries")))
     assert summaries == ["batch=1", "batch=2"]
