@@ -1,5 +1,6 @@
 """Readers and writers: landing folders, zones, manifest, exports, summary."""
 
+import json
 import os
 
 import pytest
@@ -166,6 +167,23 @@ def test_zone_write_without_adaptive_execution(spark, scratch):
     assert sorted(r.transaction_id for r in scan_partitioned(spark, zone).collect()) == [1, 2, 3]
 
 
+def test_a_json_array_is_read_by_many_tasks(spark, scratch):
+    """Made-up elements with braces, quotes and nested values, cut at every place where a part may begin."""
+    path = os.path.join(scratch, "big array.json")
+    rows = [{"id": i, "text": 'a } \\" ] { \\\\' * (i % 4), "n": {"x": [{"y": i}, {"y": 0}]}, "v": i / 8} for i in range(200)]
+    with open(path, "w") as fh:
+        fh.write(json.dumps(rows, indent=1))
+    for size in ("997", "5001", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = scan_json(spark, path)
+            assert dict(got.dtypes)["id"] == "bigint"
+            assert sorted((r.asDict(True) for r in got.collect()), key=lambda r: r["id"]) == rows
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.source_file for r in scan_landing_zone(spark, scratch).collect()} == {"big array.json"}
+
+
 def test_landing_folder_loses_no_row_and_no_column(spark, scratch):
     def put(name, text):
         with open(os.path.join(scratch, name), "w") as fh:
