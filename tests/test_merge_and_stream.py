@@ -115,6 +115,20 @@ def test_scores_follow_each_file_across_a_stop(spark, scratch, monkeypatch):
     assert len(os.listdir(os.path.join(base, "batches"))) == 5
 
 
+def test_part_files_of_one_upload_are_scored_once(spark, scratch):
+    from txnscope.streaming import score_on_arrival
+
+    watch, base = os.path.join(scratch, "watch"), os.path.join(scratch, "out")
+    rows = spark.createDataFrame(FIRST, SCHEMA)
+    rows.repartition(3).write.parquet(watch)
+    score_on_arrival(
+        spark, watch, base, os.path.join(scratch, "ckpt"), schema=rows.schema, roles=ROLES, scoring={"trees": 5},
+        max_files_per_trigger=None,
+    ).awaitTermination()
+    assert os.listdir(os.path.join(base, "summaries")) == ["batch=0"]
+    assert sorted(r.transaction_id for r in scan_partitioned(spark, f"{base}/results/scored").collect()) == [1, 2, 5]
+
+
 def test_a_state_write_cut_short_is_ignored(spark, scratch):
     first = spark.createDataFrame(FIRST, SCHEMA)
     zone = CleanZone(spark, os.path.join(scratch, "z2"))

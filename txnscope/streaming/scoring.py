@@ -84,13 +84,16 @@ def score_on_arrival(
     checkpoint: str,
     *,
     available_now: bool = True,
+    max_files_per_trigger: int | None = 1,
     scoring: dict | None = None,
     **uploads,
 ) -> StreamingQuery:
     """Clean and score the files of ``watch_dir`` one by one as they arrive.
 
+    Where an upload is a set of part files that land together, ``max_files_per_trigger=None``
+    takes all that is there as one upload, so that zone and scores are renewed once for it.
     ``uploads`` are the further fields of ``Uploads``, ``scoring`` those of the forest.
     Returns the running query.
     """
     scored = ScoredUploads(Uploads(CleanZone(spark, base), **uploads), **(scoring or {}))
-    return start_stream(scored.uploads, watch_dir, checkpoint, scored.handle, available_now, 1)
+    return start_stream(scored.uploads, watch_dir, checkpoint, scored.handle, available_now, max_files_per_trigger)
