@@ -184,6 +184,13 @@ def test_a_json_array_is_read_by_many_tasks(spark, scratch):
     assert {r.source_file for r in scan_landing_zone(spark, scratch).collect()} == {"big array.json"}
 
 
+def test_arrays_without_elements_and_single_objects(spark, scratch):
+    for name, text, n in (("none.json", " [ ]\n", 0), ("one.json", '{"id": 1,\n "n": {"x": {"y": 2}}}', 1)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+        assert scan_json(spark, os.path.join(scratch, name), schema="id long").count() == n
+
+
 def test_landing_folder_loses_no_row_and_no_column(spark, scratch):
     def put(name, text):
         with open(os.path.join(scratch, name), "w") as fh:
