@@ -42,3 +42,23 @@ def test_dashboard_slice_prunes_partitions(spark, scratch):
     assert [r.transaction_id for r in sliced.collect()] == [1]
     scan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "region" in scan.split("PartitionFilters")[1][:400]
+
+
+def test_registered_tables_come_from_one_clean_run(spark, small_dir, monkeypatch):
+    from txnscope.plans import queries
+
+    def again(*args, **kwargs):
+        raise AssertionError("the feed was cleaned a second time")
+
+    monkeypatch.setattr(queries, "build_clean", again)
+    assert queries.register_tables(spark, small_dir).count() == 3
+
+
+def test_files_are_read_in_small_parts_only_meanwhile(spark):
+    from txnscope.workspace import SORTED_BYTES, small_parts
+
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    with small_parts(spark):
+        assert int(spark.conf.get(name)) == SORTED_BYTES
+    assert spark.conf.get(name) == before
