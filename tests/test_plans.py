@@ -62,3 +62,47 @@ def test_files_are_read_in_small_parts_only_meanwhile(spark):
     with small_parts(spark):
         assert int(spark.conf.get(name)) == SORTED_BYTES
     assert spark.conf.get(name) == before
+
+
+def _plans_of_writes(spark, run):
+    """Names of the plan nodes of all that ``run`` writes."""
+    from unittest import mock
+
+    from pyspark.sql import DataFrameWriter
+
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        seen.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        return write(writer, path, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        run()
+    return seen
+
+
+def test_rows_are_sorted_before_the_shuffle_only_for_a_busy_id(spark, scratch, monkeypatch):
+    from txnscope.operators.roles import RoleMap
+    from txnscope.plans import clean
+    from txnscope.plans.zone_job import CleanZone
+
+    monkeypatch.setattr(clean, "TASK_ROWS", 100)
+    roles = RoleMap(columns={c: c for c in ("transaction_id", "amount", "timestamp")}, methods={})
+    for name, share in (("even", 0), ("busy", 2)):
+        zone = CleanZone(spark, f"{scratch}/{name}")
+        raw = spark.range(4000).selectExpr(f"if(id % 3 < {share}, 7, id) as transaction_id", "1D + id as amount", "id as timestamp")
+        seen = _plans_of_writes(spark, lambda: zone.build(raw, roles, source_file="made-up", source_format="parquet"))
+        (plan,) = [text for path, text in seen if "/clean_state/v=" in path]
+        assert ("WindowGroupLimit" in plan) == (name == "busy")
+        assert zone.read().count() == raw.select("transaction_id").distinct().count()
+
+
+def test_large_zones_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    from txnscope.sinks import writers
+    from txnscope.sources.readers import scan_partitioned
+
+    rows = spark.range(100).selectExpr("id as transaction_id", "2024 as year", "int(id % 12) + 1 as month", "string(id % 3) as region")
+    for stored, shuffled in ((writers.LARGE_BYTES - 1, True), (writers.LARGE_BYTES, False)):
+        ((_, plan),) = _plans_of_writes(spark, lambda: writers.write_zone(rows, f"{scratch}/zone", stored=stored))
+        assert ("Exchange" in plan) == shuffled and "Sort" not in plan
+        assert scan_partitioned(spark, f"{scratch}/zone").count() == 100
