@@ -40,3 +40,16 @@ def test_rolling_velocity_equals_a_search_of_all_rows(spark):
         near = [a for _, c, u, a in rows if c == card and t - 86_400 < u <= t]
         assert got[i] == (len(near), sum(near))
     assert card_rolling_velocity(df.filter(F.lit(False))).isEmpty()
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark, monkeypatch):
+    from txnscope.operators import reconcile as module
+
+    compared = []
+    dedup = module.dedup_transactions
+    monkeypatch.setattr(module, "dedup_transactions", lambda rows, *a, **k: compared.append(rows.count()) or dedup(rows, *a, **k))
+    rows = [(i, i, 5.0) for i in range(50)] + [(None, 1, 5.0), (60, None, 5.0), (61, 1, -1.0), (7, 1, 5.0), (8, 99, None)]
+    out = module.rejected_rows(spark.createDataFrame(rows, "id long, at long, amount double"), "id", "at", "amount")
+    found = {(r.id, r.at, r.reason) for r in out.collect()}
+    expected = {(None, 1, "missing_id"), (60, None, "missing_time"), (61, 1, "bad_amount"), (7, 7, "duplicate"), (8, 99, "duplicate")}
+    assert found == expected and compared == [4]
