@@ -64,6 +64,16 @@ def test_files_are_read_in_small_parts_only_meanwhile(spark):
     assert spark.conf.get(name) == before
 
 
+def test_shuffled_rows_are_sorted_in_small_parts(spark):
+    from txnscope.workspace import SORTED_BYTES, small_parts
+
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    with small_parts(spark):
+        assert int(spark.conf.get(name)) == SORTED_BYTES
+    assert spark.conf.get(name) == before
+
+
 def _plans_of_writes(spark, run):
     """Names of the plan nodes of all that ``run`` writes."""
     from unittest import mock
