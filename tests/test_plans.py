@@ -116,3 +116,13 @@ def test_large_zones_are_written_without_a_shuffle(spark, scratch, monkeypatch):
         ((_, plan),) = _plans_of_writes(spark, lambda: writers.write_zone(rows, f"{scratch}/zone", stored=stored))
         assert ("Exchange" in plan) == shuffled and "Sort" not in plan
         assert scan_partitioned(spark, f"{scratch}/zone").count() == 100
+
+
+def test_rows_of_an_upload_without_ids_are_counted(spark, scratch):
+    from txnscope.operators.roles import RoleMap
+    from txnscope.plans.zone_job import CleanZone
+
+    raw = spark.range(20).selectExpr("cast(null as long) as transaction_id", "1D + id as amount", "id as timestamp")
+    roles = RoleMap(columns={c: c for c in raw.columns}, methods={})
+    counts = CleanZone(spark, f"{scratch}/none").build(raw, roles, source_file="made-up", source_format="parquet")
+    assert (counts.raw_rows, counts.clean_rows, counts.written) == (20, 0, False)
