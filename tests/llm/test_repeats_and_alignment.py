@@ -175,6 +175,22 @@ def test_alignment(docs, rows):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_pieces_are_encoded_a_few_at_a_time():
+    aligner = alignment.Aligner(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    pieces, library, sizes = [f"w{i}" for i in range(4500)], aligner.a, []
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            sizes.append(len(some))
+            return library.encode_batch_fast(some, **options)
+
+    aligner.a = Counted()
+    coded = aligner.encode(pieces)
+    assert max(sizes) <= 2000 and sum(sizes) == len(coded) == 4500
+    assert [coded[i] for i in (0, 1999, 2000, 4499)] == [aligner.encode([pieces[i]])[0] for i in (0, 1999, 2000, 4499)]
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert periodic.collapse_runs(none).count() == 0

@@ -35,7 +35,11 @@ from txnscope.workspace import materialize
 #: A text with white space beside a space is one piece: tokens may join such a run.
 _SPACE_IN_RUN = re.compile(r"(?:\A|\s) | (?:\s|\Z)")
 #: Remembered pieces of a worker. It bounds memory, not what is aligned.
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 100_000
+#: Pieces that are encoded together. What the tokenizers return takes far more memory than the ids.
+ENCODED_AT_ONCE = 2_000
+#: Texts that are aligned together. Their tokens and links take many times these bytes.
+ALIGNED_BYTES = 2_000_000
 SPACE = "▁"
 ALIGNED = (
     "batch long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -145,12 +149,14 @@ class Aligner:
 
     def encode(self, pieces: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids of each piece in both vocabularies; none where they are not the piece's own bytes."""
-        coded = self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)
         out = []
-        for piece, e, y in zip(pieces, coded, self.b.encode(pieces, num_threads=1), strict=True):
-            x, own = e.ids, b" " + piece.encode()
-            same = b"".join([self.bytes_a[i] for i in x]) == own == b"".join([self.bytes_b[i] for i in y])
-            out.append((np.array(x, np.int32).tobytes(), np.array(y, np.int32).tobytes()) if same else (b"", b""))
+        for start in range(0, len(pieces), ENCODED_AT_ONCE):
+            some = pieces[start : start + ENCODED_AT_ONCE]
+            coded = self.a.encode_batch_fast([" " + p for p in some], add_special_tokens=False)
+            for piece, e, y in zip(some, coded, self.b.encode(some, num_threads=1), strict=True):
+                x, own = e.ids, b" " + piece.encode()
+                same = b"".join([self.bytes_a[i] for i in x]) == own == b"".join([self.bytes_b[i] for i in y])
+                out.append((np.array(x, np.int32).tobytes(), np.array(y, np.int32).tobytes()) if same else (b"", b""))
         return out
 
     def _tokens(self, ids: list[bytes], side: int, starts: np.ndarray) -> Tokens:
@@ -231,7 +237,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         aligner = _aligner(path_a, path_b)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ALIGNED_BYTES):
                 texts = pc.fill_null(part.column("text"), "")
                 strings = texts.to_pylist()
                 odd = [bool(_SPACE_IN_RUN.search(t)) for t in strings]
