@@ -192,6 +192,25 @@ def test_packed_pieces_give_every_document_back(docs, rows):
         assert end <= 256 and end & (end - 1) == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_packed_ids_are_the_tokenizers_and_parts_of_words_are_encoded_once():
+    words = packing.WordTokens(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    rng = random.Random(5)
+    # Words made up for the test, with capitals, contractions, accents and special strings.
+    letters = "abSTRe''vLd09.,!?-<|>éÉßİıĀŸŽÀ×÷µªΣς\u0301\x07中"
+    made = ["".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(20_000)]
+    made += ["x<|endoftext|>y", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    texts = made + [" ".join(rng.choices(made, k=9)) for _ in range(2_000)] + ["", " \n"]
+    ids, bounds = words.encode(pa.array(texts), 2)
+    coded = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for start, end, e in zip(bounds[:-1], bounds[1:], coded, strict=True):
+        assert ids[start:end].tolist() == [*e.ids, 2]
+
+    words.ids.clear()
+    words.encode(pa.array(["Grün, (grün) GRÜN! grün's grün7"]), 2)
+    assert sorted(words.ids) == sorted([",", "(", ")", "!", "'s", "7", "grün"])
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = packing.hilbert_keys(cells, 3)

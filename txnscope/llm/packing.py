@@ -11,8 +11,11 @@ a stretch is cut at powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +24,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from txnscope.llm.text import Remembered, read_words, slices
 from txnscope.workspace import materialize
 
 LENGTH = 4096
 DIMENSIONS, DEPTH = 4, 12
-#: Remembered words of a worker. It bounds memory, not what is encoded.
-MAX_REMEMBERED = 600_000
+#: Remembered parts of words of a worker. It bounds memory, not what is encoded.
+MAX_REMEMBERED = 200_000
+
+#: What a tokenizer's file says if it lower-cases text and splits it by kind of character.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_PRETOKENIZERS = [
+    {"type": "Split", "pattern": _SPLIT, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+#: Texts with other characters than these are not split here.
+_OTHER = r"[^\t-\r -~À-ÖØ-öø-įı-ž]"
+#: Where such a tokenizer splits lower-case words: around each of these.
+_BETWEEN = r"('(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\[-`{-~]+)"
+_LOWER = "".join(c for c in map(chr, range(ord("a"), ord("ž") + 1)) if c.islower() and c not in "ªµº")
+_PART = re.compile(f"{_BETWEEN}|[{_LOWER}]+")
+
+
+def splits_by_kind(tokenizer: Tokenizer) -> bool:
+    config = json.loads(tokenizer.to_str())
+    return config["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS} and config[
+        "pre_tokenizer"
+    ] == {"type": "Sequence", "pretokenizers": _PRETOKENIZERS}
 
 
 class WordTokens:
@@ -36,7 +65,9 @@ class WordTokens:
 
     Such a tokenizer never joins characters across white space, so the ids of a
     text are those of its words, one after the other, and each word is encoded
-    once. Ids are kept as bytes, two or four for each.
+    once. If it also splits words by kind of character, texts are split so first:
+    parts recur far more often than words, and need only its merges. Ids are kept
+    as bytes, two or four for each.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,31 +75,47 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits = splits_by_kind(self.tokenizer) and not any(map(_PART.fullmatch, self.added))
+        self.merges = self.tokenizer.model
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): level.pre_tokenize_str(c)[0][0] for c in _LOWER}
         self.ids = Remembered(MAX_REMEMBERED)
         rng = np.random.default_rng(11)
         self.directions = rng.standard_normal((size, DIMENSIONS)).astype(np.float32)
 
+    def split(self, texts: pa.StringArray) -> pa.StringArray:
+        """``texts`` with spaces where the tokenizer splits their words, if that is known."""
+        if not self.splits:
+            return texts
+        whole = pc.match_substring_regex(texts, _OTHER)
+        for content in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, content))
+        return pc.if_else(whole, texts, pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN, r" \1 "))
+
     def learn(self, words: list[str]) -> None:
-        new = self.ids.missing(words)
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for word, e in zip(new, coded, strict=True):
-            self.ids[word] = np.array(e.ids, self.type).tobytes()
+        whole = []
+        for word in self.ids.missing(words):
+            if self.splits and _PART.fullmatch(word):
+                written = word if word.isascii() else word.translate(self.letters)
+                self.ids[word] = array(self.type.char, [t.id for t in self.merges.tokenize(written)]).tobytes()
+            else:
+                whole.append(word)
+        coded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        for word, e in zip(whole, coded, strict=True):
+            self.ids[word] = array(self.type.char, e.ids).tobytes()
 
     def encode(self, texts: pa.StringArray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end``, and where each starts."""
-        words = read_words(texts)
+        words = read_words(self.split(texts))
         unique = words.unique.to_pylist()
         self.learn(unique)
-        known = [self.ids[w] for w in unique] + [np.array([end], self.type).tobytes()]
-        ids = np.frombuffer(b"".join(known), self.type)
-        size = np.fromiter(map(len, known), np.int64, len(known)) // self.type.itemsize
-        first = np.cumsum(size) - size
+        known = pa.array([*map(self.ids.__getitem__, unique), array(self.type.char, [end]).tobytes()], pa.binary())
         codes = np.insert(words.codes, words.bounds[1:], len(unique))
-        length = size[codes]
-        total = np.cumsum(length)
-        place = np.arange(total[-1]) + np.repeat(first[codes] - (total - length), length)
+        taken = known.take(pa.array(codes))
+        places = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1) // self.type.itemsize
         bounds = words.bounds + np.arange(len(words.bounds))
-        return ids[place], np.concatenate([[0], total])[bounds]
+        return np.frombuffer(taken.buffers()[2], self.type, places[-1]), places[bounds].astype(np.int64)
 
     def keys(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Place on the Hilbert curve of each document's direction."""
