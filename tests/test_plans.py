@@ -118,6 +118,30 @@ def test_large_zones_are_written_without_a_shuffle(spark, scratch, monkeypatch):
         assert scan_partitioned(spark, f"{scratch}/zone").count() == 100
 
 
+def test_the_elements_of_json_arrays_are_written_without_a_sort(spark, scratch):
+    from unittest import mock
+
+    from pyspark.sql import DataFrameWriter
+
+    from txnscope.sources.json_arrays import FILE, as_json_lines
+
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.json", "w") as fh:
+            fh.write('[{"id": 1}, {"id": 2}]')
+    # With no file kept open, Spark sorts the rows of each task by partition.
+    open_files, write = [], DataFrameWriter.text
+
+    def noted(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "text", noted):
+        folder = as_json_lines(spark, scratch)
+    assert len(open_files) == 1 and open_files[0] > 0
+    counts = spark.read.text(folder).groupBy(FILE).count().collect()
+    assert {(r[FILE], r["count"]) for r in counts} == {("a.json", 2), ("b.json", 2)}
+
+
 def test_rows_of_an_upload_without_ids_are_counted(spark, scratch):
     from txnscope.operators.roles import RoleMap
     from txnscope.plans.zone_job import CleanZone
